@@ -17,7 +17,9 @@ from spotmix.operators import media as md
 from spotmix.operators import spine as sp
 from spotmix.operators.config import config_audit as _config_audit
 from spotmix.operators.config import config_in_force as _config_in_force
+from spotmix.plans import feature_reports as fr
 from spotmix.plans import features as ft
+from spotmix.plans import reports as rp
 from spotmix.sources import tables as tb
 
 
@@ -91,8 +93,7 @@ def select_kpi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_input_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    from spotmix.plans.reports import daily_input_duplicates as report
-    return report(tb.read_kpi(spark, root), tb.read_media(spark, root))
+    return rp.daily_input_duplicates(tb.read_kpi(spark, root), tb.read_media(spark, root))
 
 
 def kpi_date_format_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -171,5 +172,137 @@ def features_by_brand_config(spark: SparkSession, root: str) -> DataFrame:
     return ft.features_by_settings(*_inputs(spark, root), settings)
 
 
+# --- reports over the airing log ------------------------------------------
+
+def _air(spark: SparkSession, root: str) -> DataFrame:
+    return tb.read_airings(spark, root)
+
+
+def category_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
+    return rp.category_overlap_counts(_air(spark, root))
+
+
+def uncategorized_airings(spark: SparkSession, root: str) -> DataFrame:
+    return rp.uncategorized_airings(_air(spark, root))
+
+
+def placement_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    return rp.placement_type_profile(_air(spark, root))
+
+
+def placement_text_variants(spark: SparkSession, root: str) -> DataFrame:
+    return rp.placement_text_variants(_air(spark, root))
+
+
+def cost_fallback_share(spark: SparkSession, root: str) -> DataFrame:
+    return rp.cost_fallback_share(_air(spark, root))
+
+
+def negative_cost_airings(spark: SparkSession, root: str) -> DataFrame:
+    return rp.negative_cost_airings(_air(spark, root))
+
+
+def weekly_category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return rp.weekly_category_rollup(daily_category_cost(spark, root))
+
+
+def monthly_brand_media_mix(spark: SparkSession, root: str) -> DataFrame:
+    return rp.monthly_brand_media_mix(daily_category_cost(spark, root), tb.read_media(spark, root))
+
+
+def network_daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    return rp.network_daily_spend(_air(spark, root), tb.read_networks(spark, root))
+
+
+def top_networks_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    return rp.top_networks_by_brand(_air(spark, root))
+
+
+def late_airings_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.late_airings_report(_air(spark, root))
+
+
+def airings_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.airings_redelivery_report(_air(spark, root))
+
+
+def orphan_brand_airings(spark: SparkSession, root: str) -> DataFrame:
+    return rp.orphan_brand_airings(_air(spark, root), tb.read_brands(spark, root))
+
+
+def cpm_by_placement(spark: SparkSession, root: str) -> DataFrame:
+    return rp.cpm_by_placement(_air(spark, root))
+
+
+def ad_length_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    return rp.ad_length_daily_counts(_air(spark, root))
+
+
+def daypart_mix(spark: SparkSession, root: str) -> DataFrame:
+    return rp.daypart_mix(_air(spark, root))
+
+
+def brand_spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return rp.brand_spend_reconciliation(_air(spark, root))
+
+
+def share_of_tv_spend(spark: SparkSession, root: str) -> DataFrame:
+    return rp.share_of_tv_spend(_air(spark, root))
+
+
+def network_placement_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return rp.network_placement_mismatch(_air(spark, root), tb.read_networks(spark, root))
+
+
+def airings_without_kpi_day(spark: SparkSession, root: str) -> DataFrame:
+    return rp.airings_without_kpi_day(_air(spark, root), tb.read_kpi(spark, root))
+
+
+def channel_cpm_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return rp.channel_cpm_monthly(tb.read_media(spark, root))
+
+
+# --- checks over the calendar and feature tables ---------------------------
+
+def pre_start_rows(spark: SparkSession, root: str) -> DataFrame:
+    return fr.pre_start_rows(*_inputs(spark, root))
+
+
+def features_long_format(spark: SparkSession, root: str) -> DataFrame:
+    return fr.features_long_format(features_dense(spark, root))
+
+
+def features_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    return fr.features_quality_checks(features_dense(spark, root))
+
+
+def features_variant_diff(spark: SparkSession, root: str) -> DataFrame:
+    return fr.features_variant_diff(features_dense(spark, root), features_sparse(spark, root))
+
+
+def feature_moments(spark: SparkSession, root: str) -> DataFrame:
+    return fr.feature_moments(features_dense(spark, root))
+
+
+def kpi_category_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return fr.kpi_category_correlation(features_dense(spark, root))
+
+
+def brand_data_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return fr.brand_data_coverage(tb.read_brands(spark, root), *_inputs(spark, root))
+
+
+def kpi_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    return fr.kpi_gap_days(_air(spark, root), tb.read_kpi(spark, root))
+
+
+def media_outside_spine(spark: SparkSession, root: str) -> DataFrame:
+    return fr.media_outside_spine(*_inputs(spark, root))
+
+
+def kpi_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    return fr.kpi_weekday_profile(_air(spark, root), tb.read_kpi(spark, root))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "annotations"}]
+    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "annotations"}]
