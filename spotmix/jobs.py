@@ -17,9 +17,11 @@ from spotmix.operators import media as md
 from spotmix.operators import spine as sp
 from spotmix.operators.config import config_audit as _config_audit
 from spotmix.operators.config import config_in_force as _config_in_force
+from spotmix.plans import exports as ex
 from spotmix.plans import feature_reports as fr
 from spotmix.plans import features as ft
 from spotmix.plans import reports as rp
+from spotmix.session import shared_dir
 from spotmix.sources import tables as tb
 
 
@@ -304,5 +306,46 @@ def kpi_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     return fr.kpi_weekday_profile(_air(spark, root), tb.read_kpi(spark, root))
 
 
+# --- jobs that write tables -----------------------------------------------
+
+def airings_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ex.ingest_airings(spark, _air(spark, root), shared_dir(spark, "airings_ingest"))
+
+
+def kpi_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ex.ingest_kpi(spark, tb.read_kpi(spark, root), shared_dir(spark, "kpi_ingest"))
+
+
+def media_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ex.ingest_media(spark, tb.read_media(spark, root), shared_dir(spark, "media_ingest"))
+
+
+def features_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return ex.features_table_upsert(spark, *_inputs(spark, root), shared_dir(spark, "feature_table"))
+
+
+def busiest_brand(airings: DataFrame) -> int | None:
+    """The brand with the most current airings (ties: smallest id)."""
+    per = air.dated_current_airings(airings, ["brand_id", "loaded_at"]).groupBy("brand_id").count()
+    top = per.orderBy(F.col("count").desc(), "brand_id").limit(1).collect()
+    return top[0]["brand_id"] if top else None
+
+
+def features_single_brand(spark: SparkSession, root: str) -> DataFrame:
+    airings = _air(spark, root)
+    brand = busiest_brand(airings)
+    return ex.features_single_brand(spark, airings, tb.read_kpi(spark, root), tb.read_media(spark, root),
+                                    -1 if brand is None else brand, shared_dir(spark, "single_brand"))
+
+
+def features_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return ex.export_features_csv(spark, features_dense(spark, root), shared_dir(spark, "features_csv"))
+
+
+def features_incremental_restart(spark: SparkSession, root: str) -> DataFrame:
+    from spotmix.streaming.incremental import features_incremental
+    return features_incremental(spark, *_inputs(spark, root))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "annotations"}]
+    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "ex", "shared_dir", "annotations"}]

@@ -527,3 +527,32 @@ SQL_BY_QUERY.update({
     "media_outside_spine": MEDIA_OUTSIDE_SPINE_SQL,
     "kpi_weekday_profile": KPI_WEEKDAY_PROFILE_SQL,
 })
+
+# --- jobs that write tables ---------------------------------------------------
+
+AIRINGS_INGEST_SQL = """
+SELECT *, airing_date IS NOT NULL AND NOT (airing_cost IS NULL AND airing_estimated_value IS NULL
+    AND impressions IS NULL) AS is_valid,
+  CASE WHEN airing_date IS NULL THEN 'no_date'
+       WHEN airing_cost IS NULL AND airing_estimated_value IS NULL AND impressions IS NULL THEN 'no_measure'
+  END AS reason
+FROM tv_airings"""
+
+FEATURES_SINGLE_BRAND_SQL = with_(PRICED_AIRINGS) + ", dense AS (" + FEATURES_DENSE_SQL + """)
+SELECT * FROM dense WHERE brand_id = (
+  SELECT brand_id FROM priced GROUP BY 1 ORDER BY count(*) DESC, brand_id LIMIT 1)"""
+
+FEATURES_CSV_EXPORT_SQL = "WITH dense AS (" + FEATURES_DENSE_SQL + ")" + f"""
+SELECT brand_id, count(*) AS data_rows,
+  CAST(19 + 2 * ({" + ".join(f"(count({ch}_raw) > 0)::INT" for ch in CHANNELS)}) AS INTEGER) AS columns
+FROM dense GROUP BY 1"""
+
+SQL_BY_QUERY.update({
+    "airings_ingest": AIRINGS_INGEST_SQL,
+    "kpi_ingest": KPI_INGEST_SQL,
+    "media_ingest": MEDIA_INGEST_SQL,
+    "features_table_upsert": FEATURES_DENSE_SQL,
+    "features_single_brand": FEATURES_SINGLE_BRAND_SQL,
+    "features_csv_export": FEATURES_CSV_EXPORT_SQL,
+    "features_incremental_restart": FEATURES_DENSE_SQL,
+})
