@@ -17,9 +17,11 @@ from spotmix.operators import media as md
 from spotmix.operators import spine as sp
 from spotmix.operators.config import config_audit as _config_audit
 from spotmix.operators.config import config_in_force as _config_in_force
+from spotmix.plans import approx as ap
 from spotmix.plans import exports as ex
 from spotmix.plans import feature_reports as fr
 from spotmix.plans import features as ft
+from spotmix.plans import models as mo
 from spotmix.plans import reports as rp
 from spotmix.session import shared_dir
 from spotmix.sources import tables as tb
@@ -347,5 +349,35 @@ def features_incremental_restart(spark: SparkSession, root: str) -> DataFrame:
     return features_incremental(spark, *_inputs(spark, root))
 
 
+# --- approximate profiles and models --------------------------------------
+
+def approx_distinct_programs(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_distinct_programs(_air(spark, root))
+
+
+def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_cost_quantiles(_air(spark, root))
+
+
+def approx_top_programs(spark: SparkSession, root: str) -> DataFrame:
+    return ap.top_programs(_air(spark, root))
+
+
+def mmm_ols_fit(spark: SparkSession, root: str) -> DataFrame:
+    return mo.mmm_ols_fit(features_dense(spark, root))
+
+
+def mmm_fit_by_brand_config(spark: SparkSession, root: str) -> DataFrame:
+    return mo.mmm_fit_by_settings(features_by_brand_config(spark, root))
+
+
+def vif_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    return mo.vif_diagnostics(features_dense(spark, root))
+
+
+def vif_feature_pruning(spark: SparkSession, root: str) -> DataFrame:
+    return mo.vif_feature_pruning(features_dense(spark, root))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "ex", "shared_dir", "annotations"}]
+    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "ex", "shared_dir", "ap", "mo", "annotations"}]

@@ -556,3 +556,22 @@ SQL_BY_QUERY.update({
     "features_csv_export": FEATURES_CSV_EXPORT_SQL,
     "features_incremental_restart": FEATURES_DENSE_SQL,
 })
+
+# --- profiles that are exact at these sizes -----------------------------------
+
+APPROX_DISTINCT_PROGRAMS_SQL = with_(PRICED_AIRINGS) + """
+SELECT brand_id, date_trunc('month', airing_date)::DATE AS month, count(*) AS airings,
+  count(DISTINCT program_title) AS programs
+FROM priced GROUP BY 1, 2"""
+
+APPROX_TOP_PROGRAMS_SQL = with_(PRICED_AIRINGS) + """
+SELECT month, CAST(rank AS INTEGER) AS rank, program_title, airings FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY airings DESC, program_title) AS rank
+  FROM (SELECT date_trunc('month', airing_date)::DATE AS month, program_title, count(*) AS airings
+        FROM priced WHERE program_title IS NOT NULL GROUP BY 1, 2) c) t
+WHERE rank <= 20"""
+
+SQL_BY_QUERY.update({
+    "approx_distinct_programs": APPROX_DISTINCT_PROGRAMS_SQL,
+    "approx_top_programs": APPROX_TOP_PROGRAMS_SQL,
+})
