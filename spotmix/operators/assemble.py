@@ -23,26 +23,40 @@ def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols)
 
 
-def assemble_days(days: DataFrame, starts: DataFrame, categories: DataFrame,
-                  channels: DataFrame, activity: DataFrame, *, rows: str = "dense",
+def assemble_days(days: DataFrame, categories: DataFrame, channels: DataFrame,
+                  activity: DataFrame, *, starts: DataFrame | None = None, rows: str = "dense",
                   weekdays: bool | Column = True, carry: list[str] = ()) -> DataFrame:
     """Join the inputs into the unfilled day table.
 
-    days: (brand_id, date, kpi_raw) clean KPI days with the chosen KPI.
-    starts: (brand_id, start_date). categories: (brand_id, date, four
-    category raws). channels: (brand_id, date, <channel>_raw) clean media days
-    for the chosen measure. activity: (brand_id, active_<channel>).
+    days: (brand_id, date, kpi_raw, *carry) clean KPI days with the chosen
+    KPI. categories: (brand_id, date, four category raws), one row per day
+    with a current airing. channels: (brand_id, date, <channel>_raw) clean
+    media days for the chosen measure. activity: (brand_id, active_<channel>).
+    starts: (brand_id, start_date); when omitted the start is the brand's
+    earliest airing day, taken from ``categories`` in the same pass (a
+    per-brand window over its calendar), so the airing log is read once.
 
     rows='dense' keeps KPI days on or after the start plus earlier KPI days
     with a media day while some channel is active (their day_index and
     weekday flags are null); rows='spine' keeps exactly the calendar days and
     has no day_index. ``weekdays`` adds the flags (a per-brand boolean column
     sets them null where it is false). Gaps stay null; ``active_<channel>``
-    columns are kept for :func:`fill_missing`. ``carry`` names per-brand
-    columns of ``starts`` (such as settings) passed through to the output.
+    columns are kept for :func:`fill_missing`. ``carry`` names columns passed
+    through to the output: per-brand columns of ``days`` (such as settings)
+    or ``start_date``.
     """
-    base = days.select("brand_id", "date", "kpi_raw").join(
-        starts.select("brand_id", "start_date", *carry), "brand_id")
+    kpi = days.select("brand_id", "date", "kpi_raw", *[c for c in carry if c in days.columns]) \
+        .withColumn("_kpi_day", F.lit(True))
+    cats = categories.select("brand_id", "date", *CATEGORY_RAWS).withColumn("_aired", F.lit(True))
+    if starts is None:
+        both = kpi.join(cats, ["brand_id", "date"], "full")
+        brand = Window.partitionBy("brand_id")
+        first_aired = F.min(F.when(F.col("_aired"), F.col("date"))).over(brand)
+        base = both.withColumn("start_date", first_aired).filter(
+            F.col("_kpi_day") & F.col("start_date").isNotNull())
+    else:
+        base = kpi.join(starts.select("brand_id", "start_date"), "brand_id").join(
+            cats, ["brand_id", "date"], "left")
     media = channels.select("brand_id", "date", *CHANNEL_RAWS).withColumn("_media_day", F.lit(True))
     on_spine = F.col("date") >= F.col("start_date")
     if rows == "dense":
@@ -65,20 +79,12 @@ def assemble_days(days: DataFrame, starts: DataFrame, categories: DataFrame,
     if weekdays is not False:
         show = on_spine if weekdays is True else (on_spine & weekdays)
         cols += [F.when(show, flag).alias(name) for name, flag in weekday_flags("date").items()]
-    cols += [F.col(c) for c in CHANNEL_RAWS] + [F.col("kpi_raw").cast("double").alias("kpi_raw")]
+    cols += [F.col(c).cast("double").alias(c) for c in CATEGORY_RAWS]
+    cols += [F.when(F.col(f"active_{ch}"), F.col(f"{ch}_raw").cast("double")).alias(f"{ch}_raw")
+             for ch in CHANNELS]
+    cols += [F.col("kpi_raw").cast("double").alias("kpi_raw")]
     cols += [F.col(c) for c in ACTIVE_COLS] + [F.col(c) for c in carry]
-    joined = base.select(*cols).join(categories.select("brand_id", "date", *CATEGORY_RAWS),
-                                     ["brand_id", "date"], "left")
-    ordered = [c for c in ["brand_id", "date", "day_index", *WEEKDAYS] if c in joined.columns]
-    return joined.select(
-        *ordered,
-        *[F.col(c).cast("double").alias(c) for c in CATEGORY_RAWS],
-        *[F.when(F.col(f"active_{ch}"), F.col(f"{ch}_raw").cast("double")).alias(f"{ch}_raw")
-          for ch in CHANNELS],
-        "kpi_raw",
-        *ACTIVE_COLS,
-        *carry,
-    )
+    return base.select(*cols)
 
 
 def fill_missing(df: DataFrame, weekdays: Column | None = None) -> DataFrame:

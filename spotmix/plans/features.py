@@ -26,7 +26,6 @@ from spotmix.operators.airings import (
     daily_category_sums_both,
     dated_current_airings,
     first_listed_start,
-    starts_from_daily,
 )
 from spotmix.operators.assemble import (
     ALL_RAWS,
@@ -48,7 +47,7 @@ class FeatureInputs:
     """The intermediate per-brand tables a feature table is built from."""
 
     days: DataFrame        # (brand_id, date, kpi_raw)
-    starts: DataFrame      # (brand_id, start_date)
+    starts: DataFrame | None  # (brand_id, start_date); None: the earliest airing day
     categories: DataFrame  # (brand_id, date, <category>_raw)
     channels: DataFrame    # (brand_id, date, <channel>_raw)
     activity: DataFrame    # (brand_id, active_<channel>)
@@ -64,7 +63,7 @@ def feature_inputs(airings: DataFrame, kpi: DataFrame, media: DataFrame, *,
     dated = dated_current_airings(airings, cols)
     daily = daily_category_sums(dated, measure)
     if start == "earliest":
-        starts = starts_from_daily(daily)
+        starts = None
     elif start == "first_listed":
         starts = first_listed_start(dated)
     else:
@@ -77,8 +76,8 @@ def feature_inputs(airings: DataFrame, kpi: DataFrame, media: DataFrame, *,
 
 
 def _assemble(inputs: FeatureInputs, **kwargs) -> DataFrame:
-    return assemble_days(inputs.days, inputs.starts, inputs.categories, inputs.channels,
-                         inputs.activity, **kwargs)
+    return assemble_days(inputs.days, inputs.categories, inputs.channels, inputs.activity,
+                         starts=inputs.starts, **kwargs)
 
 
 def features_dense_unfilled(airings: DataFrame, kpi: DataFrame, media: DataFrame, *,
@@ -138,14 +137,13 @@ def features_by_settings(airings: DataFrame, kpi: DataFrame, media: DataFrame,
     settings = settings.select("brand_id", "measure", "kpi_column", "include_weekdays")
     dated = dated_current_airings(airings, airing_inputs(None))
     daily = daily_category_sums_both(dated)
-    starts = starts_from_daily(daily).join(settings, "brand_id")
     measure = F.col("measure")
     categories = daily.join(settings.select("brand_id", "measure"), "brand_id").select(
         "brand_id", "date",
         *[_pick(measure, {m: F.col(f"{m}_{name}_raw").cast("double") for m in ("cost", "impressions")})
           .alias(f"{name}_raw") for name, _ in CATEGORIES])
-    days = kpi_days(kpi).join(settings.select("brand_id", "kpi_column"), "brand_id").select(
-        "brand_id", "date",
+    days = kpi_days(kpi).join(settings, "brand_id").select(
+        "brand_id", "date", "measure", "kpi_column", "include_weekdays",
         _pick(F.col("kpi_column"), {k: F.col(k).cast("double") for k in KPI_COLUMNS}).alias("kpi_raw"))
     channels = media_days(media).join(settings.select("brand_id", "measure"), "brand_id").select(
         "brand_id", "date",
@@ -155,7 +153,7 @@ def features_by_settings(airings: DataFrame, kpi: DataFrame, media: DataFrame,
     activity = activity.select("brand_id", *[
         _pick(measure, {m: F.col(f"active_{m}_{ch}") for m in ("cost", "impressions")})
         .alias(f"active_{ch}") for ch in CHANNELS])
-    assembled = assemble_days(days, starts, categories, channels, activity, rows="dense",
+    assembled = assemble_days(days, categories, channels, activity, rows="dense",
                               weekdays=F.col("include_weekdays"),
                               carry=["measure", "kpi_column", "include_weekdays"])
     filled = fill_missing(assembled, weekdays=F.col("include_weekdays"))
