@@ -34,8 +34,8 @@ def _inputs(spark: SparkSession, root: str):
 # --- airings --------------------------------------------------------------
 
 def airings_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from spotmix.streaming.incremental import merge_current_airings_job
-    return merge_current_airings_job(spark, tb.read_airings(spark, root))
+    from spotmix.streaming.incremental import merge_new_loads
+    return merge_new_loads(spark, tb.read_airings(spark, root), shared_dir(spark, "current_airings"))
 
 
 def effective_cost(spark: SparkSession, root: str) -> DataFrame:

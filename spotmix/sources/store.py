@@ -32,16 +32,22 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._known = None  # newest commit seen by this writer
+        self._checked = False
 
     def _latest(self):
+        if self._checked:
+            return self._known
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
             rows = log.orderBy(F.col("version").desc()).limit(1).collect()
         except Exception as exc:  # no commit yet: the log folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return rows[0] if rows else None
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            rows = []
+        self._known = rows[0].asDict() if rows else None
+        self._checked = True
+        return self._known
 
     def version(self) -> int:
         """The newest committed version, 0 when nothing is committed."""
@@ -62,17 +68,27 @@ class SnapshotTable:
             raise FileNotFoundError(f"table {self.root} has no committed snapshot")
         return self.spark.read.parquet(latest["path"])
 
-    def commit(self, df: DataFrame, meta: dict | None = None,
-               partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next snapshot and log it; returns its version."""
-        version = self.version() + 1
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+    def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the folder of the next snapshot without logging it;
+        readers do not see it until :meth:`publish`."""
+        path = f"{self.root}/v{self.version() + 1:08d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, path, datetime.now(timezone.utc), json.dumps(meta or {}))], _LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return path
+
+    def publish(self, path: str, meta: dict | None = None) -> int:
+        """Log a staged folder as the newest snapshot; returns its version."""
+        version = self.version() + 1
+        entry = (version, path, datetime.now(timezone.utc), json.dumps(meta or {}))
+        self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(self.log_path)
+        self._known = dict(zip(_LOG_SCHEMA.fieldNames(), entry))
+        self._checked = True
         return version
+
+    def commit(self, df: DataFrame, meta: dict | None = None,
+               partition_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next snapshot and log it; returns its version."""
+        return self.publish(self.stage(df, partition_by), meta)

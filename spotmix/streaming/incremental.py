@@ -95,6 +95,26 @@ def merge_current_airings_job(spark: SparkSession, airings: DataFrame, months: i
     return table.read().select(*CURRENT_COLUMNS)
 
 
+def merge_new_loads(spark: SparkSession, airings: DataFrame, root: str) -> DataFrame:
+    """Merge every record loaded since the last run into the persistent
+    current-airings table under ``root`` and return the table.
+
+    The table records how far the log has been merged (the greatest
+    loaded_at merged), so a rerun merges only later loads, and a run that
+    stopped before recording its progress is simply done again."""
+    table = SnapshotTable(spark, root)
+    through = table.meta().get("loaded_through")
+    pending = airings if through is None else airings.filter(
+        F.col("loaded_at") > F.lit(datetime.fromisoformat(through)))
+    upper = pending.agg(F.max("loaded_at")).collect()[0][0]
+    if upper is not None:
+        upper = upper.replace(tzinfo=timezone.utc) if upper.tzinfo is None else upper
+        batch = pending.filter(F.col("loaded_at") <= F.lit(upper))
+        stored = table.read() if table.exists() else None
+        table.commit(merge_current(stored, batch), {"loaded_through": upper.isoformat()})
+    return table.read().select(*CURRENT_COLUMNS)
+
+
 def brand_fingerprints(kpi: DataFrame, media: DataFrame) -> DataFrame:
     """(brand_id, kpi_print, media_print): order-independent hashes of each
     brand's uploads, to find brands whose KPI or media rows changed."""
@@ -127,6 +147,7 @@ class IncrementalFeatures:
         self.prints = SnapshotTable(spark, f"{root}/prints")
         self.features = SnapshotTable(spark, f"{root}/features")
         self._dense = features_dense
+        self._uploads_checked = False
 
     def last_batch(self) -> int:
         return self.current.meta().get("batch", -1)
@@ -143,18 +164,27 @@ class IncrementalFeatures:
         return joined.filter(~same).select("brand_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch and refresh the brands it (or the uploads) changed."""
+        """Merge one batch and refresh the brands it (or the uploads) changed.
+
+        The merged current airings are staged first and published last, as
+        the record that the batch is done."""
         stored = self.current.read() if self.current.exists() else None
-        current = merge_current(stored, batch).checkpoint()
-        brands = changed_airing_keys(stored, batch, ["brand_id"]).unionByName(
-            self._upload_changes()).distinct().checkpoint()
+        staged = self.current.stage(merge_current(stored, batch))
+        current = self.spark.read.parquet(staged)
+        brands = changed_airing_keys(stored, batch, ["brand_id"])
+        if not self._uploads_checked:
+            brands = brands.unionByName(self._upload_changes())
+        brands = brands.distinct().checkpoint()
         scoped = current.join(brands, "brand_id", "left_semi")
         fresh = self._dense(scoped, self.kpi.join(brands, "brand_id", "left_semi"),
                             self.media.join(brands, "brand_id", "left_semi"))
         old = self.features.read() if self.features.exists() else None
         self.features.commit(_replace_brands(old, fresh, brands), {"batch": batch_id})
-        self.prints.commit(brand_fingerprints(self.kpi, self.media), {"batch": batch_id})
-        self.current.commit(current, {"batch": batch_id})
+        if not self._uploads_checked:
+            # The uploads are read whole once per run, so one check per run suffices.
+            self.prints.commit(brand_fingerprints(self.kpi, self.media), {"batch": batch_id})
+            self._uploads_checked = True
+        self.current.publish(staged, {"batch": batch_id})
 
     def run(self, airings: DataFrame, months: int = 12, stop_after: int | None = None) -> int:
         """Apply every batch after the last recorded one; returns batches applied.

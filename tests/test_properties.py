@@ -100,3 +100,15 @@ def test_csv_export_files(spark, dense, tmp_path):
         assert [line.split(",")[0] for line in lines[1:]] == [str(i) for i in range(1, len(dates) + 1)]
     again = exports.export_features_csv(spark, dense, out)
     assert rows(again) == rows(spark.createDataFrame(list(summary.values())))
+
+
+def test_new_loads_merge_resumes(spark, inputs):
+    from spotmix.streaming.incremental import merge_new_loads
+
+    air = inputs[0]
+    root = shared_dir(spark, "new_loads_test")
+    cut = air.agg(F.percentile_approx("loaded_at", 0.5)).collect()[0][0]
+    merge_new_loads(spark, air.filter(F.col("loaded_at") <= F.lit(cut)), root)
+    full = merge_new_loads(spark, air, root)
+    assert rows(full) == rows(merge_current_airings_job(spark, air, months=120))
+    assert rows(merge_new_loads(spark, air, root)) == rows(full)
