@@ -70,100 +70,130 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def effective_cost(cost: str | Column = "airing_cost",
-                   estimate: str | Column = "airing_estimated_value") -> Column:
+def sql_name(c: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + c.replace("`", "``") + "`"
+
+
+def sql_text(s: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Each rule below is written once as SQL text and turned into a Column with
+# one call, so building a plan costs one JVM round trip per expression.
+
+def effective_cost_sql(cost: str = "airing_cost", estimate: str = "airing_estimated_value") -> str:
+    return f"CASE WHEN {sql_name(cost)} = 0 THEN {sql_name(estimate)} ELSE {sql_name(cost)} END"
+
+
+def effective_cost(cost: str = "airing_cost", estimate: str = "airing_estimated_value") -> Column:
     """The estimate when the cost is exactly 0, otherwise the cost (null and
     negative costs are kept as they are)."""
-    cost = _col(cost)
-    return F.when(cost == 0, _col(estimate)).otherwise(cost)
+    return F.expr(effective_cost_sql(cost, estimate))
 
 
-def is_local(local: str | Column = "local_cover_up") -> Column:
-    local = _col(local)
-    return F.coalesce(local != 0, F.lit(False))
+def category_flags_sql(placement: str = "placement_type", local: str = "local_cover_up",
+                       program: str = "program_analysis") -> dict[str, str]:
+    """SQL text of the four flags: local and program are a non-null, non-zero
+    flag; satellite is placement 'Satellite' with program 0; national is both
+    flags 0 and a placement (null read as empty) outside the excluded list.
+    Text is compared exactly; a null flag makes the tests that read it false."""
+    p, lo, pr = sql_name(placement), sql_name(local), sql_name(program)
+    excluded = ", ".join(sql_text(x) for x in LOCAL_PLACEMENTS_EXCLUDED_FROM_NATIONAL)
+    return {
+        "is_local": f"COALESCE({lo} <> 0, false)",
+        "is_program": f"COALESCE({pr} <> 0, false)",
+        "is_satellite": f"COALESCE({p} = 'Satellite' AND {pr} = 0, false)",
+        "is_national": f"COALESCE({lo} = 0 AND {pr} = 0 AND COALESCE({p}, '') NOT IN ({excluded}), false)",
+    }
 
 
-def is_program(program: str | Column = "program_analysis") -> Column:
-    program = _col(program)
-    return F.coalesce(program != 0, F.lit(False))
+def category_flags(placement: str = "placement_type") -> dict[str, Column]:
+    """The four category flags of an airing, keyed by flag column name."""
+    return {k: F.expr(v) for k, v in category_flags_sql(placement).items()}
 
 
-def is_satellite(placement: str | Column = "placement_type",
-                 program: str | Column = "program_analysis") -> Column:
-    return F.coalesce((_col(placement) == "Satellite") & (_col(program) == 0), F.lit(False))
+def is_local(local: str = "local_cover_up") -> Column:
+    return F.expr(category_flags_sql(local=local)["is_local"])
 
 
-def is_national(placement: str | Column = "placement_type",
-                local: str | Column = "local_cover_up",
-                program: str | Column = "program_analysis",
-                excluded: list[str] | None = None) -> Column:
-    """Both flags 0 and a placement (null read as empty) outside the
-    excluded list; text is compared exactly."""
-    excluded = excluded or LOCAL_PLACEMENTS_EXCLUDED_FROM_NATIONAL
-    text = F.coalesce(_col(placement), F.lit(""))
-    return F.coalesce(
-        (_col(local) == 0) & (_col(program) == 0) & ~text.isin(*excluded), F.lit(False)
-    )
+def is_program(program: str = "program_analysis") -> Column:
+    return F.expr(category_flags_sql(program=program)["is_program"])
 
 
-def category_flags(placement: str | Column = "placement_type") -> dict[str, Column]:
-    """The four category flags of an airing, keyed by flag column name."""
-    return {
-        "is_local": is_local(),
-        "is_program": is_program(),
-        "is_satellite": is_satellite(placement),
-        "is_national": is_national(placement),
-    }
+def is_satellite(placement: str = "placement_type", program: str = "program_analysis") -> Column:
+    return F.expr(category_flags_sql(placement, program=program)["is_satellite"])
+
+
+def is_national(placement: str = "placement_type", local: str = "local_cover_up",
+                program: str = "program_analysis") -> Column:
+    return F.expr(category_flags_sql(placement, local, program)["is_national"])
+
+
+def trim_sql(c: str) -> str:
+    return f"regexp_replace({c}, {sql_text(_OUTER_WS)}, '')"
 
 
-def trim_unicode(c: str | Column) -> Column:
+def trim_unicode(c: str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.expr(trim_sql(sql_name(c)))
 
 
-def day_style(text: str | Column) -> Column:
+def day_style_sql(text: str) -> str:
+    t = trim_sql(sql_name(text))
+    cases = " ".join(f"WHEN {t} RLIKE {sql_text(pattern)} THEN {sql_text(name)}"
+                     for name, pattern, _ in _DAY_FORMATS)
+    return f"CASE {cases} END"
+
+
+def day_style(text: str) -> Column:
     """Which of the three day formats the trimmed text fits, or null."""
-    t = trim_unicode(text)
-    expr = None
-    for name, pattern, _ in _DAY_FORMATS:
-        cond = t.rlike(pattern)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+    return F.expr(day_style_sql(text))
+
+
+def parse_day_sql(text: str) -> str:
+    t = trim_sql(sql_name(text))
+    cases = []
+    for _, pattern, (yi, mi, di) in _DAY_FORMATS:
+        y, m, d = (f"CAST(regexp_extract({t}, {sql_text(pattern)}, {i}) AS INT)" for i in (yi, mi, di))
+        iso = f"CASE WHEN {y} >= 1 THEN format_string('%04d-%02d-%02d', {y}, {m}, {d}) END"
+        cases.append(f"WHEN {t} RLIKE {sql_text(pattern)} THEN {iso}")
+    return f"try_to_date(CASE {' '.join(cases)} END, 'yyyy-MM-dd')"
 
 
-def parse_day_text(text: str | Column) -> Column:
+def parse_day_text(text: str) -> Column:
     """Parse a day written as yyyy-M-d, M/d/yyyy or yyyy/M/d after trimming.
 
     Text that fits no format, or names no real calendar day, gives null.
     """
-    t = trim_unicode(text)
-    iso = None
-    for _, pattern, (yi, mi, di) in _DAY_FORMATS:
-        y = F.regexp_extract(t, pattern, yi).cast("int")
-        m = F.regexp_extract(t, pattern, mi).cast("int")
-        d = F.regexp_extract(t, pattern, di).cast("int")
-        text_iso = F.when(y >= 1, F.format_string("%04d-%02d-%02d", y, m, d))
-        cond = t.rlike(pattern)
-        iso = F.when(cond, text_iso) if iso is None else iso.when(cond, text_iso)
-    return F.try_to_date(iso, "yyyy-MM-dd")
+    return F.expr(parse_day_sql(text))
 
 
-def weekday_flags(date: str | Column = "date") -> dict[str, Column]:
+def weekday_flags(date: str = "date") -> dict[str, Column]:
     """Monday..Saturday 0/1 indicators (ISO weekdays); Sunday is all zero."""
-    wd = F.weekday(_col(date))
-    return {name: (wd == i).cast("int") for i, name in enumerate(WEEKDAYS)}
+    d = sql_name(date)
+    return {name: F.expr(f"CAST(weekday({d}) = {i} AS INT)") for i, name in enumerate(WEEKDAYS)}
+
+
+def log_offset_sql(x: str, eps: float = 1e-4) -> str:
+    v = f"(CAST({sql_name(x)} AS DOUBLE) + {eps!r}D)"
+    return f"CASE WHEN {v} > 0 THEN ln({v}) END"
 
 
-def log_offset(x: str | Column, eps: float = 1e-4) -> Column:
+def log_offset(x: str, eps: float = 1e-4) -> Column:
     """ln(x + eps); null when x is null or x + eps is not positive."""
-    shifted = _col(x).cast("double") + F.lit(eps)
-    return F.when(shifted > 0, F.ln(shifted))
+    return F.expr(log_offset_sql(x, eps))
 
 
-def log_zero(x: str | Column) -> Column:
+def log_zero_sql(x: str) -> str:
+    v = f"CAST({sql_name(x)} AS DOUBLE)"
+    return f"CASE WHEN {v} = 0 THEN 0.0D WHEN {v} > 0 THEN ln({v}) END"
+
+
+def log_zero(x: str) -> Column:
     """0 for 0, ln(x) for positive x, null for null or negative x."""
-    v = _col(x).cast("double")
-    return F.when(v == 0, F.lit(0.0)).when(v > 0, F.ln(v))
+    return F.expr(log_zero_sql(x))
 
 
 def normalize_kpi_name(name: str) -> str:
@@ -171,12 +201,22 @@ def normalize_kpi_name(name: str) -> str:
     return re.sub(r"\s+", "_", name.strip().lower())
 
 
+def normalize_kpi_name_sql(c: str) -> str:
+    return f"regexp_replace(lower({trim_sql(c)}), {sql_text(_WS + '+')}, '_')"
+
+
 def normalize_kpi_name_col(c: str | Column) -> Column:
     """Column form of :func:`normalize_kpi_name`."""
-    return F.regexp_replace(F.lower(trim_unicode(c)), rf"{_WS}+", "_")
+    if isinstance(c, str):
+        return F.expr(normalize_kpi_name_sql(sql_name(c)))
+    return F.regexp_replace(F.lower(F.regexp_replace(c, _OUTER_WS, "")), rf"{_WS}+", "_")
 
 
-def fold_placement(c: str | Column) -> Column:
-    """Trimmed, lower-cased, every dash with its surrounding spaces made ' - '."""
+def fold_placement_sql(c: str) -> str:
     dash = r"[\p{Pd}\x{2212}]"
-    return F.regexp_replace(F.lower(trim_unicode(c)), rf"{_WS}*{dash}{_WS}*", " - ")
+    return f"regexp_replace(lower({trim_sql(sql_name(c))}), {sql_text(_WS + '*' + dash + _WS + '*')}, ' - ')"
+
+
+def fold_placement(c: str) -> Column:
+    """Trimmed, lower-cased, every dash with its surrounding spaces made ' - '."""
+    return F.expr(fold_placement_sql(c))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotmix.functions import CATEGORIES, category_flags, effective_cost
+from spotmix.functions.columns import category_flags_sql, effective_cost_sql
 from spotmix.sources.tables import AIRINGS_SCHEMA
 
 AIRING_COLUMNS = [f.name for f in AIRINGS_SCHEMA.fields]
@@ -83,13 +84,18 @@ def flag_categories(current: DataFrame) -> DataFrame:
     return current.withColumns(category_flags())
 
 
+def measure_value_sql(measure: str) -> str:
+    check_measure(measure)
+    if measure == "cost":
+        return f"COALESCE({effective_cost_sql()}, CAST(0 AS DECIMAL(18,2)))"
+    return "COALESCE(impressions, CAST(0 AS BIGINT))"
+
+
 def category_sum_aggs(measure: str, prefix: str = "", suffix: str = "_raw") -> list[Column]:
     """One conditional sum per category: a single pass covers all four."""
-    value = measure_value(measure)
-    flags = category_flags()
-    zero = F.lit(0).cast(_sum_type(measure))
+    value, flags, t = measure_value_sql(measure), category_flags_sql(), _sum_type(measure)
     return [
-        F.sum(F.when(flags[flag], value).otherwise(zero)).cast(_sum_type(measure))
+        F.expr(f"CAST(SUM(CASE WHEN {flags[flag]} THEN {value} ELSE CAST(0 AS {t}) END) AS {t})")
         .alias(f"{prefix}{name}{suffix}")
         for name, flag in CATEGORIES
     ]
@@ -127,11 +133,6 @@ def earliest_start(dated: DataFrame) -> DataFrame:
     )
 
 
-def starts_from_daily(daily: DataFrame) -> DataFrame:
-    """(brand_id, start_date) from the daily sums, saving a second log scan."""
-    return daily.groupBy("brand_id").agg(F.min("date").alias("start_date"))
-
-
 def first_listed_start(dated: DataFrame) -> DataFrame:
     """(brand_id, first_airing_id, start_date): first airing in delivery order
     (loaded_at, then airing_id)."""

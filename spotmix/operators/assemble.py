@@ -110,7 +110,7 @@ def add_logs(df: DataFrame, raws: list[str], mode: str = "offset") -> DataFrame:
     """Append <name>_log for each <name>_raw: 'offset' is ln(x + 0.0001),
     'zero' is the zero-guarded ln."""
     fn = {"offset": log_offset, "zero": log_zero}[mode]
-    return df.withColumns({r[: -len("_raw")] + "_log": fn(F.col(r)) for r in raws})
+    return df.withColumns({r[: -len("_raw")] + "_log": fn(r) for r in raws})
 
 
 def drop_internal(df: DataFrame) -> DataFrame:

@@ -21,13 +21,13 @@ def config_audit(configs: DataFrame) -> DataFrame:
     'bad_weekdays') or 'ok'. A JSON null counts as a missing key."""
     obj = F.from_json(F.col("config_json"), "map<string,string>")
     parsed = configs.withColumn("_obj", obj)
+    parsed = parsed.withColumns({
+        f"_{key}": F.coalesce(F.col("_obj").getItem(key), F.lit(DEFAULTS[key]))
+        for key in (MEASURE_KEY, KPI_KEY, WEEKDAYS_KEY)})
 
-    def setting(key: str):
-        return F.coalesce(F.col("_obj").getItem(key), F.lit(DEFAULTS[key]))
-
-    measure = F.lower(trim_unicode(setting(MEASURE_KEY)))
-    kpi_name = normalize_kpi_name_col(setting(KPI_KEY))
-    weekdays_text = F.lower(setting(WEEKDAYS_KEY))
+    measure = F.lower(trim_unicode(f"_{MEASURE_KEY}"))
+    kpi_name = normalize_kpi_name_col(f"_{KPI_KEY}")
+    weekdays_text = F.lower(F.col(f"_{WEEKDAYS_KEY}"))
     good_json = F.col("_obj").isNotNull()
     good_measure = measure.isin("cost", "impressions")
     good_kpi = kpi_name.isin(*KPI_COLUMNS)

@@ -15,7 +15,7 @@ from spotmix.functions.columns import trim_unicode
 
 def parse_kpi_dates(kpi: DataFrame) -> DataFrame:
     """Every upload row with its parsed ``date`` and ``parsed`` flag."""
-    date = parse_day_text(F.col("date_text"))
+    date = parse_day_text("date_text")
     return kpi.withColumn("date", date).select(
         "brand_id", "date_text", "date", F.col("date").isNotNull().alias("parsed"), *KPI_COLUMNS
     )
@@ -24,20 +24,20 @@ def parse_kpi_dates(kpi: DataFrame) -> DataFrame:
 def collapse_days(rows: DataFrame, values: list[str]) -> DataFrame:
     """Group by (brand_id, date): copies, and whether every row carries the
     same values (nulls equal), with those values when they agree."""
+    fields = ", ".join(values)
     grouped = rows.groupBy("brand_id", "date").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct(*values)).alias("_lo"),
-        F.max(F.struct(*values)).alias("_hi"),
+        F.expr("count(1) AS copies"),
+        F.expr(f"min(struct({fields})) AS _lo"),
+        F.expr(f"max(struct({fields})) AS _hi"),
     )
-    return grouped.withColumn("_agree", F.col("_lo").eqNullSafe(F.col("_hi")))
+    return grouped.withColumn("_agree", F.expr("_lo <=> _hi"))
 
 
 def kpi_days(kpi: DataFrame) -> DataFrame:
     """Clean KPI days: one row per (brand_id, date) whose rows agree."""
     parsed = parse_kpi_dates(kpi).filter("parsed")
     days = collapse_days(parsed, KPI_COLUMNS).filter("_agree")
-    return days.select("brand_id", "date", *[F.col(f"_lo.{c}").alias(c) for c in KPI_COLUMNS],
-                       "copies")
+    return days.selectExpr("brand_id", "date", *[f"_lo.{c} AS {c}" for c in KPI_COLUMNS], "copies")
 
 
 def kpi_quarantine(kpi: DataFrame) -> DataFrame:
@@ -71,9 +71,9 @@ def select_kpi(days: DataFrame, kpi_name: str = "sales") -> DataFrame:
 def kpi_date_styles(kpi: DataFrame) -> DataFrame:
     """Per (brand_id, style): rows, padded rows and the parsed date range."""
     text = F.col("date_text")
-    date = parse_day_text(text)
-    style = F.when(date.isNotNull(), day_style(text)).otherwise(F.lit("invalid"))
-    padded = (text.isNotNull() & (trim_unicode(text) != text)).cast("int")
+    date = parse_day_text("date_text")
+    style = F.when(date.isNotNull(), day_style("date_text")).otherwise(F.lit("invalid"))
+    padded = (text.isNotNull() & (trim_unicode("date_text") != text)).cast("int")
     rows = kpi.select("brand_id", style.alias("style"), padded.alias("padded"), date.alias("date"))
     return rows.groupBy("brand_id", "style").agg(
         F.count(F.lit(1)).alias("rows"),

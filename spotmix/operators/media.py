@@ -20,8 +20,7 @@ def channel_column(channel: str, measure: str) -> str:
 def media_days(media: DataFrame) -> DataFrame:
     """Clean media days: one row per (brand_id, date) whose rows agree."""
     days = collapse_days(media, MEDIA_MEASURES).filter("_agree")
-    return days.select("brand_id", "date", *[F.col(f"_lo.{c}").alias(c) for c in MEDIA_MEASURES],
-                       "copies")
+    return days.selectExpr("brand_id", "date", *[f"_lo.{c} AS {c}" for c in MEDIA_MEASURES], "copies")
 
 
 def media_quarantine(media: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def media_quarantine(media: DataFrame) -> DataFrame:
 def channel_totals_wide(media: DataFrame) -> DataFrame:
     """One row per brand: the total of every media column over the whole
     upload (repeats and every date included); all-null totals stay null."""
-    return media.groupBy("brand_id").agg(*[F.sum(c).alias(f"total_{c}") for c in MEDIA_MEASURES])
+    return media.groupBy("brand_id").agg(*[F.expr(f"sum({c}) AS total_{c}") for c in MEDIA_MEASURES])
 
 
 def channel_totals(media: DataFrame) -> DataFrame:
@@ -53,21 +52,16 @@ def channel_activity(media: DataFrame, measure: str = "cost") -> DataFrame:
     """One row per brand with ``active_<channel>``: the measure's total is
     positive (a null total is inactive)."""
     wide = channel_totals_wide(media)
-    return wide.select("brand_id", *[
-        F.coalesce(F.col(f"total_{channel_column(ch, measure)}") > 0, F.lit(False))
-        .alias(f"active_{ch}")
-        for ch in CHANNELS
-    ])
+    return wide.selectExpr("brand_id", *[
+        f"COALESCE(total_{channel_column(ch, measure)} > 0, false) AS active_{ch}" for ch in CHANNELS])
 
 
 def channel_activity_both(media: DataFrame) -> DataFrame:
     """Activity under both measures: active_cost_<ch> and active_impressions_<ch>."""
     wide = channel_totals_wide(media)
-    return wide.select("brand_id", *[
-        F.coalesce(F.col(f"total_{channel_column(ch, m)}") > 0, F.lit(False))
-        .alias(f"active_{m}_{ch}")
-        for m in ("cost", "impressions") for ch in CHANNELS
-    ])
+    return wide.selectExpr("brand_id", *[
+        f"COALESCE(total_{channel_column(ch, m)} > 0, false) AS active_{m}_{ch}"
+        for m in ("cost", "impressions") for ch in CHANNELS])
 
 
 def active_channels(media: DataFrame, measure: str = "cost") -> DataFrame:

@@ -101,7 +101,7 @@ def placement_text_variants(airings: DataFrame) -> DataFrame:
     folded = F.create_map(*[x for s in STANDARD_PLACEMENTS for x in (F.lit(s.lower()), F.lit(s))])
     rows = rows.withColumn("standard", folded[fold_placement("placement_type")])
     rows = rows.filter(F.col("standard").isNotNull() & (F.col("placement_type") != F.col("standard")))
-    as_standard = category_flags(F.col("standard"))
+    as_standard = category_flags("standard")
     moved = reduce(lambda a, b: a | b, [F.col(f) != as_standard[f] for f in FLAGS])
     return rows.groupBy("placement_type", "standard").agg(
         F.count(F.lit(1)).alias("airings"),

@@ -5,7 +5,6 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from spotmix.functions import (
     category_flags,
@@ -110,5 +109,5 @@ def test_kpi_names_and_placement_fold(spark):
     assert got[:5] == ["sales", "sales", "sales", "order_count", "site_visits"]
     texts = ["Cable-National", " cable  –  national ", "Cable - National", "PI ", "Broadcast—Local"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    folded = [r[0] for r in df.select(fold_placement(F.col("t"))).collect()]
+    folded = [r[0] for r in df.select(fold_placement("t")).collect()]
     assert folded == ["cable - national", "cable - national", "cable - national", "pi", "broadcast - local"]
