@@ -51,11 +51,18 @@ def current_airings(airings: DataFrame, columns: list[str] | None = None,
 
 
 def dated_current_airings(airings: DataFrame, columns: list[str] | None = None,
-                          versions: bool = False) -> DataFrame:
-    """Current airings with a non-null airing_date (the modelling input)."""
+                          versions: bool = False, current: bool = False) -> DataFrame:
+    """Current airings with a non-null airing_date (the modelling input).
+
+    ``current=True`` states that ``airings`` already holds one current row per
+    airing id (a maintained current-airings table), so no de-duplication runs.
+    """
     cols = list(columns or AIRING_COLUMNS)
     if "airing_date" not in cols:
         cols.append("airing_date")
+    if current:
+        keep = ["airing_id", *[c for c in cols if c != "airing_id"], *(["versions"] if versions else [])]
+        return airings.select(*keep).filter(F.col("airing_date").isNotNull())
     return current_airings(airings, cols, versions).filter(F.col("airing_date").isNotNull())
 
 

@@ -55,12 +55,13 @@ class FeatureInputs:
 
 def feature_inputs(airings: DataFrame, kpi: DataFrame, media: DataFrame, *,
                    measure: str = "cost", kpi_name: str = "sales",
-                   start: str = "earliest") -> FeatureInputs:
-    """Clean and aggregate the three uploads for one measure and KPI."""
+                   start: str = "earliest", current: bool = False) -> FeatureInputs:
+    """Clean and aggregate the three uploads for one measure and KPI.
+    ``current=True``: ``airings`` is already one current row per airing id."""
     check_measure(measure)
     kpi_col = check_kpi_name(kpi_name)
     cols = airing_inputs(measure) + (["airing_id"] if start == "first_listed" else [])
-    dated = dated_current_airings(airings, cols)
+    dated = dated_current_airings(airings, cols, current=current)
     daily = daily_category_sums(dated, measure)
     if start == "earliest":
         starts = None
@@ -96,9 +97,10 @@ def fill_missing_dense(airings: DataFrame, kpi: DataFrame, media: DataFrame) ->
 
 def features_dense(airings: DataFrame, kpi: DataFrame, media: DataFrame, *,
                    measure: str = "cost", kpi_name: str = "sales",
-                   weekdays: bool = True) -> DataFrame:
+                   weekdays: bool = True, current: bool = False) -> DataFrame:
     """The regression-ready dense day table: filled raws and offset logs."""
-    inputs = feature_inputs(airings, kpi, media, measure=measure, kpi_name=kpi_name)
+    inputs = feature_inputs(airings, kpi, media, measure=measure, kpi_name=kpi_name,
+                            current=current)
     filled = fill_missing(_assemble(inputs, rows="dense", weekdays=weekdays))
     return drop_internal(add_logs(filled, ALL_RAWS, "offset"))
 

@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Brand-day tables are joined on (brand_id, date) after per-brand windows;
+    # letting a join reuse a brand_id partitioning saves a shuffle, and a brand
+    # has at most one row per calendar day, so no partition grows with a brand.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -177,7 +177,7 @@ class IncrementalFeatures:
         brands = brands.distinct().checkpoint()
         scoped = current.join(brands, "brand_id", "left_semi")
         fresh = self._dense(scoped, self.kpi.join(brands, "brand_id", "left_semi"),
-                            self.media.join(brands, "brand_id", "left_semi"))
+                            self.media.join(brands, "brand_id", "left_semi"), current=True)
         old = self.features.read() if self.features.exists() else None
         self.features.commit(_replace_brands(old, fresh, brands), {"batch": batch_id})
         if not self._uploads_checked:

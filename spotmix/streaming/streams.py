@@ -27,9 +27,11 @@ from spotmix.streaming.incremental import (
 
 
 def read_airing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The airing files under ``landing`` as a stream, oldest file first."""
+    """The airing files under ``landing`` (sub-folders included) as a stream,
+    oldest file first, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(AIRINGS_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true")
             .parquet(landing))
 
 
@@ -78,16 +80,18 @@ def daily_category_totals_stream(spark: SparkSession, stream: DataFrame, root: s
         if once.done(batch_id):
             return
         stored = current_t.read() if current_t.exists() else None
-        current = merge_current(stored, batch).checkpoint()
+        staged = current_t.stage(merge_current(stored, batch))
+        current = spark.read.parquet(staged)
         keys = changed_airing_keys(stored, batch, ["brand_id", "airing_date"]) \
             .filter(F.col("airing_date").isNotNull()).withColumnRenamed("airing_date", "date")
         touched = current.join(keys.withColumnRenamed("date", "airing_date"),
                                ["brand_id", "airing_date"], "left_semi")
-        fresh = daily_category_sums(dated_current_airings(touched, airing_inputs("cost")), "cost")
+        fresh = daily_category_sums(
+            dated_current_airings(touched, airing_inputs("cost"), current=True), "cost")
         if daily_t.exists():
             fresh = daily_t.read().join(keys, ["brand_id", "date"], "left_anti").unionByName(fresh)
         daily_t.commit(fresh, {"epoch": batch_id})
-        current_t.commit(current, {"epoch": batch_id})
+        current_t.publish(staged, {"epoch": batch_id})
 
     _run(stream, handle, checkpoint)
     return daily_t.read()
