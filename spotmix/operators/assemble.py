@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotmix.functions import CATEGORIES, CHANNELS, WEEKDAYS, log_offset, log_zero, weekday_flags
+from spotmix.functions import CATEGORIES, CHANNELS, WEEKDAYS, log_offset, log_zero
 
 CATEGORY_RAWS = [f"{name}_raw" for name, _ in CATEGORIES]
 CHANNEL_RAWS = [f"{ch}_raw" for ch in CHANNELS]
@@ -68,41 +68,45 @@ def assemble_days(days: DataFrame, categories: DataFrame, channels: DataFrame,
         base = base.join(media, ["brand_id", "date"], "left").join(activity, "brand_id", "left")
     else:
         raise ValueError(f"rows must be 'dense' or 'spine', got {rows!r}")
-    base = base.withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in ACTIVE_COLS})
+    base = base.withColumn("_on_spine", on_spine)
+    if weekdays is not False:
+        base = base.withColumn("_show_weekdays", F.col("_on_spine") if weekdays is True
+                               else (F.col("_on_spine") & weekdays))
 
     cols: list[Column] = [F.col("brand_id"), F.col("date")]
     if rows == "dense":
         running = Window.partitionBy("brand_id").orderBy("date").rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
-        day_index = F.when(on_spine, F.sum(on_spine.cast("int")).over(running)).cast("int")
-        cols.append(day_index.alias("day_index"))
+        day_index = F.when(F.col("_on_spine"), F.sum(F.col("_on_spine").cast("int")).over(running))
+        cols.append(day_index.cast("int").alias("day_index"))
+    exprs = []
     if weekdays is not False:
-        show = on_spine if weekdays is True else (on_spine & weekdays)
-        cols += [F.when(show, flag).alias(name) for name, flag in weekday_flags("date").items()]
-    cols += [F.col(c).cast("double").alias(c) for c in CATEGORY_RAWS]
-    cols += [F.when(F.col(f"active_{ch}"), F.col(f"{ch}_raw").cast("double")).alias(f"{ch}_raw")
-             for ch in CHANNELS]
-    cols += [F.col("kpi_raw").cast("double").alias("kpi_raw")]
-    cols += [F.col(c) for c in ACTIVE_COLS] + [F.col(c) for c in carry]
-    return base.select(*cols)
+        exprs += [f"CASE WHEN _show_weekdays THEN CAST(weekday(date) = {i} AS INT) END AS {name}"
+                  for i, name in enumerate(WEEKDAYS)]
+    exprs += [f"CAST({c} AS DOUBLE) AS {c}" for c in CATEGORY_RAWS]
+    exprs += [f"CASE WHEN COALESCE(active_{ch}, false) THEN CAST({ch}_raw AS DOUBLE) END AS {ch}_raw"
+              for ch in CHANNELS]
+    exprs += ["CAST(kpi_raw AS DOUBLE) AS kpi_raw"]
+    exprs += [f"COALESCE({c}, false) AS {c}" for c in ACTIVE_COLS] + list(carry)
+    return base.select(*cols, *[F.expr(e) for e in exprs])
 
 
 def fill_missing(df: DataFrame, weekdays: Column | None = None) -> DataFrame:
     """Nulls become 0 in day_index, weekday flags, category raws, raws of
     active channels and kpi_raw; inactive channels stay null. With a per-brand
     ``weekdays`` column, flags of brands without weekdays stay null."""
+    present = set(df.columns)
     fills: dict[str, Column] = {}
-    if "day_index" in df.columns:
-        fills["day_index"] = F.coalesce(F.col("day_index"), F.lit(0))
+    if "day_index" in present:
+        fills["day_index"] = F.expr("COALESCE(day_index, 0)")
     for name in WEEKDAYS:
-        if name in df.columns:
-            filled = F.coalesce(F.col(name), F.lit(0))
+        if name in present:
+            filled = F.expr(f"COALESCE({name}, 0)")
             fills[name] = filled if weekdays is None else F.when(weekdays, filled)
     for c in CATEGORY_RAWS + ["kpi_raw"]:
-        fills[c] = F.coalesce(F.col(c), F.lit(0.0))
+        fills[c] = F.expr(f"COALESCE({c}, 0.0D)")
     for ch in CHANNELS:
-        fills[f"{ch}_raw"] = F.when(F.col(f"active_{ch}"),
-                                    F.coalesce(F.col(f"{ch}_raw"), F.lit(0.0)))
+        fills[f"{ch}_raw"] = F.expr(f"CASE WHEN active_{ch} THEN COALESCE({ch}_raw, 0.0D) END")
     return df.withColumns(fills)
 
 

@@ -152,9 +152,9 @@ class IncrementalFeatures:
     def last_batch(self) -> int:
         return self.current.meta().get("batch", -1)
 
-    def _upload_changes(self) -> DataFrame:
-        """Brands whose KPI or media uploads differ from the recorded ones."""
-        now = brand_fingerprints(self.kpi, self.media)
+    def _upload_changes(self, now: DataFrame) -> DataFrame:
+        """Brands whose KPI or media uploads (fingerprints ``now``) differ
+        from the recorded ones."""
         if not self.prints.exists():
             return now.select("brand_id")
         before = self.prints.read()
@@ -172,18 +172,24 @@ class IncrementalFeatures:
         staged = self.current.stage(merge_current(stored, batch))
         current = self.spark.read.parquet(staged)
         brands = changed_airing_keys(stored, batch, ["brand_id"])
+        prints = None
         if not self._uploads_checked:
-            brands = brands.unionByName(self._upload_changes())
-        brands = brands.distinct().checkpoint()
+            prints = brand_fingerprints(self.kpi, self.media).cache()
+            brands = brands.unionByName(self._upload_changes(prints))
+        # Small (one row per changed brand) and used four times below; a lost
+        # cached block is recomputed from its lineage.
+        brands = brands.distinct().cache()
         scoped = current.join(brands, "brand_id", "left_semi")
         fresh = self._dense(scoped, self.kpi.join(brands, "brand_id", "left_semi"),
                             self.media.join(brands, "brand_id", "left_semi"), current=True)
         old = self.features.read() if self.features.exists() else None
         self.features.commit(_replace_brands(old, fresh, brands), {"batch": batch_id})
-        if not self._uploads_checked:
+        if prints is not None:
             # The uploads are read whole once per run, so one check per run suffices.
-            self.prints.commit(brand_fingerprints(self.kpi, self.media), {"batch": batch_id})
+            self.prints.commit(prints, {"batch": batch_id})
+            prints.unpersist()
             self._uploads_checked = True
+        brands.unpersist()
         self.current.publish(staged, {"batch": batch_id})
 
     def run(self, airings: DataFrame, months: int = 12, stop_after: int | None = None) -> int:
