@@ -25,7 +25,8 @@ def _any(cols: list[Column]) -> Column:
 
 def assemble_days(days: DataFrame, categories: DataFrame, channels: DataFrame,
                   activity: DataFrame, *, starts: DataFrame | None = None, rows: str = "dense",
-                  weekdays: bool | Column = True, carry: list[str] = ()) -> DataFrame:
+                  weekdays: bool | Column = True, carry: list[str] = (),
+                  day_index: bool | None = None) -> DataFrame:
     """Join the inputs into the unfilled day table.
 
     days: (brand_id, date, kpi_raw, *carry) clean KPI days with the chosen
@@ -38,8 +39,8 @@ def assemble_days(days: DataFrame, categories: DataFrame, channels: DataFrame,
 
     rows='dense' keeps KPI days on or after the start plus earlier KPI days
     with a media day while some channel is active (their day_index and
-    weekday flags are null); rows='spine' keeps exactly the calendar days and
-    has no day_index. ``weekdays`` adds the flags (a per-brand boolean column
+    weekday flags are null); rows='spine' keeps exactly the calendar days.
+    ``day_index`` (default: only for dense rows) numbers calendar days 1..n. ``weekdays`` adds the flags (a per-brand boolean column
     sets them null where it is false). Gaps stay null; ``active_<channel>``
     columns are kept for :func:`fill_missing`. ``carry`` names columns passed
     through to the output: per-brand columns of ``days`` (such as settings)
@@ -74,7 +75,7 @@ def assemble_days(days: DataFrame, categories: DataFrame, channels: DataFrame,
                                else (F.col("_on_spine") & weekdays))
 
     cols: list[Column] = [F.col("brand_id"), F.col("date")]
-    if rows == "dense":
+    if day_index if day_index is not None else rows == "dense":
         running = Window.partitionBy("brand_id").orderBy("date").rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
         day_index = F.when(F.col("_on_spine"), F.sum(F.col("_on_spine").cast("int")).over(running))

@@ -1,4 +1,5 @@
-"""Ranking within groups that may be too large for one task.
+"""Ranking within groups that may be too large for one task, and a guarded
+broadcast for small dimension tables.
 
 A window ``row_number`` puts a whole group into one task. When a group can be
 unbounded (all brands of a month), :func:`row_number_by_sort` ranks through a
@@ -45,3 +46,10 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k) \
         .withColumn(name, F.col(name).cast("int"))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows
+    (counted, one small job), otherwise unchanged so Spark plans a shuffle
+    join. For dimension tables whose size does not grow with the facts."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

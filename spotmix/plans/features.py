@@ -30,6 +30,7 @@ from spotmix.operators.airings import (
 from spotmix.operators.assemble import (
     ALL_RAWS,
     CATEGORY_RAWS,
+    CHANNEL_RAWS,
     add_logs,
     assemble_days,
     drop_internal,
@@ -161,3 +162,44 @@ def features_by_settings(airings: DataFrame, kpi: DataFrame, media: DataFrame,
     filled = fill_missing(assembled, weekdays=F.col("include_weekdays"))
     out = add_logs(filled, ALL_RAWS, "offset")
     return drop_internal(out).select(*DENSE_COLUMNS, "measure", "kpi_column")
+
+
+# Option sets of the two feature tables; any option can be overridden.
+PRESETS = {
+    "dense": {"measure": "cost", "kpi_column": "sales", "include_weekdays": True,
+              "start": "earliest", "day_index": True, "join": "outer", "fill_missing": True,
+              "log_mode": "offset", "log_channels": True},
+    "sparse": {"measure": "cost", "kpi_column": "sales", "include_weekdays": True,
+               "start": "first_listed", "day_index": False, "join": "left", "fill_missing": False,
+               "log_mode": "zero", "log_channels": False},
+}
+
+
+def media_features(airings: DataFrame, kpi: DataFrame, media: DataFrame, preset: str = "dense",
+                   **options) -> DataFrame:
+    """The day table under a preset, with any option overridden.
+
+    Options: measure ('cost' or 'impressions'), kpi_column, include_weekdays,
+    start ('earliest' or 'first_listed' airing), day_index, join ('outer'
+    also keeps earlier KPI days brought in by active channels, 'left' keeps
+    exactly the calendar days), fill_missing, log_mode ('offset', 'zero' or
+    None) and log_channels (whether channel raws get logs too).
+    """
+    if preset not in PRESETS:
+        raise ValueError(f"preset must be one of {sorted(PRESETS)}, got {preset!r}")
+    unknown = set(options) - set(PRESETS[preset])
+    if unknown:
+        raise ValueError(f"unknown options {sorted(unknown)}")
+    o = {**PRESETS[preset], **options}
+    if o["join"] not in ("outer", "left"):
+        raise ValueError(f"join must be 'outer' or 'left', got {o['join']!r}")
+    inputs = feature_inputs(airings, kpi, media, measure=o["measure"], kpi_name=o["kpi_column"],
+                            start=o["start"])
+    df = _assemble(inputs, rows="dense" if o["join"] == "outer" else "spine",
+                   weekdays=o["include_weekdays"], day_index=o["day_index"])
+    if o["fill_missing"]:
+        df = fill_missing(df)
+    if o["log_mode"] is not None:
+        raws = CATEGORY_RAWS + (CHANNEL_RAWS if o["log_channels"] else []) + ["kpi_raw"]
+        df = add_logs(df, raws, o["log_mode"])
+    return drop_internal(df)

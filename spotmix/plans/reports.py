@@ -26,7 +26,7 @@ from spotmix.functions import (
 from spotmix.operators.airings import CATEGORY_INPUTS, dated_current_airings, daily_category_sums
 from spotmix.operators.kpi import kpi_days, parse_kpi_dates
 from spotmix.operators.media import MEDIA_MEASURES, channel_activity, media_days
-from spotmix.operators.ranking import row_number_by_sort, top_k_per_group
+from spotmix.operators.ranking import broadcast_if_small, row_number_by_sort, top_k_per_group
 
 MONEY_SUM = "decimal(28,2)"
 FLAGS = [flag for _, flag in CATEGORIES]
@@ -174,7 +174,7 @@ def network_daily_spend(airings: DataFrame, networks: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("impressions"), F.lit(0))).cast("bigint").alias("impressions"),
         F.count_distinct("brand_id").alias("brands"),
     )
-    names = networks.select("network_id", "network_name")
+    names = broadcast_if_small(networks.select("network_id", "network_name"))
     return agg.join(names, "network_id", "left").select(
         "network_id", "date", "network_name", "airings", "cost", "impressions", "brands")
 
@@ -293,7 +293,7 @@ def network_placement_mismatch(airings: DataFrame, networks: DataFrame) -> DataF
     rows = dated_current_airings(
         airings, ["network_id", "airing_date", "loaded_at", "airing_cost", "airing_estimated_value",
                   "placement_type"])
-    usual = networks.select("network_id", "default_placement")
+    usual = broadcast_if_small(networks.select("network_id", "default_placement"))
     joined = rows.join(usual, "network_id")
     mismatch = F.coalesce(F.col("placement_type") != F.col("default_placement"), F.lit(True))
     agg = joined.groupBy("network_id", "default_placement").agg(

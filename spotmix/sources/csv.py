@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spotmix.sources.tables import MEDIA_SCHEMA
+from spotmix.sources.tables import AIRINGS_SCHEMA, KPI_SCHEMA, MEDIA_SCHEMA
 
 MAX_FIELDS = 64
+# Marks a quoted empty field ("") so it stays an empty string, apart from an
+# unquoted empty field, which is null.
+_EMPTY = "\u0001"
 
 
 def normalize_header(c: Column) -> Column:
@@ -30,23 +33,34 @@ def _field_struct() -> str:
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
-                       null_values: tuple[str, ...] = ("", "NA")) -> DataFrame:
+                       null_values: tuple[str, ...] = ("", "NA"),
+                       aliases: dict[str, str] | None = None) -> DataFrame:
     """Rows of every CSV file under ``path``, columns matched by header name
     and cast to ``schema``. Unknown columns are ignored; a file lacking a
-    schema column fails the read."""
+    schema column fails the read. ``aliases`` maps a normalised header to the
+    schema column it fills (for instance ``date`` to ``date_text``)."""
+    aliases = aliases or {}
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
              .withColumn("_file", F.input_file_name())
              .withColumn("_id", F.monotonically_increasing_id())
              .filter(F.length(F.trim("value")) > 0))
-    parsed = lines.withColumn("_p", F.from_csv("value", _field_struct()))
+    parsed = lines.withColumn("_p", F.from_csv("value", _field_struct(), {"emptyValue": _EMPTY}))
     fields = F.array(*[F.col(f"_p.f{i}") for i in range(MAX_FIELDS)])
     parsed = parsed.withColumn("_fields", fields).drop("_p")
     # The first line of each file (smallest id) is its header.
     headers = parsed.groupBy("_file").agg(
         F.min_by(F.col("_fields"), F.col("_id")).alias("_h"), F.min("_id").alias("_hid"))
+    renamed = {v: k for k, v in aliases.items()}
+
+    def position(name: str) -> Column:
+        names = F.transform("_h", normalize_header)
+        pos = F.array_position(names, name)
+        if name in renamed:
+            pos = F.greatest(pos, F.array_position(names, renamed[name]))
+        return pos.cast("int")
+
     headers = headers.select("_file", "_hid", *[
-        F.array_position(F.transform("_h", normalize_header), field.name).cast("int")
-        .alias(f"_pos_{field.name}") for field in schema.fields])
+        position(field.name).alias(f"_pos_{field.name}") for field in schema.fields])
     missing = headers.filter(F.least(*[F.col(f"_pos_{f.name}") for f in schema.fields]) == 0)
     bad = missing.select("_file").limit(5).collect()
     if bad:
@@ -56,13 +70,18 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
 
     def value(name: str) -> Column:
         raw = F.trim(F.element_at("_fields", F.col(f"_pos_{name}")))
-        return F.when(~raw.isin(*null_values), raw)
+        return F.when(~raw.isin(*null_values, _EMPTY), raw)
 
     out = []
     for field in schema.fields:
         v = value(field.name)
         if isinstance(field.dataType, T.DateType):
             v = F.to_date(v, "yyyy-MM-dd")
+        elif isinstance(field.dataType, T.StringType):
+            # Text is kept exactly as written (spaces included); only an
+            # unquoted empty field is null.
+            v = F.element_at("_fields", F.col(f"_pos_{field.name}"))
+            v = F.when(v == _EMPTY, F.lit("")).otherwise(v)
         else:
             v = v.cast(field.dataType)
         out.append(v.alias(field.name))
@@ -72,3 +91,14 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
 def read_media_csv(spark: SparkSession, path: str) -> DataFrame:
     """Client media uploads as typed media rows."""
     return read_csv_by_header(spark, path, MEDIA_SCHEMA)
+
+
+def read_airings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Airing-log CSV files (headers such as 'Airing Date' or 'Airing_Cost')."""
+    return read_csv_by_header(spark, path, AIRINGS_SCHEMA)
+
+
+def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
+    """KPI upload CSV files; the day column may be headed 'Date' and is kept
+    as text for :func:`spotmix.operators.kpi.parse_kpi_dates`."""
+    return read_csv_by_header(spark, path, KPI_SCHEMA, aliases={"date": "date_text"})

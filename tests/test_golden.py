@@ -11,7 +11,11 @@ from decimal import Decimal
 
 import pytest
 
-from spotmix.plans.features import features_dense, features_sparse
+from spotmix.plans.features import (
+    features_dense,
+    features_sparse,
+    media_features,
+)
 from spotmix.sources.tables import AIRINGS_SCHEMA, KPI_SCHEMA, MEDIA_SCHEMA
 
 
@@ -87,3 +91,26 @@ def test_sparse_golden(golden):
     assert out[4].kpi_log == 0.0 and out[1].local_cover_up_log == pytest.approx(3.912023, abs=1e-6)
     assert out[2].national_log is None
     assert "day_index" not in features_sparse(*golden).columns
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_presets_equal_the_two_tables(golden):
+    assert _rows(media_features(*golden)) == _rows(features_dense(*golden))
+    assert _rows(media_features(*golden, preset="sparse")) == _rows(features_sparse(*golden))
+
+
+def test_options_override_a_preset(golden):
+    out = media_features(*golden, preset="sparse", log_mode=None, day_index=True,
+                         include_weekdays=False, measure="impressions")
+    assert out.columns[:3] == ["brand_id", "date", "day_index"]
+    assert "monday" not in out.columns and "kpi_log" not in out.columns
+    got = [(str(r.date), r.day_index, r.national_raw) for r in out.orderBy("date").collect()]
+    assert got == [("2024-01-01", 1, 1000.0), ("2024-01-02", 2, 400.0), ("2024-01-03", 3, None),
+                   ("2024-01-06", 4, 0.0), ("2024-01-07", 5, 50.0)]
+    with pytest.raises(ValueError):
+        media_features(*golden, measure="spend")
+    with pytest.raises(ValueError):
+        media_features(*golden, colour="red")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spotmix import jobs
 from spotmix.plans.features import features_dense
-from spotmix.sources.csv import read_media_csv
+from spotmix.sources.csv import read_airings_csv, read_kpi_csv, read_media_csv
 from spotmix.sources.tables import read_airings, read_kpi, read_media
 
 
@@ -97,3 +97,22 @@ def test_distinct_programs_within_bounds(spark, sf001):
     small = merged[merged.n <= 100]
     assert (small.programs == small.n).all()
     assert (abs(merged.programs - merged.n) <= 0.05 * merged.n).all()
+
+
+def _write_csv(df, path):
+    (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+
+
+def test_airing_and_kpi_csv_round_trip(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    airings = read_airings(spark, root)
+    spaced = airings.select(*[airings[c].alias(c.replace("_", " ").title()) for c in airings.columns])
+    _write_csv(spaced, str(tmp_path / "airings"))
+    back = read_airings_csv(spark, str(tmp_path / "airings"))
+    assert back.exceptAll(airings).count() == 0 and airings.exceptAll(back).count() == 0
+    kpi = read_kpi(spark, root)
+    _write_csv(kpi.withColumnRenamed("date_text", "Date"), str(tmp_path / "kpi"))
+    back = read_kpi_csv(spark, str(tmp_path / "kpi"))
+    assert back.exceptAll(kpi).count() == 0 and kpi.exceptAll(back).count() == 0
