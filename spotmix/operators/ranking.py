@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotmix.session import ensure_checkpoint_dir
+
 
 def row_number_by_sort(df: DataFrame, group: str, order: list[Column], name: str = "rank",
                        num_partitions: int | None = None) -> DataFrame:
@@ -24,15 +26,18 @@ def row_number_by_sort(df: DataFrame, group: str, order: list[Column], name: str
                .sortWithinPartitions(F.col(group), *order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
-    # Positions are read twice below; checkpointing pins them to one sort.
+    # Positions are read twice below; checkpointing (to the shared checkpoint
+    # folder) pins them to one sort, and survives the loss of an executor.
     ordered = ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ensure_checkpoint_dir(spark)
     ordered = ordered.checkpoint()
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     placed = ordered.join(F.broadcast(offsets), "_pid").withColumn(
         "_pos", F.col("_offset") + F.col("_local"))
-    firsts = placed.groupBy(group).agg(F.min("_pos").alias("_first"))
+    # One row per group: joined by broadcast so no group meets in one task.
+    firsts = broadcast_if_small(placed.groupBy(group).agg(F.min("_pos").alias("_first")))
     ranked = placed.join(firsts, group).withColumn(
         name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
     return ranked.drop("_pid", "_mid", "_local", "_offset", "_pos", "_first")

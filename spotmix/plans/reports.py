@@ -282,7 +282,7 @@ def share_of_tv_spend(airings: DataFrame) -> DataFrame:
     rows = priced_current(airings)
     per = rows.groupBy(_month("airing_date").alias("month"), "brand_id").agg(
         _money_sum(F.col("m0")).alias("cost"))
-    totals = per.groupBy("month").agg(F.sum("cost").alias("_total"))
+    totals = broadcast_if_small(per.groupBy("month").agg(F.sum("cost").alias("_total")))
     shared = per.join(totals, "month").withColumn(
         "share", _share(F.col("cost"), F.col("_total"))).drop("_total")
     ranked = row_number_by_sort(shared, "month", [F.col("cost").desc(), F.col("brand_id")])
