@@ -5,6 +5,8 @@ import math
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from spotmix.functions import (
     category_flags,
@@ -111,3 +113,14 @@ def test_kpi_names_and_placement_fold(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     folded = [r[0] for r in df.select(fold_placement("t")).collect()]
     assert folded == ["cable - national", "cable - national", "cable - national", "pi", "broadcast - local"]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.dates(min_value=dt.date(1, 1, 1), max_value=dt.date(9999, 12, 31)),
+       st.sampled_from(["iso", "us", "slash"]), st.booleans(), st.sampled_from(["", " ", " ", "\t"]))
+def test_any_format_gives_the_same_day(spark, day, style, pad_digits, space):
+    y, m, d = f"{day.year:04d}", day.month, day.day
+    mm, dd = (f"{m:02d}", f"{d:02d}") if pad_digits else (str(m), str(d))
+    text = {"iso": f"{y}-{mm}-{dd}", "us": f"{mm}/{dd}/{y}", "slash": f"{y}/{mm}/{dd}"}[style]
+    row = spark.createDataFrame([(space + text + space,)], "t string").select(parse_day_text("t")).first()
+    assert row[0] == day
