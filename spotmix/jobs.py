@@ -23,7 +23,7 @@ from spotmix.plans import feature_reports as fr
 from spotmix.plans import features as ft
 from spotmix.plans import models as mo
 from spotmix.plans import reports as rp
-from spotmix.session import shared_dir
+from spotmix.session import table_dir
 from spotmix.sources import tables as tb
 
 
@@ -35,7 +35,7 @@ def _inputs(spark: SparkSession, root: str):
 
 def airings_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     from spotmix.streaming.incremental import merge_new_loads
-    return merge_new_loads(spark, tb.read_airings(spark, root), shared_dir(spark, "current_airings"))
+    return merge_new_loads(spark, tb.read_airings(spark, root), table_dir(spark, "current_airings", root))
 
 
 def effective_cost(spark: SparkSession, root: str) -> DataFrame:
@@ -142,18 +142,26 @@ def fill_missing(spark: SparkSession, root: str) -> DataFrame:
     return ft.fill_missing_dense(*_inputs(spark, root))
 
 
-def features_dense(spark: SparkSession, root: str) -> DataFrame:
+def _dense(spark: SparkSession, root: str) -> DataFrame:
     return ft.features_dense(*_inputs(spark, root))
 
 
+def features_dense(spark: SparkSession, root: str) -> DataFrame:
+    return ex.write_table(spark, _dense(spark, root), table_dir(spark, "features_dense", root))
+
+
 def features_sparse_raw(spark: SparkSession, root: str) -> DataFrame:
     return ft.features_sparse_raw(*_inputs(spark, root))
 
 
-def features_sparse(spark: SparkSession, root: str) -> DataFrame:
+def _sparse(spark: SparkSession, root: str) -> DataFrame:
     return ft.features_sparse(*_inputs(spark, root))
 
 
+def features_sparse(spark: SparkSession, root: str) -> DataFrame:
+    return ex.write_table(spark, _sparse(spark, root), table_dir(spark, "features_sparse", root))
+
+
 def features_impressions_no_weekdays(spark: SparkSession, root: str) -> DataFrame:
     return ft.features_dense(*_inputs(spark, root), measure="impressions", weekdays=False)
 
@@ -171,11 +179,17 @@ def log_offset(spark: SparkSession, root: str) -> DataFrame:
         "brand_id", "date", *[c[:-4] + "_log" for c in CATEGORY_RAWS])
 
 
-def features_by_brand_config(spark: SparkSession, root: str) -> DataFrame:
+def _by_config(spark: SparkSession, root: str) -> DataFrame:
     settings = _config_in_force(tb.read_configs(spark, root)).filter(F.col("status") == "ok")
     return ft.features_by_settings(*_inputs(spark, root), settings)
 
 
+def features_by_brand_config(spark: SparkSession, root: str) -> DataFrame:
+    return ex.features_by_settings_job(spark, *_inputs(spark, root),
+                                       _config_in_force(tb.read_configs(spark, root)),
+                                       table_dir(spark, "features_by_brand_config", root))
+
+
 # --- reports over the airing log ------------------------------------------
 
 def _air(spark: SparkSession, root: str) -> DataFrame:
@@ -273,23 +287,23 @@ def pre_start_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features_long_format(spark: SparkSession, root: str) -> DataFrame:
-    return fr.features_long_format(features_dense(spark, root))
+    return fr.features_long_format(_dense(spark, root))
 
 
 def features_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    return fr.features_quality_checks(features_dense(spark, root))
+    return fr.features_quality_checks(_dense(spark, root))
 
 
 def features_variant_diff(spark: SparkSession, root: str) -> DataFrame:
-    return fr.features_variant_diff(features_dense(spark, root), features_sparse(spark, root))
+    return fr.features_variant_diff(_dense(spark, root), _sparse(spark, root))
 
 
 def feature_moments(spark: SparkSession, root: str) -> DataFrame:
-    return fr.feature_moments(features_dense(spark, root))
+    return fr.feature_moments(_dense(spark, root))
 
 
 def kpi_category_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return fr.kpi_category_correlation(features_dense(spark, root))
+    return fr.kpi_category_correlation(_dense(spark, root))
 
 
 def brand_data_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -311,19 +325,19 @@ def kpi_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs that write tables -----------------------------------------------
 
 def airings_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ex.ingest_airings(spark, _air(spark, root), shared_dir(spark, "airings_ingest"))
+    return ex.ingest_airings(spark, _air(spark, root), table_dir(spark, "airings_ingest", root))
 
 
 def kpi_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ex.ingest_kpi(spark, tb.read_kpi(spark, root), shared_dir(spark, "kpi_ingest"))
+    return ex.ingest_kpi(spark, tb.read_kpi(spark, root), table_dir(spark, "kpi_ingest", root))
 
 
 def media_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ex.ingest_media(spark, tb.read_media(spark, root), shared_dir(spark, "media_ingest"))
+    return ex.ingest_media(spark, tb.read_media(spark, root), table_dir(spark, "media_ingest", root))
 
 
 def features_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return ex.features_table_upsert(spark, *_inputs(spark, root), shared_dir(spark, "feature_table"))
+    return ex.features_table_upsert(spark, *_inputs(spark, root), table_dir(spark, "feature_table", root))
 
 
 def busiest_brand(airings: DataFrame) -> int | None:
@@ -337,16 +351,17 @@ def features_single_brand(spark: SparkSession, root: str) -> DataFrame:
     airings = _air(spark, root)
     brand = busiest_brand(airings)
     return ex.features_single_brand(spark, airings, tb.read_kpi(spark, root), tb.read_media(spark, root),
-                                    -1 if brand is None else brand, shared_dir(spark, "single_brand"))
+                                    -1 if brand is None else brand, table_dir(spark, "single_brand", root))
 
 
 def features_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return ex.export_features_csv(spark, features_dense(spark, root), shared_dir(spark, "features_csv"))
+    return ex.export_features_csv(spark, _dense(spark, root), table_dir(spark, "features_csv", root))
 
 
 def features_incremental_restart(spark: SparkSession, root: str) -> DataFrame:
     from spotmix.streaming.incremental import features_incremental
-    return features_incremental(spark, *_inputs(spark, root))
+    return features_incremental(spark, *_inputs(spark, root),
+                                root=table_dir(spark, "features_incremental", root))
 
 
 # --- approximate profiles and models --------------------------------------
@@ -364,20 +379,20 @@ def approx_top_programs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mmm_ols_fit(spark: SparkSession, root: str) -> DataFrame:
-    return mo.mmm_ols_fit(features_dense(spark, root))
+    return mo.mmm_ols_fit(_dense(spark, root))
 
 
 def mmm_fit_by_brand_config(spark: SparkSession, root: str) -> DataFrame:
-    return mo.mmm_fit_by_settings(features_by_brand_config(spark, root))
+    return mo.mmm_fit_by_settings(_by_config(spark, root))
 
 
 def vif_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    return mo.vif_diagnostics(features_dense(spark, root))
+    return mo.vif_diagnostics(_dense(spark, root))
 
 
 def vif_feature_pruning(spark: SparkSession, root: str) -> DataFrame:
-    return mo.vif_feature_pruning(features_dense(spark, root))
+    return mo.vif_feature_pruning(_dense(spark, root))
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "ex", "shared_dir", "ap", "mo", "annotations"}]
+    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "ex", "table_dir", "ap", "mo", "annotations"}]

@@ -20,19 +20,39 @@ from spotmix.sources.store import SnapshotTable
 
 
 def ingest_airings(spark: SparkSession, airings: DataFrame, root: str) -> DataFrame:
-    """Check every airing row; write valid rows to ``root/clean`` and invalid
-    rows with their reason to ``root/quarantine`` in one pass over the log.
-    Returns every row with is_valid and reason."""
+    """Check every airing row and write them in one pass over the log as the
+    table at ``root/airings``, split into the partitions table=clean (valid
+    rows) and table=quarantine (invalid rows with their reason). Returns every
+    row with is_valid and reason."""
     checked = validate_airings(airings).withColumn(
         "table", F.when(F.col("is_valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
-    checked.write.mode("errorifexists").partitionBy("table").parquet(f"{root}/tables")
-    stored = spark.read.parquet(f"{root}/tables")
-    return stored.select(*AIRING_COLUMNS, "is_valid", "reason")
+    table = SnapshotTable(spark, f"{root}/airings")
+    table.commit(checked, partition_by=["table"])
+    return table.read().select(*AIRING_COLUMNS, "is_valid", "reason")
 
 
 def clean_airings(spark: SparkSession, root: str) -> DataFrame:
     """The clean airing table written by :func:`ingest_airings`."""
-    return spark.read.parquet(f"{root}/tables").filter(F.col("table") == "clean").drop("table")
+    return SnapshotTable(spark, f"{root}/airings").read().filter(F.col("table") == "clean") \
+        .drop("table")
+
+
+def write_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Publish ``df`` as the newest snapshot of the table at ``root``."""
+    table = SnapshotTable(spark, root)
+    table.commit(df)
+    return table.read().select(*df.columns)
+
+
+def features_by_settings_job(spark: SparkSession, airings: DataFrame, kpi: DataFrame,
+                             media: DataFrame, settings_in_force: DataFrame, root: str) -> DataFrame:
+    """Feature table of every brand whose settings in force pass the checks;
+    brands whose settings fail are written with their status to ``rejected``."""
+    from spotmix.plans.features import features_by_settings
+    ok = settings_in_force.filter(F.col("status") == "ok")
+    SnapshotTable(spark, f"{root}/rejected").commit(
+        settings_in_force.filter(F.col("status") != "ok").select("brand_id", "config_id", "status"))
+    return write_table(spark, features_by_settings(airings, kpi, media, ok), f"{root}/features")
 
 
 def ingest_kpi(spark: SparkSession, kpi: DataFrame, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -55,3 +56,11 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}/{uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of table ``name`` built from the inputs at
+    ``source``: the same on every run, so later runs merge into or replace
+    what earlier runs wrote, and different inputs never share a table."""
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/tables/{name}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
