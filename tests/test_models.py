@@ -21,7 +21,8 @@ def dense_pd(sf001):
 
 def _brand_rows(dense_pd, brand):
     d = dense_pd[(dense_pd.brand_id == brand) & (dense_pd.day_index >= 1)]
-    cands = [c for c in ORDER if not (c[:-4] in CHANNELS and d[f"{c[:-4]}_raw"].isna().all())]
+    cands = [c for c in ORDER if not (c[:-4] in CHANNELS and d[f"{c[:-4]}_raw"].isna().all())
+             and not d[c].isna().all()]
     return d[cands + ["kpi_log"]].dropna().astype(float), cands
 
 
@@ -81,3 +82,21 @@ def test_pruning_rules(spark, sf001):
         steps = sorted(p.removed_step.dropna().astype(int))
         assert steps == list(range(1, len(steps) + 1))
         assert p[~p.kept].final_vif.isna().all()
+
+
+def test_fit_by_settings_uses_each_brands_settings(spark, sf001):
+    from spotmix.plans.sql import FEATURES_BY_BRAND_CONFIG_SQL
+
+    by_config = duckdb_result(sf001, FEATURES_BY_BRAND_CONFIG_SQL)
+    fits = jobs.mmm_fit_by_brand_config(spark, sf001).toPandas()
+    assert set(fits.brand_id) <= set(by_config.brand_id)
+    for brand, fit in fits.groupby("brand_id"):
+        d = by_config[(by_config.brand_id == brand) & (by_config.day_index >= 1)]
+        assert (fit.measure == d.measure.iloc[0]).all() and (fit.kpi_column == d.kpi_column.iloc[0]).all()
+        weekdays_on = d.monday.notna().all()
+        kept = list(fit.term)[1:]
+        assert weekdays_on or not any(t in kept for t in ORDER[1:7])
+        rows, _ = _brand_rows(d, brand)
+        x = np.column_stack([np.ones(len(rows)), rows[kept].to_numpy()])
+        beta, *_ = np.linalg.lstsq(x, rows["kpi_log"].to_numpy(), rcond=None)
+        assert np.allclose(fit.estimate.to_numpy(), beta, rtol=1e-6, atol=1e-8)
