@@ -55,13 +55,11 @@ def airing_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_category_cost(spark: SparkSession, root: str) -> DataFrame:
-    dated = air.dated_current_airings(tb.read_airings(spark, root), air.airing_inputs("cost"))
-    return air.daily_category_sums(dated, "cost")
+    return air.daily_sums_of_log(tb.read_airings(spark, root), "cost")
 
 
 def daily_category_impressions(spark: SparkSession, root: str) -> DataFrame:
-    dated = air.dated_current_airings(tb.read_airings(spark, root), air.airing_inputs("impressions"))
-    return air.daily_category_sums(dated, "impressions")
+    return air.daily_sums_of_log(tb.read_airings(spark, root), "impressions")
 
 
 def earliest_airing_date(spark: SparkSession, root: str) -> DataFrame:

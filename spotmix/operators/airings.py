@@ -17,12 +17,8 @@ from spotmix.sources.tables import AIRINGS_SCHEMA
 
 AIRING_COLUMNS = [f.name for f in AIRINGS_SCHEMA.fields]
 
-# Columns each measure needs from the log, besides brand_id and airing_date.
+# Log columns the category flags read.
 CATEGORY_INPUTS = ["local_cover_up", "program_analysis", "placement_type"]
-MEASURE_INPUTS = {
-    "cost": ["airing_cost", "airing_estimated_value"],
-    "impressions": ["impressions"],
-}
 MEASURES = ("cost", "impressions")
 
 
@@ -66,14 +62,6 @@ def dated_current_airings(airings: DataFrame, columns: list[str] | None = None,
     return current_airings(airings, cols, versions).filter(F.col("airing_date").isNotNull())
 
 
-def measure_value(measure: str) -> Column:
-    """The value summed per airing for a measure, null counted as 0."""
-    check_measure(measure)
-    if measure == "cost":
-        return F.coalesce(effective_cost(), F.lit(0).cast("decimal(18,2)"))
-    return F.coalesce(F.col("impressions"), F.lit(0).cast("bigint"))
-
-
 def _sum_type(measure: str) -> str:
     return "decimal(28,2)" if measure == "cost" else "bigint"
 
@@ -92,24 +80,44 @@ def flag_categories(current: DataFrame) -> DataFrame:
 
 
 def measure_value_sql(measure: str) -> str:
+    """SQL text of the value summed per airing for a measure, null as 0."""
     check_measure(measure)
     if measure == "cost":
         return f"COALESCE({effective_cost_sql()}, CAST(0 AS DECIMAL(18,2)))"
     return "COALESCE(impressions, CAST(0 AS BIGINT))"
 
 
+FLAG_COLUMNS = [flag for _, flag in CATEGORIES]
+
+
+def category_inputs(airings: DataFrame, measure: str | None = None) -> DataFrame:
+    """The row-level values the category sums need: ``value_<measure>`` (the
+    priced value or impressions, null as 0) and the four flags, next to the
+    keys. They depend on the row alone, so they are computed before
+    de-duplication: the shuffle then carries a few fixed-width values instead
+    of placement text and raw money columns."""
+    measures = MEASURES if measure is None else (check_measure(measure),)
+    flags = category_flags_sql()
+    return airings.select(
+        "airing_id", "loaded_at", "brand_id", "airing_date",
+        *[F.expr(f"{measure_value_sql(m)} AS value_{m}") for m in measures],
+        *[F.expr(f"{flags[f]} AS {f}") for f in FLAG_COLUMNS])
+
+
 def category_sum_aggs(measure: str, prefix: str = "", suffix: str = "_raw") -> list[Column]:
-    """One conditional sum per category: a single pass covers all four."""
-    value, flags, t = measure_value_sql(measure), category_flags_sql(), _sum_type(measure)
+    """One conditional sum per category over ``value_<measure>`` and the flag
+    columns: a single pass covers all four."""
+    t = _sum_type(measure)
     return [
-        F.expr(f"CAST(SUM(CASE WHEN {flags[flag]} THEN {value} ELSE CAST(0 AS {t}) END) AS {t})")
+        F.expr(f"CAST(SUM(CASE WHEN {flag} THEN value_{measure} ELSE CAST(0 AS {t}) END) AS {t})")
         .alias(f"{prefix}{name}{suffix}")
         for name, flag in CATEGORIES
     ]
 
 
 def daily_category_sums(dated: DataFrame, measure: str = "cost") -> DataFrame:
-    """(brand_id, date, four category sums) for days with a current airing."""
+    """(brand_id, date, four category sums) for days with a current airing;
+    ``dated`` holds the columns of :func:`category_inputs`."""
     return dated.groupBy("brand_id", F.col("airing_date").alias("date")).agg(
         *category_sum_aggs(measure)
     )
@@ -124,12 +132,18 @@ def daily_category_sums_both(dated: DataFrame) -> DataFrame:
 
 
 def airing_inputs(measure: str | None) -> list[str]:
-    """Log columns needed for category sums of ``measure`` (None: both)."""
+    """Columns of :func:`category_inputs` carried through de-duplication for
+    category sums of ``measure`` (None: both)."""
     measures = MEASURES if measure is None else (check_measure(measure),)
-    cols = ["brand_id", "airing_date", "loaded_at", *CATEGORY_INPUTS]
-    for m in measures:
-        cols += MEASURE_INPUTS[m]
-    return cols
+    return ["brand_id", "airing_date", "loaded_at", *[f"value_{m}" for m in measures], *FLAG_COLUMNS]
+
+
+def daily_sums_of_log(airings: DataFrame, measure: str = "cost", current: bool = False) -> DataFrame:
+    """Daily category sums straight from an airing log (or, with
+    ``current=True``, from a table of current airings)."""
+    inputs = category_inputs(airings, measure)
+    return daily_category_sums(dated_current_airings(inputs, airing_inputs(measure), current=current),
+                               measure)
 
 
 def earliest_start(dated: DataFrame) -> DataFrame:

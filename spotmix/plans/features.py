@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from spotmix.functions import CATEGORIES, CHANNELS, KPI_COLUMNS, WEEKDAYS
 from spotmix.operators.airings import (
     airing_inputs,
+    category_inputs,
     check_measure,
     daily_category_sums,
     daily_category_sums_both,
@@ -61,8 +62,8 @@ def feature_inputs(airings: DataFrame, kpi: DataFrame, media: DataFrame, *,
     ``current=True``: ``airings`` is already one current row per airing id."""
     check_measure(measure)
     kpi_col = check_kpi_name(kpi_name)
-    cols = airing_inputs(measure) + (["airing_id"] if start == "first_listed" else [])
-    dated = dated_current_airings(airings, cols, current=current)
+    dated = dated_current_airings(category_inputs(airings, measure), airing_inputs(measure),
+                                  current=current)
     daily = daily_category_sums(dated, measure)
     if start == "earliest":
         starts = None
@@ -138,7 +139,7 @@ def features_by_settings(airings: DataFrame, kpi: DataFrame, media: DataFrame,
     summed in the same single pass over the airings, then picked per brand.
     """
     settings = settings.select("brand_id", "measure", "kpi_column", "include_weekdays")
-    dated = dated_current_airings(airings, airing_inputs(None))
+    dated = dated_current_airings(category_inputs(airings), airing_inputs(None))
     daily = daily_category_sums_both(dated)
     measure = F.col("measure")
     categories = daily.join(settings.select("brand_id", "measure"), "brand_id").select(

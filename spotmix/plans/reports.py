@@ -131,7 +131,7 @@ def negative_cost_airings(airings: DataFrame) -> DataFrame:
     rows = priced_current(airings, ["network_id", "impressions"])
     negatives = rows.filter(F.col("airing_cost") < 0).select(
         "airing_id", "brand_id", "airing_date", "network_id", "airing_cost")
-    daily = daily_category_sums(rows, "cost")
+    daily = daily_category_sums(rows.withColumn("value_cost", F.col("m0")), "cost")
     negative_day = reduce(lambda a, b: a | b, [F.col(f"{c}_raw") < 0 for c, _ in CATEGORIES])
     days = daily.select("brand_id", F.col("date").alias("airing_date"),
                         negative_day.alias("negative_day"))

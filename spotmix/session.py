@@ -24,6 +24,11 @@ RECOMMENDED_CONF = {
 }
 
 
+# Version of the stored table layouts; a change that alters what a lasting
+# table holds bumps it, so new code never resumes from old state.
+TABLE_LAYOUT = 1
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "spotmix") -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
@@ -63,4 +68,5 @@ def table_dir(spark: SparkSession, name: str, source: str) -> str:
     ``source``: the same on every run, so later runs merge into or replace
     what earlier runs wrote, and different inputs never share a table."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/tables/{name}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+    key = hashlib.sha1(source.encode()).hexdigest()[:16]
+    return f"{root}/tables/v{TABLE_LAYOUT}/{name}/{key}"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmix.operators.airings import airing_inputs, daily_category_sums, dated_current_airings
+from spotmix.operators.airings import daily_sums_of_log
 from spotmix.plans.features import DENSE_COLUMNS
 from spotmix.plans.reports import late_airing_counts
 from spotmix.sources.store import SnapshotTable
@@ -86,8 +86,7 @@ def daily_category_totals_stream(spark: SparkSession, stream: DataFrame, root: s
             .filter(F.col("airing_date").isNotNull()).withColumnRenamed("airing_date", "date")
         touched = current.join(keys.withColumnRenamed("date", "airing_date"),
                                ["brand_id", "airing_date"], "left_semi")
-        fresh = daily_category_sums(
-            dated_current_airings(touched, airing_inputs("cost"), current=True), "cost")
+        fresh = daily_sums_of_log(touched, "cost", current=True)
         if daily_t.exists():
             fresh = daily_t.read().join(keys, ["brand_id", "date"], "left_anti").unionByName(fresh)
         daily_t.commit(fresh, {"epoch": batch_id})
