@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmix.functions import WEEKDAYS
 from spotmix.operators import airings as air
 from spotmix.operators import kpi as kp
 from spotmix.operators import media as md
@@ -390,7 +389,3 @@ def vif_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 def vif_feature_pruning(spark: SparkSession, root: str) -> DataFrame:
     return mo.vif_feature_pruning(_dense(spark, root))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "WEEKDAYS", "air", "kp", "md", "sp", "ft", "tb", "rp", "fr", "ex", "table_dir", "ap", "mo", "annotations"}]

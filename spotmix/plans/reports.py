@@ -334,7 +334,3 @@ def channel_cpm_monthly(media: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("impressions"), F.lit(0))).cast("bigint").alias("impressions"))
     return agg.withColumn("cpm", F.when(F.col("impressions") != 0,
                                         F.col("spend").cast("double") * 1000 / F.col("impressions")))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
-           and getattr(globals()[n], "__module__", "") == __name__]
