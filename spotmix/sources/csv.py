@@ -3,10 +3,11 @@
 Spark's CSV reader binds columns by position using one header, but client
 files list their columns in any order, spell headers in two ways and carry
 extra columns. This reader keeps everything distributed: lines are read as
-text with their file name, each file's first line is its header, fields are
-split with Spark's own CSV parser (``from_csv``, so quoting is honoured), and
-every wanted column is taken from the position its normalised header name has
-in that file.
+positional string fields by Spark's CSV scan (quoting honoured, no header
+binding) with their file name, a file's header is the line that names
+the wanted columns, and every wanted column is taken from the position its
+normalised header name has in that file. Header lines are recognised by their
+content, so the result does not depend on how files are split into tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spotmix.operators.ranking import broadcast_if_small
 from spotmix.sources.tables import AIRINGS_SCHEMA, KPI_SCHEMA, MEDIA_SCHEMA
 
 MAX_FIELDS = 64
@@ -28,8 +30,7 @@ def normalize_header(c: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(c)), r"[ .]", "_")
 
 
-def _field_struct() -> str:
-    return ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+_FIELDS_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(MAX_FIELDS)])
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
@@ -40,33 +41,36 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     schema column fails the read. ``aliases`` maps a normalised header to the
     schema column it fills (for instance ``date`` to ``date_text``)."""
     aliases = aliases or {}
-    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
-             .withColumn("_file", F.input_file_name())
-             .withColumn("_id", F.monotonically_increasing_id())
-             .filter(F.length(F.trim("value")) > 0))
-    parsed = lines.withColumn("_p", F.from_csv("value", _field_struct(), {"emptyValue": _EMPTY}))
-    fields = F.array(*[F.col(f"_p.f{i}") for i in range(MAX_FIELDS)])
-    parsed = parsed.withColumn("_fields", fields).drop("_p")
-    # The first line of each file (smallest id) is its header.
-    headers = parsed.groupBy("_file").agg(
-        F.min_by(F.col("_fields"), F.col("_id")).alias("_h"), F.min("_id").alias("_hid"))
     renamed = {v: k for k, v in aliases.items()}
+    lines = (spark.read.schema(_FIELDS_SCHEMA).option("header", False)
+             .option("emptyValue", _EMPTY).option("recursiveFileLookup", "true").csv(path)
+             .withColumn("_file", F.input_file_name()))
+    parsed = lines.select("_file", F.array(*[F.col(f"f{i}") for i in range(MAX_FIELDS)]).alias("_fields"))
+    # Unused field slots are null, so only the filled ones are compared.
+    names = F.filter(F.transform("_fields", normalize_header), lambda x: x.isNotNull())
+    known = [F.array_contains(names, f.name) | (F.array_contains(names, renamed[f.name])
+                                                 if f.name in renamed else F.lit(False))
+             for f in schema.fields]
+    # A header names at least two wanted columns; a data line names none.
+    parsed = parsed.withColumn("_header", sum(k.cast("int") for k in known) >= 2)
+    headers = parsed.filter("_header").groupBy("_file").agg(F.first("_fields").alias("_h"))
 
     def position(name: str) -> Column:
-        names = F.transform("_h", normalize_header)
-        pos = F.array_position(names, name)
+        header_names = F.transform("_h", normalize_header)
+        pos = F.array_position(header_names, name)
         if name in renamed:
-            pos = F.greatest(pos, F.array_position(names, renamed[name]))
+            pos = F.greatest(pos, F.array_position(header_names, renamed[name]))
         return pos.cast("int")
 
-    headers = headers.select("_file", "_hid", *[
+    headers = headers.select("_file", *[
         position(field.name).alias(f"_pos_{field.name}") for field in schema.fields])
     missing = headers.filter(F.least(*[F.col(f"_pos_{f.name}") for f in schema.fields]) == 0)
     bad = missing.select("_file").limit(5).collect()
     if bad:
         raise ValueError(f"CSV files lack required columns {[f.name for f in schema.fields]}: "
                          f"{[r['_file'] for r in bad]}")
-    data = parsed.join(headers, "_file").filter(F.col("_id") != F.col("_hid"))
+    # One header row per file: broadcast it (checked) rather than the data.
+    data = parsed.filter(~F.col("_header")).join(broadcast_if_small(headers), "_file")
 
     def value(name: str) -> Column:
         raw = F.trim(F.element_at("_fields", F.col(f"_pos_{name}")))
