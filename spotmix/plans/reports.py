@@ -23,7 +23,8 @@ from spotmix.functions import (
     effective_cost,
     fold_placement,
 )
-from spotmix.operators.airings import CATEGORY_INPUTS, dated_current_airings, daily_category_sums
+from spotmix.functions.columns import category_flags_sql, effective_cost_sql
+from spotmix.operators.airings import dated_current_airings, daily_category_sums
 from spotmix.operators.kpi import kpi_days, parse_kpi_dates
 from spotmix.operators.media import MEDIA_MEASURES, channel_activity, media_days
 from spotmix.operators.ranking import broadcast_if_small, row_number_by_sort, top_k_per_group
@@ -50,11 +51,17 @@ def _share(part: Column, total: Column) -> Column:
 
 
 def priced_current(airings: DataFrame, extra: list[str] = ()) -> DataFrame:
-    """Current dated airings with m0 (null as 0) and the four flags."""
-    cols = ["brand_id", "airing_date", "loaded_at", "airing_cost", "airing_estimated_value",
-            *CATEGORY_INPUTS, *extra]
-    dated = dated_current_airings(airings, list(dict.fromkeys(cols)))
-    return dated.withColumns({"m0": _m0(), **category_flags()})
+    """Current dated airings with m0 (priced value, null as 0), the four
+    flags and the raw columns named in ``extra``. m0 and the flags depend on
+    the row alone, so they are computed before de-duplication and the shuffle
+    carries them instead of the raw text and money columns."""
+    flags = category_flags_sql()
+    rows = airings.select(
+        "airing_id", "loaded_at", "brand_id", "airing_date",
+        F.expr(f"COALESCE({effective_cost_sql()}, CAST(0 AS DECIMAL(18,2)))").alias("m0"),
+        *[F.expr(flags[f]).alias(f) for f in FLAGS], *extra)
+    cols = ["brand_id", "airing_date", "loaded_at", "m0", *FLAGS, *extra]
+    return dated_current_airings(rows, list(dict.fromkeys(cols)))
 
 
 def _any_flag() -> Column:
@@ -71,7 +78,7 @@ def category_overlap_counts(airings: DataFrame) -> DataFrame:
 
 
 def uncategorized_airings(airings: DataFrame) -> DataFrame:
-    rows = priced_current(airings)
+    rows = priced_current(airings, ["placement_type"])
     none = ~_any_flag()
     per_placement = rows.groupBy("brand_id", "placement_type").agg(
         F.sum(none.cast("long")).alias("airings"),
@@ -85,7 +92,7 @@ def uncategorized_airings(airings: DataFrame) -> DataFrame:
 
 
 def placement_type_profile(airings: DataFrame) -> DataFrame:
-    rows = priced_current(airings)
+    rows = priced_current(airings, ["placement_type"])
     return rows.groupBy("placement_type").agg(
         F.count(F.lit(1)).alias("airings"),
         _money_sum(F.col("m0")).alias("cost"),
@@ -96,7 +103,7 @@ def placement_type_profile(airings: DataFrame) -> DataFrame:
 
 
 def placement_text_variants(airings: DataFrame) -> DataFrame:
-    rows = priced_current(airings)
+    rows = priced_current(airings, ["placement_type", "local_cover_up", "program_analysis"])
     # The standard values are already clean, so their folded form is lower case.
     folded = F.create_map(*[x for s in STANDARD_PLACEMENTS for x in (F.lit(s.lower()), F.lit(s))])
     rows = rows.withColumn("standard", folded[fold_placement("placement_type")])
@@ -112,7 +119,7 @@ def placement_text_variants(airings: DataFrame) -> DataFrame:
 
 
 def cost_fallback_share(airings: DataFrame) -> DataFrame:
-    rows = priced_current(airings)
+    rows = priced_current(airings, ["airing_cost", "airing_estimated_value"])
     fallback = F.coalesce(F.col("airing_cost") == 0, F.lit(False))
     agg = rows.groupBy("brand_id", _month("airing_date").alias("month")).agg(
         F.count(F.lit(1)).alias("airings"),
@@ -128,7 +135,7 @@ def cost_fallback_share(airings: DataFrame) -> DataFrame:
 
 
 def negative_cost_airings(airings: DataFrame) -> DataFrame:
-    rows = priced_current(airings, ["network_id", "impressions"])
+    rows = priced_current(airings, ["network_id", "airing_cost"])
     negatives = rows.filter(F.col("airing_cost") < 0).select(
         "airing_id", "brand_id", "airing_date", "network_id", "airing_cost")
     daily = daily_category_sums(rows.withColumn("value_cost", F.col("m0")), "cost")
@@ -241,7 +248,7 @@ def orphan_brand_airings(airings: DataFrame, brands: DataFrame) -> DataFrame:
 
 
 def cpm_by_placement(airings: DataFrame) -> DataFrame:
-    rows = priced_current(airings, ["impressions"]).filter(F.col("impressions").isNotNull())
+    rows = priced_current(airings, ["impressions", "placement_type"]).filter(F.col("impressions").isNotNull())
     agg = rows.groupBy("placement_type", _month("airing_date").alias("month")).agg(
         _money_sum(F.col("m0")).alias("cost"), F.sum("impressions").cast("bigint").alias("impressions"))
     return agg.withColumn("cpm", F.when(F.col("impressions") != 0,
