@@ -1,0 +1 @@
+"""Whole tables: feature tables and their variants, reports, checks, exports, sketches and regressions."""
