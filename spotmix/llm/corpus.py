@@ -91,3 +91,29 @@ def with_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     return placed.join(starts, "_part").withColumn(name, F.col("_start") + F.col("_row")) \
         .drop("_part", "_row", "_start")
+
+
+def block_pairs(rows: DataFrame, blocks: DataFrame, group: list[str], member: str) -> DataFrame:
+    """``rows`` dealt to pairs of blocks (``left`` <= ``right``) of their group,
+    so that any two members of a group meet in exactly one pair.
+
+    ``blocks`` has the number of ``blocks`` per ``group``; a group within one
+    block meets whole, a larger one in bounded parts on many tasks. ``block``
+    is the row's own block, from the hash of ``member``.
+    """
+    return rows.join(blocks, group) \
+        .withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other")) \
+        .drop("blocks", "other")
+
+
+def linked_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` items the smallest item reachable through pairs (i, j)."""
+    label, last = np.arange(n), None
+    while last is None or (label != last).any():
+        last = label.copy()
+        np.minimum.at(label, i, last[j])
+        np.minimum.at(label, j, last[i])
+        label = label[label]
+    return label

@@ -19,6 +19,15 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
 
 
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Link embeddings of one label at cosine 0.93 or more and group them."""
+    from spotmix.llm.near_vectors import near_vectors
+
+    return near_vectors(read(spark, root, "embeddings"), cosine=0.93).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id",
+        (F.col("id") == F.col("component_id")).alias("kept"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix the documents' sources to target weights: words taken of each document."""
     from spotmix.llm.mixing import mix_sources
