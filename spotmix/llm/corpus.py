@@ -4,6 +4,7 @@ positions over distributed data."""
 from __future__ import annotations
 
 import sys
+import types
 
 import numpy as np
 from pyspark import cloudpickle
@@ -21,6 +22,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def per_process(name: str, make):
+    """The object ``name`` of this process, made on first use. Functions sent
+    by value get fresh module globals in every task; this outlives the task,
+    so reused worker processes keep what they have learned about words."""
+    kept = sys.modules.setdefault("_spotmix_process", types.ModuleType("_spotmix_process")).__dict__
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
 class WordHashes(dict):
     """Word (bytes) -> 64-bit hash, remembering the first ``keep`` words seen."""
 
@@ -117,3 +128,7 @@ def linked_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         np.minimum.at(label, j, last[i])
         label = label[label]
     return label
+
+
+def word_hashes() -> WordHashes:
+    return per_process("word hashes", WordHashes)

@@ -28,6 +28,23 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
         (F.col("id") == F.col("component_id")).alias("kept"))
 
 
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids as ORC files and summarise them as read back."""
+    from spotmix.llm.token_files import read_token_files, token_summary, write_token_files
+    from spotmix.session import shared_dir
+
+    path = shared_dir(spark, "token-files")
+    write_token_files(read(spark, root, "documents"), path, end_id=1)
+    return token_summary(read_token_files(spark, path))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents' token ids into training sequences of 1024."""
+    from spotmix.llm.packing import pack_documents
+
+    return pack_documents(read(spark, root, "documents"), size=1024, end_id=0)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix the documents' sources to target weights: words taken of each document."""
     from spotmix.llm.mixing import mix_sources
