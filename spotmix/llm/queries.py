@@ -45,6 +45,44 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(read(spark, root, "documents"), size=1024, end_id=0)
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of all documents and whether each is kept."""
+    from spotmix.llm.quality import fit_quality, quality_rules
+
+    docs = read(spark, root, "documents")
+    return quality_rules(docs, fit_quality(docs, read(spark, root, "labels"))).withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in all documents."""
+    from spotmix.llm.personal import find_personal_data, fit_personal
+
+    docs = read(spark, root, "documents")
+    return find_personal_data(docs, fit_personal(docs)).withColumnRenamed("id", "doc_id")
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    from spotmix.llm.page_text import extract_text
+
+    return extract_text(read(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probabilities of all documents under a model that has not seen a seventh of them."""
+    from spotmix.llm.language_model import score_texts
+
+    training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    return score_texts(read(spark, root, "documents"), training).withColumnRenamed("id", "doc_id")
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence families stated in all documents."""
+    from spotmix.llm.licenses import find_licenses
+
+    return find_licenses(read(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix the documents' sources to target weights: words taken of each document."""
     from spotmix.llm.mixing import mix_sources
