@@ -338,8 +338,8 @@ def features_table_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def busiest_brand(airings: DataFrame) -> int | None:
-    """The brand with the most current airings (ties: smallest id)."""
-    per = air.dated_current_airings(airings, ["brand_id", "loaded_at"]).groupBy("brand_id").count()
+    """The brand with the most delivered airings (ties: smallest id)."""
+    per = airings.groupBy("brand_id").count()
     top = per.orderBy(F.col("count").desc(), "brand_id").limit(1).collect()
     return top[0]["brand_id"] if top else None
 

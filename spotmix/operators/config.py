@@ -19,8 +19,10 @@ def config_audit(configs: DataFrame) -> DataFrame:
     """One checked row per upload: measure, kpi_column, include_weekdays and
     the first failing check as status ('bad_json', 'bad_measure', 'bad_kpi',
     'bad_weekdays') or 'ok'. A JSON null counts as a missing key."""
-    obj = F.from_json(F.col("config_json"), "map<string,string>")
-    parsed = configs.withColumn("_obj", obj)
+    # Inside an array, text after the object is an error instead of ignored.
+    found = F.from_json(F.concat(F.lit("["), F.col("config_json"), F.lit("]")), "array<map<string,string>>")
+    parsed = configs.withColumn("_found", found).withColumn(
+        "_obj", F.when(F.size("_found") == 1, F.col("_found")[0]))
     parsed = parsed.withColumns({
         f"_{key}": F.coalesce(F.col("_obj").getItem(key), F.lit(DEFAULTS[key]))
         for key in (MEASURE_KEY, KPI_KEY, WEEKDAYS_KEY)})

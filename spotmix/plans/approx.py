@@ -19,7 +19,7 @@ def approx_distinct_programs(airings: DataFrame, lg_entries: int = 14) -> DataFr
     below 2**lg_entries titles, about 1/sqrt(2**lg_entries) relative error
     above."""
     rows = dated_current_airings(airings, ["brand_id", "airing_date", "loaded_at", "program_title"])
-    sketch = F.theta_sketch_agg(F.col("program_title"), lg_entries)
+    sketch = F.theta_sketch_agg(F.concat(F.lit("t"), "program_title"), lg_entries)  # it ignores empty strings
     return rows.groupBy("brand_id", F.trunc("airing_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("airings"),
         F.theta_sketch_estimate(sketch).cast("bigint").alias("programs"))

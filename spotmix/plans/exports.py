@@ -31,12 +31,6 @@ def ingest_airings(spark: SparkSession, airings: DataFrame, root: str) -> DataFr
     return table.read().select(*AIRING_COLUMNS, "is_valid", "reason")
 
 
-def clean_airings(spark: SparkSession, root: str) -> DataFrame:
-    """The clean airing table written by :func:`ingest_airings`."""
-    return SnapshotTable(spark, f"{root}/airings").read().filter(F.col("table") == "clean") \
-        .drop("table")
-
-
 def write_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     """Publish ``df`` as the newest snapshot of the table at ``root``."""
     table = SnapshotTable(spark, root)
@@ -97,10 +91,12 @@ def features_table_upsert(spark: SparkSession, airings: DataFrame, kpi: DataFram
 
 def features_single_brand(spark: SparkSession, airings: DataFrame, kpi: DataFrame,
                           media: DataFrame, brand_id: int, root: str) -> DataFrame:
-    """Dense features of one brand, from that brand's rows only (the filter
-    reaches the Parquet scan); the brand's stored output is replaced."""
+    """Dense features of one brand; its stored output is replaced. All
+    versions of an airing that was ever the brand's are read, since a later
+    one may have moved it to another brand."""
     one = F.col("brand_id") == F.lit(brand_id).cast("bigint")
-    fresh = features_dense(airings.filter(one), kpi.filter(one), media.filter(one))
+    own = airings.join(airings.filter(one).select("airing_id").distinct(), "airing_id", "left_semi")
+    fresh = features_dense(own, kpi.filter(one), media.filter(one)).filter(one)
     table = SnapshotTable(spark, f"{root}/brand_id={int(brand_id)}")
     table.commit(fresh)
     return table.read().select(*DENSE_COLUMNS)
@@ -111,10 +107,11 @@ def _text(c: str) -> F.Column:
 
 
 def export_features_csv(spark: SparkSession, dense: DataFrame, out: str) -> DataFrame:
-    """Write one CSV per brand under ``out/brand_id=<id>/``: a header, an
+    """Write one CSV per brand to ``brand_id=<id>/`` in a new folder under
+    ``out``, published once complete in place of the earlier one: a header, an
     unnamed row label 1..n, then date, day_index, weekdays, category raws,
     the raws of the brand's active channels, kpi_raw and the matching logs,
-    in date order. A brand's earlier file is replaced. Returns, per brand
+    in date order. Brands that have left are not carried over. Returns, per brand
     file, its data line count and header field count, read from the files."""
     activity = dense.groupBy("brand_id").agg(
         *[(F.count(f"{ch}_raw") > 0).alias(f"_on_{ch}") for ch in CHANNELS])
@@ -142,9 +139,11 @@ def export_features_csv(spark: SparkSession, dense: DataFrame, out: str) -> Data
         F.array_sort(F.collect_list(F.struct("date", "line"))).alias("_lines"))
     files = files.join(headers, "brand_id").select(
         "brand_id", F.concat_ws("\n", F.col("header"), F.col("_lines.line")).alias("value"))
-    (files.repartition("brand_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("brand_id").text(out))
-    written = spark.read.text(out)
+    table = SnapshotTable(spark, out)
+    folder = table.new_path()
+    files.repartition("brand_id").write.partitionBy("brand_id").text(folder)
+    table.publish(folder)
+    written = spark.read.schema("value string, brand_id long").text(folder)
     return written.groupBy("brand_id").agg(
         (F.count(F.lit(1)) - 1).alias("data_rows"),
         F.max(F.when(F.col("value").startswith('""'), F.size(F.split("value", ",")))).alias("columns"),

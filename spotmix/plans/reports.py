@@ -27,7 +27,7 @@ from spotmix.functions.columns import category_flags_sql, effective_cost_sql
 from spotmix.operators.airings import dated_current_airings, daily_category_sums
 from spotmix.operators.kpi import kpi_days, parse_kpi_dates
 from spotmix.operators.media import MEDIA_MEASURES, channel_activity, media_days
-from spotmix.operators.ranking import broadcast_if_small, row_number_by_sort, top_k_per_group
+from spotmix.operators.ranking import row_number_by_sort, top_k_per_group
 
 MONEY_SUM = "decimal(28,2)"
 FLAGS = [flag for _, flag in CATEGORIES]
@@ -181,7 +181,7 @@ def network_daily_spend(airings: DataFrame, networks: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("impressions"), F.lit(0))).cast("bigint").alias("impressions"),
         F.count_distinct("brand_id").alias("brands"),
     )
-    names = broadcast_if_small(networks.select("network_id", "network_name"))
+    names = networks.select("network_id", "network_name")
     return agg.join(names, "network_id", "left").select(
         "network_id", "date", "network_name", "airings", "cost", "impressions", "brands")
 
@@ -198,7 +198,8 @@ def top_networks_by_brand(airings: DataFrame, k: int = 5) -> DataFrame:
 
 def _delay_rows(airings: DataFrame) -> DataFrame:
     rows = airings.filter(F.col("airing_date").isNotNull())
-    load_day = F.to_date(F.col("loaded_at"))
+    # The UTC day, whatever the session's time zone.
+    load_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
     return rows.withColumns({"load_day": load_day,
                              "delay": F.datediff(load_day, F.col("airing_date"))})
 
@@ -225,11 +226,11 @@ def late_airing_counts(airings: DataFrame, late_days: int = 14) -> DataFrame:
 def airings_redelivery_report(airings: DataFrame) -> DataFrame:
     per_id = airings.groupBy("airing_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("loaded_at").alias("loads"),
+        (F.min("loaded_at") != F.max("loaded_at")).alias("reloaded"),
         F.max_by(F.struct("brand_id", "airing_cost"), F.col("loaded_at")).alias("_cur"),
         F.min_by(F.col("airing_cost"), F.col("loaded_at")).alias("_first_cost"),
     ).filter(F.col("rows") >= 2)
-    restated = F.col("loads") >= 2
+    restated = F.col("reloaded")
     change = F.coalesce(F.col("_cur.airing_cost"), F.lit(0)) - F.coalesce(F.col("_first_cost"), F.lit(0))
     return per_id.groupBy(F.col("_cur.brand_id").alias("brand_id")).agg(
         F.count(F.lit(1)).alias("redelivered_ids"),
@@ -289,7 +290,7 @@ def share_of_tv_spend(airings: DataFrame) -> DataFrame:
     rows = priced_current(airings)
     per = rows.groupBy(_month("airing_date").alias("month"), "brand_id").agg(
         _money_sum(F.col("m0")).alias("cost"))
-    totals = broadcast_if_small(per.groupBy("month").agg(F.sum("cost").alias("_total")))
+    totals = per.groupBy("month").agg(F.sum("cost").alias("_total"))
     shared = per.join(totals, "month").withColumn(
         "share", _share(F.col("cost"), F.col("_total"))).drop("_total")
     ranked = row_number_by_sort(shared, "month", [F.col("cost").desc(), F.col("brand_id")])
@@ -300,13 +301,15 @@ def network_placement_mismatch(airings: DataFrame, networks: DataFrame) -> DataF
     rows = dated_current_airings(
         airings, ["network_id", "airing_date", "loaded_at", "airing_cost", "airing_estimated_value",
                   "placement_type"])
-    usual = broadcast_if_small(networks.select("network_id", "default_placement"))
-    joined = rows.join(usual, "network_id")
+    # Airings are summed per network and placement before they meet the networks.
+    sums = rows.groupBy("network_id", "placement_type").agg(
+        F.count(F.lit(1)).alias("airings"), _money_sum(_m0()).alias("cost"))
+    joined = sums.join(networks.select("network_id", "default_placement"), "network_id")
     mismatch = F.coalesce(F.col("placement_type") != F.col("default_placement"), F.lit(True))
     agg = joined.groupBy("network_id", "default_placement").agg(
-        F.count(F.lit(1)).alias("airings"),
-        F.sum(mismatch.cast("long")).alias("mismatched"),
-        _money_sum(F.when(mismatch, _m0()).otherwise(F.lit(0))).alias("mismatched_cost"))
+        F.sum("airings").alias("airings"),
+        F.sum(F.when(mismatch, F.col("airings")).otherwise(F.lit(0))).alias("mismatched"),
+        _money_sum(F.when(mismatch, F.col("cost")).otherwise(F.lit(0))).alias("mismatched_cost"))
     return agg.withColumn("mismatch_share", F.col("mismatched") / F.col("airings"))
 
 

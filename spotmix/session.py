@@ -25,8 +25,8 @@ RECOMMENDED_CONF = {
 
 
 # Version of the stored table layouts; a change that alters what a lasting
-# table holds bumps it, so new code never resumes from old state.
-TABLE_LAYOUT = 1
+# table holds bumps it, so new code never starts from old state.
+TABLE_LAYOUT = 2
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -51,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="spotmix-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

@@ -1,95 +1,86 @@
 """Read client CSV uploads by header name.
 
-Spark's CSV reader binds columns by position using one header, but client
-files list their columns in any order, spell headers in two ways and carry
-extra columns. This reader keeps everything distributed: lines are read as
-positional string fields by Spark's CSV scan (quoting honoured, no header
-binding) with their file name, a file's header is the line that names
-the wanted columns, and every wanted column is taken from the position its
-normalised header name has in that file. Header lines are recognised by their
-content, so the result does not depend on how files are split into tasks.
+Spark's CSV reader binds columns by position, but client files list their
+columns in any order, spell headers in two ways and carry extra columns. So
+files are grouped by their first line, and each group is one ordinary CSV scan
+under that header.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spotmix.operators.ranking import broadcast_if_small
 from spotmix.sources.tables import AIRINGS_SCHEMA, KPI_SCHEMA, MEDIA_SCHEMA
 
-MAX_FIELDS = 64
 # Marks a quoted empty field ("") so it stays an empty string, apart from an
 # unquoted empty field, which is null.
 _EMPTY = "\u0001"
 
 
-def normalize_header(c: Column) -> Column:
+def normalize_header(name: str) -> str:
     """Trimmed, lower-cased, spaces and dots made '_'."""
-    return F.regexp_replace(F.lower(F.trim(c)), r"[ .]", "_")
+    return re.sub(r"[ .]", "_", name.strip().lower())
 
 
-_FIELDS_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(MAX_FIELDS)])
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files under ``path`` by their first line."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+    first = lines.filter("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in first.collect():  # one row per file, as in the list of files that Spark keeps
+        found.setdefault(row["header"], []).append(row["file"])
+    return found
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
                        null_values: tuple[str, ...] = ("", "NA"),
-                       aliases: dict[str, str] | None = None) -> DataFrame:
+                       aliases: dict[str, str] | None = None,
+                       defaults: dict[str, Column] | None = None, multi_line: bool = False) -> DataFrame:
     """Rows of every CSV file under ``path``, columns matched by header name
-    and cast to ``schema``. Unknown columns are ignored; a file lacking a
-    schema column fails the read. ``aliases`` maps a normalised header to the
-    schema column it fills (for instance ``date`` to ``date_text``)."""
-    aliases = aliases or {}
-    renamed = {v: k for k, v in aliases.items()}
-    lines = (spark.read.schema(_FIELDS_SCHEMA).option("header", False)
-             .option("emptyValue", _EMPTY).option("recursiveFileLookup", "true").csv(path)
-             .withColumn("_file", F.input_file_name()))
-    parsed = lines.select("_file", F.array(*[F.col(f"f{i}") for i in range(MAX_FIELDS)]).alias("_fields"))
-    # Unused field slots are null, so only the filled ones are compared.
-    names = F.filter(F.transform("_fields", normalize_header), lambda x: x.isNotNull())
-    known = [F.array_contains(names, f.name) | (F.array_contains(names, renamed[f.name])
-                                                 if f.name in renamed else F.lit(False))
-             for f in schema.fields]
-    # A header names at least two wanted columns; a data line names none.
-    parsed = parsed.withColumn("_header", sum(k.cast("int") for k in known) >= 2)
-    headers = parsed.filter("_header").groupBy("_file").agg(F.first("_fields").alias("_h"))
-
-    def position(name: str) -> Column:
-        header_names = F.transform("_h", normalize_header)
-        pos = F.array_position(header_names, name)
-        if name in renamed:
-            pos = F.greatest(pos, F.array_position(header_names, renamed[name]))
-        return pos.cast("int")
-
-    headers = headers.select("_file", *[
-        position(field.name).alias(f"_pos_{field.name}") for field in schema.fields])
-    missing = headers.filter(F.least(*[F.col(f"_pos_{f.name}") for f in schema.fields]) == 0)
-    bad = missing.select("_file").limit(5).collect()
-    if bad:
-        raise ValueError(f"CSV files lack required columns {[f.name for f in schema.fields]}: "
-                         f"{[r['_file'] for r in bad]}")
-    # One header row per file: broadcast it (checked) rather than the data.
-    data = parsed.filter(~F.col("_header")).join(broadcast_if_small(headers), "_file")
-
-    def value(name: str) -> Column:
-        raw = F.trim(F.element_at("_fields", F.col(f"_pos_{name}")))
-        return F.when(~raw.isin(*null_values, _EMPTY), raw)
-
-    out = []
-    for field in schema.fields:
-        v = value(field.name)
-        if isinstance(field.dataType, T.DateType):
-            v = F.to_date(v, "yyyy-MM-dd")
-        elif isinstance(field.dataType, T.StringType):
-            # Text is kept exactly as written (spaces included); only an
-            # unquoted empty field is null.
-            v = F.element_at("_fields", F.col(f"_pos_{field.name}"))
-            v = F.when(v == _EMPTY, F.lit("")).otherwise(v)
-        else:
-            v = v.cast(field.dataType)
-        out.append(v.alias(field.name))
-    return data.select(*out)
+    and cast to ``schema``.
+
+    The first line of each file is its header, whatever it says; files of one
+    header are read in one scan under it. Unknown columns are ignored. A file
+    that lacks a column takes it from ``defaults`` or fails the read.
+    ``aliases`` maps a normalised header to the schema column it fills (for
+    instance ``date`` to ``date_text``). ``multi_line`` allows line breaks
+    inside quotes, at the price of one task per file."""
+    aliases, defaults, parts = aliases or {}, defaults or {}, []
+    files_by_header = _files_by_header(spark, path)
+    for header, files in sorted(files_by_header.items()):
+        names = [normalize_header(n) for n in next(csv.reader([header.lstrip("\ufeff")]), [])]
+        names = [aliases.get(n, n) if aliases.get(n, n) not in names else n for n in names]
+        missing = [f.name for f in schema.fields if f.name not in names and f.name not in defaults]
+        if missing:
+            raise ValueError(f"CSV files lack required columns {missing}: {sorted(files)[:5]}")
+        slots = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(names))])
+        rows = (spark.read.schema(slots).option("header", True).option("enforceSchema", True)
+                .option("emptyValue", _EMPTY).option("multiLine", multi_line).csv(files))
+        parts.append(rows.select(*[
+            (_typed(F.col(f"f{names.index(f.name)}"), f.dataType, null_values) if f.name in names
+             else defaults[f.name].cast(f.dataType)).alias(f.name) for f in schema.fields]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _typed(raw: Column, kind: T.DataType, null_values: tuple[str, ...]) -> Column:
+    if isinstance(kind, T.StringType):
+        # Text is kept exactly as written (spaces included); only an unquoted
+        # empty field is null.
+        return F.when(raw == _EMPTY, F.lit("")).otherwise(raw)
+    value = F.when(~F.trim(raw).isin(*null_values, _EMPTY), F.trim(raw))
+    return F.to_date(value, "yyyy-MM-dd") if isinstance(kind, T.DateType) else value.cast(kind)
 
 
 def read_media_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -102,6 +93,18 @@ def read_airings_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_by_header(spark, path, AIRINGS_SCHEMA)
 
 
+def read_brand_airings_csv(spark: SparkSession, path: str, brand_id: int) -> DataFrame:
+    """One brand's airing log as its agency exports it: without brand, ids or
+    load times, and perhaps without columns that no feature uses. Each line is
+    an airing of its own, loaded when its file was written."""
+    needed = {"airing_date", "airing_cost", "airing_estimated_value", "impressions", "local_cover_up",
+              "program_analysis", "placement_type"}
+    defaults = {f.name: F.lit(None) for f in AIRINGS_SCHEMA.fields if f.name not in needed}
+    defaults |= {"brand_id": F.lit(brand_id), "airing_id": F.monotonically_increasing_id(),
+                 "loaded_at": F.col("_metadata.file_modification_time")}
+    return read_csv_by_header(spark, path, AIRINGS_SCHEMA, defaults=defaults)
+
+
 def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     """KPI upload CSV files; the day column may be headed 'Date' and is kept
     as text for :func:`spotmix.operators.kpi.parse_kpi_dates`."""

@@ -68,10 +68,19 @@ class SnapshotTable:
             raise FileNotFoundError(f"table {self.root} has no committed snapshot")
         return self.spark.read.parquet(latest["path"])
 
+    def new_path(self) -> str:
+        """An unused folder for the next snapshot."""
+        return f"{self.root}/v{self.version() + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def latest_path(self) -> str | None:
+        """The folder of the newest snapshot."""
+        latest = self._latest()
+        return latest["path"] if latest else None
+
     def stage(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the folder of the next snapshot without logging it;
         readers do not see it until :meth:`publish`."""
-        path = f"{self.root}/v{self.version() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        path = self.new_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

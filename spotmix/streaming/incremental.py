@@ -6,8 +6,8 @@ row, an older or equal one is ignored, ``versions`` counts every record seen),
 and only brands whose inputs changed are recomputed in the feature table.
 
 Progress is durable: the current-airings snapshot records the last merged
-batch and is committed last, so a run that stops at any point resumes from
-the last recorded batch. A batch that is re-done starts again from the
+batch and is committed last, so a run that stops at any point continues
+after the last recorded batch. A batch that is re-done starts again from the
 previous current-airings snapshot, so no record is counted twice, and the
 feature rows of a brand are recomputed from the complete current state, never
 patched, so writing them twice gives the same table.
@@ -15,8 +15,6 @@ patched, so writing them twice gives the same table.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,65 +51,52 @@ def changed_airing_keys(stored: DataFrame | None, batch: DataFrame, keys: list[s
     return touched.distinct()
 
 
-def load_batches(first: datetime, last: datetime, months: int) -> list[tuple[datetime, datetime]]:
-    """Half-open loaded_at ranges of ``months`` calendar months covering
-    [first, last]."""
-    bounds = []
-    start = datetime(first.year, first.month, 1, tzinfo=timezone.utc)
-    while start <= last:
-        m = start.month - 1 + months
-        end = datetime(start.year + m // 12, m % 12 + 1, 1, tzinfo=timezone.utc)
-        bounds.append((start, end))
-        start = end
-    return bounds
-
-
-def batch_bounds(airings: DataFrame, months: int = 12) -> list[tuple[datetime, datetime]]:
-    """Batch ranges over the log's loaded_at span (one small row to the driver)."""
-    span = airings.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).collect()[0]
-    if span["lo"] is None:
-        return []
-    lo = span["lo"].replace(tzinfo=timezone.utc) if span["lo"].tzinfo is None else span["lo"]
-    hi = span["hi"].replace(tzinfo=timezone.utc) if span["hi"].tzinfo is None else span["hi"]
-    return load_batches(lo, hi, months)
-
-
-def in_batch(airings: DataFrame, bounds: tuple[datetime, datetime]) -> DataFrame:
-    lo, hi = bounds
-    return airings.filter((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
-
-
-def merge_current_airings_job(spark: SparkSession, airings: DataFrame, months: int = 12,
-                              root: str | None = None) -> DataFrame:
-    """Merge the whole log batch by batch into a persistent current-airings
-    table and return the final table."""
-    table = SnapshotTable(spark, root or shared_dir(spark, "current_airings"))
-    done = table.meta().get("batch", -1)
-    for i, bounds in enumerate(batch_bounds(airings, months)):
-        if i <= done:
-            continue
-        stored = table.read() if table.exists() else None
-        table.commit(merge_current(stored, in_batch(airings, bounds)), {"batch": i})
-    return table.read().select(*CURRENT_COLUMNS)
+PERIOD = 30 * 24 * 3600 * 1_000_000  # microseconds; loads are compared period by period
+
+
+def load_period() -> F.Column:
+    """The period a record was loaded in: whole numbers of elapsed time, so the
+    session's time zone plays no part."""
+    return F.floor(F.unix_micros("loaded_at") / F.lit(PERIOD))
+
+
+def load_prints(airings: DataFrame) -> dict[str, list]:
+    """Per load period the number of records and an order-free hash of their
+    keys: one small row per month of loads."""
+    record = F.xxhash64("airing_id", "loaded_at").cast("decimal(38,0)")
+    rows = airings.groupBy(load_period().alias("period")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(record).cast("string").alias("print"))
+    return {str(r["period"]): [r["n"], r["print"]] for r in rows.collect()}
+
+
+def loaded_in(airings: DataFrame, periods: list[str]) -> DataFrame:
+    return airings.filter(load_period().isin([int(p) for p in periods]))
+
+
+def replace_airings(stored: DataFrame | None, log: DataFrame, changed: DataFrame) -> DataFrame:
+    """``stored`` with the airings of ``changed`` computed anew from ``log``.
+
+    Rows of a period can arrive at any time and in any order, and doing them
+    twice gives the same table."""
+    if stored is None:
+        return merge_current(None, log)
+    ids = changed.select("airing_id").distinct()
+    return stored.select(*CURRENT_COLUMNS).join(ids, "airing_id", "left_anti") \
+        .unionByName(merge_current(None, log.join(ids, "airing_id", "left_semi")))
 
 
 def merge_new_loads(spark: SparkSession, airings: DataFrame, root: str) -> DataFrame:
-    """Merge every record loaded since the last run into the persistent
-    current-airings table under ``root`` and return the table.
+    """Bring the persistent current-airings table under ``root`` up to the
+    whole log and return it.
 
-    The table records how far the log has been merged (the greatest
-    loaded_at merged), so a rerun merges only later loads, and a run that
-    stopped before recording its progress is simply done again."""
+    The table records what it has seen of every load period. Periods that are
+    new or hold other records than before are merged, however old they are."""
     table = SnapshotTable(spark, root)
-    through = table.meta().get("loaded_through")
-    pending = airings if through is None else airings.filter(
-        F.col("loaded_at") > F.lit(datetime.fromisoformat(through)))
-    upper = pending.agg(F.max("loaded_at")).collect()[0][0]
-    if upper is not None:
-        upper = upper.replace(tzinfo=timezone.utc) if upper.tzinfo is None else upper
-        batch = pending.filter(F.col("loaded_at") <= F.lit(upper))
+    seen, now = table.meta().get("loads", {}), load_prints(airings)
+    changed = [p for p in now if seen.get(p) != now[p]]
+    if changed or not table.exists():
         stored = table.read() if table.exists() else None
-        table.commit(merge_current(stored, batch), {"loaded_through": upper.isoformat()})
+        table.commit(replace_airings(stored, airings, loaded_in(airings, changed)), {"loads": now})
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -133,7 +118,7 @@ def _replace_brands(stored: DataFrame | None, fresh: DataFrame, brands: DataFram
 
 
 class IncrementalFeatures:
-    """The dense feature table kept current batch by batch, resumable.
+    """The dense feature table kept current batch by batch; a stopped run can be continued.
 
     State under ``root``: ``current`` (current airings plus the last merged
     batch), ``prints`` (upload fingerprints per brand) and ``features``.
@@ -163,15 +148,22 @@ class IncrementalFeatures:
                 & F.col("n.media_print").eqNullSafe(F.col("b.media_print")))
         return joined.filter(~same).select("brand_id")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int, log: DataFrame | None = None,
+              loads: dict | None = None) -> None:
         """Merge one batch and refresh the brands it (or the uploads) changed.
 
-        The merged current airings are staged first and published last, as
-        the record that the batch is done."""
+        Without ``log`` the batch holds only records never merged before. With
+        it, the batch's airings are computed anew from ``log``. The merged
+        current airings are staged first and published last, as the record
+        that the batch is done."""
         stored = self.current.read() if self.current.exists() else None
-        staged = self.current.stage(merge_current(stored, batch))
-        current = self.spark.read.parquet(staged)
-        brands = changed_airing_keys(stored, batch, ["brand_id"])
+        staged = self.current.stage(merge_current(stored, batch) if log is None
+                                    else replace_airings(stored, log, batch))
+        self._refresh(self.spark.read.parquet(staged), changed_airing_keys(stored, batch, ["brand_id"]), batch_id)
+        self.current.publish(staged, {"batch": batch_id, "loads": loads or {}})
+
+    def _refresh(self, current: DataFrame, brands: DataFrame, batch_id: int) -> None:
+        """Recompute the features of ``brands`` and of brands with new uploads."""
         prints = None
         if not self._uploads_checked:
             prints = brand_fingerprints(self.kpi, self.media).cache()
@@ -179,40 +171,43 @@ class IncrementalFeatures:
         # Small (one row per changed brand) and used four times below; a lost
         # cached block is recomputed from its lineage.
         brands = brands.distinct().cache()
-        scoped = current.join(brands, "brand_id", "left_semi")
-        fresh = self._dense(scoped, self.kpi.join(brands, "brand_id", "left_semi"),
-                            self.media.join(brands, "brand_id", "left_semi"), current=True)
-        old = self.features.read() if self.features.exists() else None
-        self.features.commit(_replace_brands(old, fresh, brands), {"batch": batch_id})
+        if not self.features.exists() or not brands.isEmpty():
+            scoped = current.join(brands, "brand_id", "left_semi")
+            fresh = self._dense(scoped, self.kpi.join(brands, "brand_id", "left_semi"),
+                                self.media.join(brands, "brand_id", "left_semi"), current=True)
+            old = self.features.read() if self.features.exists() else None
+            self.features.commit(_replace_brands(old, fresh, brands), {"batch": batch_id})
+            if prints is not None:
+                self.prints.commit(prints, {"batch": batch_id})
         if prints is not None:
             # The uploads are read whole once per run, so one check per run suffices.
-            self.prints.commit(prints, {"batch": batch_id})
             prints.unpersist()
             self._uploads_checked = True
         brands.unpersist()
-        self.current.publish(staged, {"batch": batch_id})
 
-    def run(self, airings: DataFrame, months: int = 12, stop_after: int | None = None) -> int:
-        """Apply every batch after the last recorded one; returns batches applied.
+    def run(self, airings: DataFrame, periods: int = 12, stop_after: int | None = None) -> int:
+        """Apply all loads that are new or changed, ``periods`` load periods to
+        a batch, then any changed uploads; returns the batches applied.
         ``stop_after`` ends the run early after that many batches."""
-        applied = 0
-        for i, bounds in enumerate(batch_bounds(airings, months)):
-            if i <= self.last_batch():
-                continue
-            if stop_after is not None and applied >= stop_after:
-                break
-            self.apply(in_batch(airings, bounds), i)
-            applied += 1
-        return applied
+        seen, now = self.current.meta().get("loads", {}), load_prints(airings)
+        changed = sorted((p for p in now if seen.get(p) != now[p]), key=int)
+        batches = [changed[i:i + periods] for i in range(0, len(changed), periods)]
+        for batch in batches[:stop_after]:
+            seen = {**seen, **{p: now[p] for p in batch}}
+            self.apply(loaded_in(airings, batch), self.last_batch() + 1, loaded_in(airings, list(seen)), seen)
+        if not batches and self.current.exists():
+            current = self.current.read()
+            self._refresh(current, current.select("brand_id").limit(0), self.last_batch())
+        return len(batches[:stop_after])
 
     def table(self) -> DataFrame:
         return self.features.read()
 
 
 def features_incremental(spark: SparkSession, airings: DataFrame, kpi: DataFrame, media: DataFrame,
-                         root: str | None = None, months: int = 12) -> DataFrame:
-    """Run (or resume) the incremental feature job to the end of the log."""
+                         root: str | None = None, periods: int = 12) -> DataFrame:
+    """Run the incremental feature job, or continue it, to the end of the log."""
     job = IncrementalFeatures(spark, root or shared_dir(spark, "features_incremental"), kpi, media)
-    job.run(airings, months)
+    job.run(airings, periods)
     from spotmix.plans.features import DENSE_COLUMNS
     return job.table().select(*DENSE_COLUMNS)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spotmix import jobs
 from spotmix.plans.features import features_dense
-from spotmix.sources.csv import read_airings_csv, read_kpi_csv, read_media_csv
+from spotmix.operators.config import config_audit
+from spotmix.sources.csv import read_airings_csv, read_brand_airings_csv, read_kpi_csv, read_media_csv
 from spotmix.sources.tables import read_airings, read_kpi, read_media
 
 
@@ -62,6 +63,31 @@ def test_csv_reader_fails_on_missing_column(spark, tmp_path):
         read_media_csv(spark, str(tmp_path))
 
 
+def test_csv_header_is_the_first_line_whatever_it_says(spark, tmp_path):
+    wide = ",".join(f"extra {i}" for i in range(90))
+    (tmp_path / "wide.csv").write_text(
+        f"{wide},{CSV_B.splitlines()[0]}\n" + "x," * 90 + "1,2.00,3,4.00,5,6.00,7,8.00,9,2024-02-03\n")
+    # Made up for the test: a note that repeats two column names.
+    (tmp_path / "note.csv").write_text(CSV_A.replace("made up, test", "Date, Brand ID"))
+    assert sorted(r.brand_id for r in read_media_csv(spark, str(tmp_path)).collect()) == [7, 9]
+
+
+def test_agency_airing_file_needs_no_brand_or_ids(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(
+        "Airing Date,Airing Cost,Airing Estimated Value,Impressions,Local Cover Up,Program Analysis,Placement Type\n"
+        "2024-01-05,0,12.50,100,0,0,Satellite\n2024-01-05,0,12.50,100,0,0,Satellite\n")
+    got = read_brand_airings_csv(spark, str(tmp_path), 7).collect()
+    assert len({r.airing_id for r in got}) == 2 and all(r.loaded_at and r.brand_id == 7 for r in got)
+
+
+def test_settings_with_text_after_the_object_are_bad(spark):
+    rows = [(1, 1, '{"a":"b"} x'), (2, 1, "{}"), (3, 1, "{},{}"), (4, 1, "[1]")]  # made-up uploads
+    df = spark.createDataFrame(rows, "config_id long, brand_id long, config_json string") \
+        .withColumn("updated_at", F.current_timestamp())
+    assert {r.config_id: r.status for r in config_audit(df).collect()} == {
+        1: "bad_json", 2: "ok", 3: "bad_json", 4: "bad_json"}
+
+
 def _exact(sf001, sql):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW tv_airings AS SELECT * FROM read_parquet('{sf001}/tv_airings.parquet')")
