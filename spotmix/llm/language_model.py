@@ -96,9 +96,9 @@ def count_trigrams(texts: DataFrame, top: list[bytes]) -> np.ndarray:
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some], pa.int64())], ["code", "n"])
 
-    found = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(CLASSES ** 3)
-    out[found["code"].to_numpy(np.int64)] = found["n"]
+    out[found["code"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(CLASSES, CLASSES, CLASSES)
 
 
@@ -146,7 +146,7 @@ def train(trigrams: np.ndarray, steps: int = 2_000, batch: int = 2_048, seed: in
     logits = far[:, None] + near[None] + p["bias"]
     logits[..., START] = -np.inf  # nothing predicts the start
     top = logits.max(-1, keepdims=True)
-    return (logits - top - np.log(np.exp(logits - top).sum(-1, keepdims=True))) / np.log(10)
+    return ((logits - top - np.log(np.exp(logits - top).sum(-1, keepdims=True))) / np.log(10)).astype(np.float32)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,8 +163,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                        F.coalesce(training, F.lit(False)).alias("training"))
     learning = rows.filter("training").select("text")
     counts = staged(count_words(learning), "word-counts")
-    frequent = [(bytes(r.word), r.n) for r in
-                counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    most = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = list(zip(most["word"].to_pylist(), most["n"].to_pylist()))
     top = [word for word, _ in frequent[:TOP_WORDS]]
     trigrams = count_trigrams(learning, top)
     predicted = train(trigrams)
@@ -195,7 +195,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 spot = np.fromiter((spots.get(w, -1) for w in words), np.int64, len(words))
                 missing = np.flatnonzero(spot < 0)
                 shared = spot >= TOP_WORDS
-                value = predicted[c[:-2], c[1:-1], c[2:]].sum() - log_size[c[2:]].sum()
+                value = predicted[c[:-2], c[1:-1], c[2:]].sum(dtype=float) - log_size[c[2:]].sum()
                 found = Counter(words[i] for i in missing.tolist())
                 rare.append([{"word": w, "times": n} for w, n in found.items()])
                 out.append((len(words) + 1, len(words) - len(missing) + (ends > 0), logs[spot].sum(),
