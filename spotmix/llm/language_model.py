@@ -187,7 +187,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         classes, known = Classes(top), {word: (i, n) for i, (word, n) in enumerate(frequent)}
         logs = np.log10(np.array([n for _, n in frequent] + [0], float) + 1)
         spots = {word: i for word, (i, _) in known.items()}
-        for batch in batches:
+        # Few texts at a time: their rare words are held as Python objects.
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             out, rare = [], []
             for text in batch.column("text").to_pylist():
                 words = words_of(text)
@@ -200,7 +201,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 rare.append([{"word": w, "times": n} for w, n in found.items()])
                 out.append((len(words) + 1, len(words) - len(missing) + (ends > 0), logs[spot].sum(),
                             value + logs[spot[shared]].sum()))
-            n, seen, base, value = map(np.array, zip(*out)) if out else [np.zeros(0)] * 4
+            n, seen, base, value = map(np.array, zip(*out))
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), batch.column("training"), pa.array(n, pa.int64()), pa.array(seen, pa.int64()),
                 pa.array(base, pa.float64()), pa.array(value, pa.float64()),
