@@ -52,13 +52,14 @@ class Encoder(dict):
     ordinary text.
     """
 
-    def __init__(self, definition: str, keep: int = 500_000):
+    def __init__(self, definition: str, keep: int = 350_000):
         super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.merge, self.normalizer = self.tokenizer.model.tokenize, self.tokenizer.normalizer
+        self.lowers = bool(self.normalizer) and self.normalizer.normalize_str("AZ") == "az"
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.letters, self.cores, self.tails, self.starts, self.room = _byte_letters(), {}, {}, {}, keep
 
@@ -70,13 +71,18 @@ class Encoder(dict):
         """The ids of a space and a run of letters."""
         ids = self.cores.get(core)
         if ids is None:
-            word = self.normalizer.normalize_str(core) if self.normalizer else core
+            if not self.normalizer:
+                word = core
+            elif max(core) < "\u0100":  # already composed, and lower-cased letter by letter
+                word = core.lower() if self.lowers else core
+            else:
+                word = self.normalizer.normalize_str(core)
             if not word.isalpha():
                 return self.plain(" " + core)
             if not word.isascii():
                 word = "".join([self.letters[b] for b in word.encode()])
             ids = b"".join([t.id.to_bytes(4, "little") for t in self.merge(self.space + word)])
-            if len(self.cores) < 300_000:
+            if len(self.cores) < 200_000:
                 self.cores[core] = ids
         return ids
 
