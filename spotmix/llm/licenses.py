@@ -29,6 +29,7 @@ TEMPLATES = {
                    "unless required by applicable law or agreed to in writing software distributed under the license is "
                    "distributed on an as is basis without warranties or conditions of any kind"],
     "GPL": ["licensed under the gnu general public license version 3", "gnu general public license version 2",
+            "gnu general public license version 3", "gnu general public license",
             "this work is licensed under the gnu general public license", "released under the gpl license",
             "spdx license identifier gpl-3.0", "you can redistribute it and or modify it under the terms of the gnu general "
             "public license as published by the free software foundation either version 3 of the license"],
@@ -69,6 +70,13 @@ def _grams(words: list[str]) -> set[str]:
     return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
+def _runs(n: int) -> Column:
+    """All runs of ``n`` of the column ``words``."""
+    starts = F.sequence(F.lit(1), F.size("words") - n + 1)
+    return F.when(F.size("words") >= n, F.transform(starts, lambda i: F.array_join(F.slice("words", i, n), " "))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
 @lru_cache(maxsize=1)
 def license_model() -> list[dict]:
     """Per word run its weight in each of FAMILIES and the families whose
@@ -103,11 +111,11 @@ def license_model() -> list[dict]:
 
     x, y = matrix(training)
     w = np.zeros((x.shape[1], len(FAMILIES)), np.float32)
-    for _ in range(250):
+    for _ in range(1_000):
         p = np.exp(x @ w)
         p /= p.sum(1, keepdims=True)
         p[np.arange(len(y)), y] -= 1
-        w -= 0.5 * (x.T @ p / len(y) + 2e-4 * w)
+        w -= 1.0 * (x.T @ p / len(y) + 5e-5 * w)
     x, y = matrix(held)
     logits = x @ w
 
@@ -139,10 +147,7 @@ def find_licenses(docs: DataFrame, min_probability: float = 0.5, min_shared: flo
     lines = rows.select("row", "id", F.posexplode_outer("lines").alias("line", "text"))
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
-    runs = F.array_distinct(F.concat(F.array(F.lit("")), F.col("words"), *[F.when(
-        F.size("words") >= n, F.transform(F.sequence(F.lit(1), F.size("words") - n + 1),
-                                          lambda i, n=n: F.array_join(F.slice("words", i, n), " ")))
-        .otherwise(F.array().cast("array<string>")) for n in (2, 3)]))
+    runs = F.array_distinct(F.concat(F.array(F.lit("")), F.col("words"), _runs(2), _runs(3)))
     model = spark.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps(license_model())), "array<struct<gram: string, weights: array<double>, families: array<int>>>")))
     found = lines.filter("text IS NOT NULL").withColumn("words", words) \

@@ -85,7 +85,7 @@ def shape(word: str) -> np.ndarray:
     """What a mention looks like, without the sign that a pattern demands."""
     digits = len(_NOT_DIGITS.sub("", word))
     return np.array([1, "@" in word, word.count(".") == 3, 10 <= digits <= 13, 14 <= digits <= 19, digits < 10,
-                     "(" in word or "-" in word or " " in word, word.isdigit(), word[:1] == "+"], float)
+                     "(" in word or "-" in word or " " in word, word.isdigit()], float)
 
 
 def identity(word: str) -> str:
@@ -142,10 +142,13 @@ def fit_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 found = mentions(text, pattern_spans(text))
                 words = [text[s:e] for s, _, e in found]
                 labels = [kind + 1 for _, kind, _ in found]
-                rows += [(*shape(w), label) for w, label in zip(words, labels)]
+                # What repeats a match in another form has no label of its own.
+                known = {identity(w) for w, label in zip(words, labels) if label}
+                rows += [(*shape(w), label) for w, label in zip(words, labels) if label or identity(w) not in known]
                 # Pairs are counted in rows of their own, marked by a label of -1 or -2.
                 for mark, pairs in ((-1, skip_edges(words)), (-2, [(i, i + 1) for i in range(len(words) - 1)])):
-                    rows += [(float(labels[i] == labels[j]), *[0.0] * (N_SHAPE - 1), mark) for i, j in pairs]
+                    rows += [(float(labels[i] == labels[j]), *[0.0] * (N_SHAPE - 1), mark)
+                             for i, j in pairs if mark == -2 or labels[i] and labels[j]]
             table = np.array(rows, float).reshape(-1, N_SHAPE + 1)
             kinds, counts = np.unique(table, axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in kinds], pa.binary()),
