@@ -17,6 +17,7 @@ from spotmix.operators import spine as sp
 from spotmix.operators.config import config_audit as _config_audit
 from spotmix.operators.config import config_in_force as _config_in_force
 from spotmix.plans import approx as ap
+from spotmix.plans import cuts as ct
 from spotmix.plans import exports as ex
 from spotmix.plans import feature_reports as fr
 from spotmix.plans import features as ft
@@ -187,6 +188,16 @@ def features_by_brand_config(spark: SparkSession, root: str) -> DataFrame:
                                        table_dir(spark, "features_by_brand_config", root))
 
 
+def ad_length_features(spark: SparkSession, root: str) -> DataFrame:
+    return ex.write_table(spark, ct.ad_length_features(*_inputs(spark, root)),
+                          table_dir(spark, "ad_length_features", root))
+
+
+def daypart_features(spark: SparkSession, root: str) -> DataFrame:
+    return ex.write_table(spark, ct.daypart_features(*_inputs(spark, root)),
+                          table_dir(spark, "daypart_features", root))
+
+
 # --- reports over the airing log ------------------------------------------
 
 def _air(spark: SparkSession, root: str) -> DataFrame:
@@ -237,6 +248,10 @@ def late_airings_report(spark: SparkSession, root: str) -> DataFrame:
     return rp.late_airings_report(_air(spark, root))
 
 
+def tv_spend_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return rp.tv_spend_completeness(_air(spark, root))
+
+
 def airings_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
     return rp.airings_redelivery_report(_air(spark, root))
 
@@ -389,3 +404,11 @@ def vif_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 
 def vif_feature_pruning(spark: SparkSession, root: str) -> DataFrame:
     return mo.vif_feature_pruning(_dense(spark, root))
+
+
+def media_contributions(spark: SparkSession, root: str) -> DataFrame:
+    return mo.media_contributions(_dense(spark, root), kp.kpi_days(tb.read_kpi(spark, root)))
+
+
+def mmm_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return mo.mmm_backtest(_dense(spark, root), kp.kpi_days(tb.read_kpi(spark, root)))

@@ -90,16 +90,17 @@ def measure_value_sql(measure: str) -> str:
 FLAG_COLUMNS = [flag for _, flag in CATEGORIES]
 
 
-def category_inputs(airings: DataFrame, measure: str | None = None) -> DataFrame:
+def category_inputs(airings: DataFrame, measure: str | None = None, keep: list[str] = ()) -> DataFrame:
     """The row-level values the category sums need: ``value_<measure>`` (the
     priced value or impressions, null as 0) and the four flags, next to the
     keys. They depend on the row alone, so they are computed before
     de-duplication: the shuffle then carries a few fixed-width values instead
-    of placement text and raw money columns."""
+    of placement text and raw money columns. ``keep`` names log columns to
+    carry along."""
     measures = MEASURES if measure is None else (check_measure(measure),)
     flags = category_flags_sql()
     return airings.select(
-        "airing_id", "loaded_at", "brand_id", "airing_date",
+        "airing_id", "loaded_at", "brand_id", "airing_date", *keep,
         *[F.expr(f"{measure_value_sql(m)} AS value_{m}") for m in measures],
         *[F.expr(f"{flags[f]} AS {f}") for f in FLAG_COLUMNS])
 

@@ -43,12 +43,13 @@ def assemble_days(days: DataFrame, categories: DataFrame, channels: DataFrame,
     ``day_index`` (default: only for dense rows) numbers calendar days 1..n. ``weekdays`` adds the flags (a per-brand boolean column
     sets them null where it is false). Gaps stay null; ``active_<channel>``
     columns are kept for :func:`fill_missing`. ``carry`` names columns passed
-    through to the output: per-brand columns of ``days`` (such as settings)
-    or ``start_date``.
+    through to the output: per-brand columns of ``days`` (such as settings),
+    further columns of ``categories`` or ``start_date``.
     """
     kpi = days.select("brand_id", "date", "kpi_raw", *[c for c in carry if c in days.columns]) \
         .withColumn("_kpi_day", F.lit(True))
-    cats = categories.select("brand_id", "date", *CATEGORY_RAWS).withColumn("_aired", F.lit(True))
+    split = [c for c in carry if c in categories.columns]
+    cats = categories.select("brand_id", "date", *CATEGORY_RAWS, *split).withColumn("_aired", F.lit(True))
     if starts is None:
         both = kpi.join(cats, ["brand_id", "date"], "full")
         brand = Window.partitionBy("brand_id")

@@ -27,6 +27,11 @@ FIT_SCHEMA = ("brand_id long, term string, estimate double, std_error double, t_
               "n long, r_squared double")
 VIF_SCHEMA = "brand_id long, term string, vif double"
 PRUNE_SCHEMA = "brand_id long, term string, kept boolean, removed_step int, final_vif double"
+CONTRIBUTION_SCHEMA = ("brand_id long, feature string, contribution double, spend double, "
+                       "return_per_dollar double, fitted_total double, kpi_total double")
+BACKTEST_SCHEMA = ("brand_id long, month date, fit_days long, test_days long, rmse_log double, "
+                   "bias_log double, naive_rmse_log double")
+LOG_OFFSET = 0.0001  # added to every raw before its log
 VIF_LIMIT = 10.0  # largest variance inflation factor a kept regressor may have
 
 
@@ -154,8 +159,62 @@ def prune_brand(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _model_rows(features: DataFrame) -> DataFrame:
-    keep = ["brand_id", *CANDIDATES, *[f"{ch}_raw" for ch in CHANNELS], "kpi_log"]
+def contributions_brand(pdf: pd.DataFrame) -> pd.DataFrame:
+    """What the fitted KPI would lose without each media term, and without all."""
+    data = pdf.dropna(subset=[*_candidates(pdf), "kpi_log"])
+    names, x, y = _design(data)
+    if len(y) <= len(names) + 1:
+        return pd.DataFrame(columns=["brand_id", "feature", "contribution", "spend", "return_per_dollar",
+                                     "fitted_total", "kpi_total"])
+    beta = ols(x, y)[0]
+    floor = np.log(LOG_OFFSET)
+
+    def fitted_without(terms: list[int]) -> float:
+        changed = x.copy()
+        changed[:, terms] = floor
+        return float((np.exp(beta[0] + changed @ beta[1:]) - LOG_OFFSET).sum())
+
+    media = [j for j, name in enumerate(names) if name.endswith("_log")]
+    total = fitted_without([])
+    rows = []
+    for j in media:
+        feature = names[j].removesuffix("_log")
+        gain = total - fitted_without([j])
+        spend = float(data[f"{feature}_raw"].sum())
+        rows.append((feature, gain, spend, gain / spend if spend > 0 else None))
+    rows.append(("baseline", fitted_without(media), None, None))
+    out = pd.DataFrame(rows, columns=["feature", "contribution", "spend", "return_per_dollar"])
+    return out.assign(brand_id=int(pdf["brand_id"].iloc[0]), fitted_total=total,
+                      kpi_total=float(data["kpi_raw"].sum()))
+
+
+def backtest_brand(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
+    """Errors of each month's predictions by a fit on all earlier days."""
+    names = _candidates(pdf)
+    data = pdf.dropna(subset=[*names, "kpi_log"])
+    x, y = data[names].to_numpy(dtype=float), data["kpi_log"].to_numpy(dtype=float)
+    months = pd.to_datetime(data["date"]).to_numpy().astype("datetime64[M]")
+    rows = []
+    for month in np.unique(months):
+        before, within = months < month, months == month
+        if before.sum() < max(min_days, 1):
+            continue
+        kept = select_regressors(x[before], names)
+        if before.sum() <= len(kept):
+            continue
+        design = np.column_stack([np.ones(len(y)), x[:, kept]])
+        beta, *_ = np.linalg.lstsq(design[before], y[before], rcond=None)
+        error = design[within] @ beta - y[within]
+        naive = y[before].mean() - y[within]
+        rows.append((int(pdf["brand_id"].iloc[0]), month.astype("datetime64[D]").item(), int(before.sum()),
+                     int(within.sum()), float(np.sqrt((error ** 2).mean())), float(error.mean()),
+                     float(np.sqrt((naive ** 2).mean()))))
+    return pd.DataFrame(rows, columns=["brand_id", "month", "fit_days", "test_days", "rmse_log", "bias_log",
+                                       "naive_rmse_log"])
+
+
+def _model_rows(features: DataFrame, extra: list[str] = ()) -> DataFrame:
+    keep = ["brand_id", *CANDIDATES, *[f"{ch}_raw" for ch in CHANNELS], "kpi_log", *extra]
     present = [c for c in keep if c in features.columns]
     rows = features.filter(F.col("day_index") >= 1).select(*present)
     for c in WEEKDAYS:
@@ -182,3 +241,23 @@ def mmm_fit_by_settings(features: DataFrame) -> DataFrame:
     settings repeated on every row."""
     settings = features.select("brand_id", "measure", "kpi_column").distinct()
     return mmm_ols_fit(features).join(settings, "brand_id")
+
+
+def _with_known_kpi(features: DataFrame, kpi_days: DataFrame) -> DataFrame:
+    """Leave out days whose sales are unknown: the features show them as 0."""
+    known = kpi_days.filter("sales IS NOT NULL").select("brand_id", "date")
+    return features.join(known, ["brand_id", "date"], "left_semi")
+
+
+def media_contributions(features: DataFrame, kpi_days: DataFrame) -> DataFrame:
+    """Per brand and media feature, the KPI it brought in and its return per
+    dollar, by the brand's regression; 'baseline' is the KPI without media."""
+    rows = _model_rows(_with_known_kpi(features, kpi_days), [*[f"{c}_raw" for c, _ in CATEGORIES], "kpi_raw"])
+    return rows.groupBy("brand_id").applyInPandas(contributions_brand, CONTRIBUTION_SCHEMA)
+
+
+def mmm_backtest(features: DataFrame, kpi_days: DataFrame, min_days: int = 90) -> DataFrame:
+    """Prediction errors per brand and month, each month predicted by a fit on
+    the brand's earlier days (at least ``min_days`` of them)."""
+    rows = _model_rows(_with_known_kpi(features, kpi_days), ["date"])
+    return rows.groupBy("brand_id").applyInPandas(lambda pdf: backtest_brand(pdf, min_days), BACKTEST_SCHEMA)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotmix.functions import (
@@ -223,6 +223,42 @@ def late_airing_counts(airings: DataFrame, late_days: int = 14) -> DataFrame:
     )
 
 
+def tv_spend_completeness(airings: DataFrame) -> DataFrame:
+    """Per brand and airing month, the airings and spend known at the end of
+    each load month (UTC), and their share of what is known now.
+
+    An airing's latest version of a load month counts until the next load month
+    that brings another, so each version adds at its own month and takes away
+    at its successor's; running sums of these changes give every month's state.
+    """
+    load_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    rows = airings.select(
+        "airing_id", "loaded_at", _month(load_day).alias("as_of_month"), "brand_id",
+        _month("airing_date").alias("month"), F.coalesce(effective_cost(), F.lit(0)).alias("cost"))
+    last = F.lit(rows.agg(F.max("as_of_month")).first()[0]).cast("date")
+    versions = rows.groupBy("airing_id", "as_of_month").agg(
+        F.max_by(F.struct("brand_id", "month", "cost"), "loaded_at").alias("v"))
+    replaced = F.lead("as_of_month").over(Window.partitionBy("airing_id").orderBy("as_of_month"))
+    changes = versions.withColumn("replaced", replaced).filter("v.month IS NOT NULL").select(
+        "v.*", F.inline(F.array(F.struct(F.col("as_of_month"), F.lit(1).alias("sign")),
+                                F.struct(F.col("replaced").alias("as_of_month"), F.lit(-1).alias("sign"))))).filter("as_of_month IS NOT NULL")
+    monthly = changes.groupBy("brand_id", "month", "as_of_month").agg(
+        F.sum("sign").alias("airings"), F.sum(F.col("cost") * F.col("sign")).alias("cost"))
+    group = Window.partitionBy("brand_id", "month")
+    so_far = group.orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = monthly.select(
+        "brand_id", "month", "as_of_month",
+        F.coalesce(F.lead("as_of_month").over(group.orderBy("as_of_month")), F.add_months(last, 1)).alias("until"),
+        F.sum("airings").over(so_far).alias("known_airings"),
+        F.sum("cost").over(so_far).cast("decimal(28,2)").alias("known_cost"),
+        F.sum("cost").over(group).cast("double").alias("final"))
+    return known.select(
+        "brand_id", "month",
+        F.explode(F.expr("sequence(as_of_month, add_months(until, -1), INTERVAL 1 MONTH)")).alias("as_of_month"),
+        "known_airings", "known_cost",
+        F.when(F.col("final") != 0, F.col("known_cost").cast("double") / F.col("final")).alias("completeness"))
+
+
 def airings_redelivery_report(airings: DataFrame) -> DataFrame:
     per_id = airings.groupBy("airing_id").agg(
         F.count(F.lit(1)).alias("rows"),

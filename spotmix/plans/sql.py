@@ -575,3 +575,74 @@ SQL_BY_QUERY.update({
     "approx_distinct_programs": APPROX_DISTINCT_PROGRAMS_SQL,
     "approx_top_programs": APPROX_TOP_PROGRAMS_SQL,
 })
+
+# --- category cuts and load history --------------------------------------------
+
+_LENGTHS = {"15": "ad_length_sec = 15", "30": "ad_length_sec = 30", "60": "ad_length_sec = 60",
+            "other": "(ad_length_sec IS NULL OR ad_length_sec NOT IN (15, 30, 60))"}
+_LENGTH_COLS = [f"{cat}_{length}" for cat, _ in CATEGORIES for length in _LENGTHS]
+_OTHER_COLS = ["vod", "ott", "hulu", "other_tv", "kpi"]
+_DAY_COLS = "day_index, monday, tuesday, wednesday, thursday, friday, saturday"
+
+
+def _ln(value: str) -> str:
+    return f"CASE WHEN {value} + 0.0001 > 0 THEN ln({value} + 0.0001) END"
+
+
+AD_LENGTH_FEATURES_SQL = with_(PRICED_AIRINGS) + ", dense AS (" + FEATURES_DENSE_SQL + "), cut AS (\n" + \
+    "SELECT brand_id, airing_date AS date, " + ", ".join(
+        f"SUM(CASE WHEN {flag} AND {test} THEN COALESCE(m, 0) ELSE 0 END)::DOUBLE AS {cat}_{length}"
+        for cat, flag in CATEGORIES for length, test in _LENGTHS.items()) + "\nFROM priced GROUP BY 1, 2)\n" + \
+    f"SELECT brand_id, date, {_DAY_COLS}, " + ", ".join(
+        [f"COALESCE({c}, 0) AS {c}_raw" for c in _LENGTH_COLS] + [f"{c}_raw" for c in _OTHER_COLS]
+        + [_ln(f"COALESCE({c}, 0)") + f" AS {c}_log" for c in _LENGTH_COLS]
+        + [f"{c}_log" for c in _OTHER_COLS]) + "\nFROM dense LEFT JOIN cut USING (brand_id, date)"
+
+DAYPART_FEATURES_SQL = with_(PRICED_AIRINGS) + ", dense AS (" + FEATURES_DENSE_SQL + "), cut AS (\n" + \
+    "SELECT brand_id, airing_date AS date, daypart, " + ", ".join(
+        f"SUM(CASE WHEN {flag} THEN COALESCE(m, 0) ELSE 0 END)::DOUBLE AS {cat}_part"
+        for cat, flag in CATEGORIES) + """
+FROM priced GROUP BY 1, 2, 3),
+parts AS (SELECT DISTINCT brand_id, daypart FROM priced)
+""" + f"SELECT d.brand_id, d.date, p.daypart, {_DAY_COLS}, " + ", ".join(
+        [f"COALESCE({cat}_part, 0) AS {cat}_raw" for cat, _ in CATEGORIES] + [f"d.{c}_raw" for c in _OTHER_COLS]
+        + [_ln(f"COALESCE({cat}_part, 0)") + f" AS {cat}_log" for cat, _ in CATEGORIES]
+        + [f"d.{c}_log" for c in _OTHER_COLS]) + """
+FROM dense d JOIN parts p ON d.brand_id = p.brand_id
+LEFT JOIN cut c ON c.brand_id = d.brand_id AND c.date = d.date AND c.daypart IS NOT DISTINCT FROM p.daypart"""
+
+# Picks every airing's version anew for each month end.
+TV_SPEND_COMPLETENESS_SQL = """
+WITH ends AS (
+  SELECT unnest(generate_series(date_trunc('month', min(loaded_at)), date_trunc('month', max(loaded_at)),
+                                INTERVAL 1 MONTH))::DATE AS as_of_month FROM tv_airings
+),
+state AS (
+  SELECT as_of_month, airing_id, arg_max(brand_id, loaded_at) AS brand_id,
+    arg_max(struct_pack(d := airing_date), loaded_at).d AS airing_date,
+    arg_max(struct_pack(c := CASE WHEN airing_cost = 0 THEN airing_estimated_value ELSE airing_cost END),
+            loaded_at).c AS cost
+  FROM ends JOIN tv_airings ON loaded_at < as_of_month + INTERVAL 1 MONTH GROUP BY 1, 2
+),
+counted AS (
+  SELECT brand_id, date_trunc('month', airing_date)::DATE AS month, as_of_month, count(*) AS known_airings,
+    SUM(COALESCE(cost, 0)) AS known_cost
+  FROM state WHERE airing_date IS NOT NULL GROUP BY 1, 2, 3
+),
+filled AS (
+  SELECT f.brand_id, f.month, e.as_of_month, COALESCE(known_airings, 0) AS known_airings,
+    CAST(COALESCE(known_cost, 0) AS DECIMAL(28,2)) AS known_cost
+  FROM (SELECT brand_id, month, min(as_of_month) AS first FROM counted GROUP BY 1, 2) f
+  JOIN ends e ON e.as_of_month >= f.first
+  LEFT JOIN counted c ON c.brand_id = f.brand_id AND c.month = f.month AND c.as_of_month = e.as_of_month
+)
+SELECT *, known_cost::DOUBLE / NULLIF(last_value(known_cost) OVER (
+    PARTITION BY brand_id, month ORDER BY as_of_month
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0)::DOUBLE AS completeness
+FROM filled"""
+
+SQL_BY_QUERY.update({
+    "ad_length_features": AD_LENGTH_FEATURES_SQL,
+    "daypart_features": DAYPART_FEATURES_SQL,
+    "tv_spend_completeness": TV_SPEND_COMPLETENESS_SQL,
+})

@@ -2,10 +2,12 @@
 table computed independently by DuckDB."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from compare import duckdb_result
 from spotmix import jobs
+from spotmix.plans.models import backtest_brand, contributions_brand
 from spotmix.plans.sql import FEATURES_DENSE_SQL
 
 CHANNELS = ["vod", "ott", "hulu", "other_tv"]
@@ -100,3 +102,53 @@ def test_fit_by_settings_uses_each_brands_settings(spark, sf001):
         x = np.column_stack([np.ones(len(rows)), rows[kept].to_numpy()])
         beta, *_ = np.linalg.lstsq(x, rows["kpi_log"].to_numpy(), rcond=None)
         assert np.allclose(fit.estimate.to_numpy(), beta, rtol=1e-6, atol=1e-8)
+
+
+def _known_model(days=150):
+    """Made-up rows of one brand whose KPI is exp(2 + 0.3 program_log + 0.1 vod_log) - 0.0001."""
+    rng = np.random.default_rng(3)
+    date = pd.date_range("2024-01-01", periods=days)
+    rows = pd.DataFrame({"brand_id": 7, "date": date.date, "day_index": np.arange(1, days + 1)})
+    for i, name in enumerate(ORDER[1:7]):
+        rows[name] = (date.weekday == i).astype(int)
+    for name in ["local_cover_up", "program", "satellite_variable", "national", *CHANNELS]:
+        used = name in ("program", "vod")
+        rows[f"{name}_raw"] = rng.uniform(0, 100, days) if used else (None if name in CHANNELS else 0.0)
+        rows[f"{name}_log"] = np.log(rows[f"{name}_raw"].astype(float) + 0.0001)
+    rows["kpi_log"] = 2 + 0.3 * rows.program_log + 0.1 * rows.vod_log
+    rows["kpi_raw"] = np.exp(rows.kpi_log) - 0.0001
+    return rows
+
+
+def test_contributions_of_a_known_model():
+    rows = _known_model()
+    out = contributions_brand(rows).set_index("feature")
+    assert list(out.index) == ["program", "vod", "baseline"]
+    floor = np.log(0.0001)
+    without_program = np.exp(2 + 0.3 * floor + 0.1 * rows.vod_log) - 0.0001
+    without_media = np.exp(2 + 0.4 * floor) - 0.0001
+    gain = (rows.kpi_raw - without_program).sum()
+    assert out.contribution["program"] == pytest.approx(gain)
+    assert out.return_per_dollar["program"] == pytest.approx(gain / rows.program_raw.sum())
+    assert out.contribution["baseline"] == pytest.approx(without_media * len(rows))
+    assert out.fitted_total["vod"] == pytest.approx(rows.kpi_raw.sum())
+    assert contributions_brand(rows.head(3)).empty
+
+
+def test_backtest_uses_earlier_days_only():
+    rows = _known_model()
+    out = backtest_brand(rows, 90)
+    assert [str(m) for m in out.month] == ["2024-04-01", "2024-05-01"]
+    assert list(out.fit_days) == [91, 121] and list(out.test_days) == [30, 29]
+    assert np.allclose(out.rmse_log, 0, atol=1e-8) and (out.naive_rmse_log > 0.1).all()
+    shifted = rows.copy()
+    shifted.loc[121:, "kpi_log"] += 1.0
+    later = backtest_brand(shifted, 90)
+    assert np.allclose(later.rmse_log, [0, 1], atol=1e-8) and np.allclose(later.bias_log, [0, -1], atol=1e-8)
+
+
+def test_contributions_and_backtest_jobs(spark, sf001, dense_pd):
+    parts = jobs.media_contributions(spark, sf001).toPandas()
+    assert set(parts[parts.feature == "baseline"].brand_id) == set(parts.brand_id) <= set(dense_pd.brand_id)
+    tests = jobs.mmm_backtest(spark, sf001).toPandas()
+    assert len(tests) and (tests.fit_days >= 90).all() and not tests.duplicated(["brand_id", "month"]).any()
