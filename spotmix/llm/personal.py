@@ -1,10 +1,11 @@
 """Personal data in texts: patterns plus a skip-chain conditional random field.
 
 Patterns find addresses, IPs, card numbers and telephone numbers. The field
-then labels every other number or address in the document. Neighbouring
-mentions and, however far apart, mentions with the same digits or the same
-address share potentials, and loopy message passing settles their labels
-together: "555 0134 77" is a telephone number where "+49 555 0134 77" is one.
+then labels every other number or address in the document by how it is written
+and by the words before it. Neighbouring mentions and, however far apart,
+mentions with the same digits or the same address share potentials, and loopy
+message passing settles their labels together: "555 0134 77" is a telephone
+number where "+49 555 0134 77" is one.
 """
 
 from __future__ import annotations
@@ -33,7 +34,21 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-_MENTION = re.compile(r"[^\s@]*@[^\s@]*|[+(]?[0-9][0-9().+ -]*[0-9]")
+_AT_WORD = re.compile(r"(?<![^\s@])[^\s@]*+@[^\s@]*")
+_NUMBERS = re.compile(r"[+(]?[0-9][0-9().+ -]*[0-9]")
+# Where numbers follow each other, a card or a telephone number stands for itself.
+_WHOLE = re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|"
+                    r"(?:(?:\+[0-9]{1,3}|1)[ .-])?(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])")
+# Telephone numbers as written within a country: 3-3-4 digits, or groups after a 0.
+_NATIONAL = re.compile(r"(?:\+?[0-9]{1,3}[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}|"
+                       r"(?=(?:[^0-9]*[0-9]){9,12}$)\(?0[1-9][0-9]{0,3}\)?(?:[ -][0-9]{2,8}){1,4}")
+_DATE = re.compile(r"(?:1[5-9]|20)[0-9]{2}[-. ]+(?:[0-9]{1,2}[-. ]+[0-9]{1,2}\b|(?:1[5-9]|20)[0-9]{2}$)|"
+                   r"[0-9]{1,2}[-. ]+[0-9]{1,2}[-. ]+(?:1[5-9]|20)[0-9]{2}\b")
+_ADDRESS = re.compile(r"[^@]*\w@\w[^@]*\.[^\W\d_]{2,}[^\w@]*")
+_CALL = re.compile(r"\b(?:tel|tele?fono?|tel[eé]fono|t[eé]l[eé]phone|telephone|phone|call|calling|dial|fax|mobile?|m[oó]vil|cell|"
+                   r"handy|whatsapp|sms|hotline|rufnummer|anrufen|llam[ae]r?|appele[rz])\b", re.I)
+_COUNTED = re.compile(r"\b(?:isbn|issn|doi|orders?|invoice|serial|part|version|tracking|ticket|case|patent|sku|account|article|"
+                      r"token|password|key|id|ref|reference|model|bestellnummer|rechnung|artikel|pedido|factura|commande)\b", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -70,27 +85,65 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """(start, kind or -1, end) of the pattern spans and of all other numbers
     of seven digits or more and words with an @ that overlap none of them."""
-    covered, out, k = sorted((s, e) for s, _, e in spans), [(s, kind, e) for s, kind, e in spans], 0
-    for match in _MENTION.finditer(text):
-        start, end = match.span()
+    others = [match.span() for match in _AT_WORD.finditer(text)] if "@" in text else []
+    for run in _NUMBERS.finditer(text):
+        if run.end() - run.start() < 7:
+            continue
+        at = run.start()
+        for start, end in [*(m.span() for m in _WHOLE.finditer(text, *run.span())), (run.end(), run.end())]:
+            for low, high in ((at, start), (start, end)):
+                piece = text[low:high]
+                if len(_NOT_DIGITS.sub("", piece)) >= 7:
+                    low += len(piece) - len(piece.lstrip(" .-)"))
+                    others.append((low, low + len(piece.strip(" .-)")) if piece[-1] != ")" else high))
+            at = end
+    covered, out, k, taken = sorted((s, e) for s, _, e in spans), [(s, kind, e) for s, kind, e in spans], 0, 0
+    for start, end in sorted(others):
         while k < len(covered) and covered[k][1] <= start:
             k += 1
-        if (k == len(covered) or covered[k][0] >= end) and \
-                ("@" in match[0] or len(_NOT_DIGITS.sub("", match[0])) >= 7):
+        if start >= taken and (k == len(covered) or covered[k][0] >= end):
             out.append((start, -1, end))
+            taken = end
     return sorted(out)
 
 
-def shape(word: str) -> np.ndarray:
-    """What a mention looks like, without the sign that a pattern demands."""
-    digits = len(_NOT_DIGITS.sub("", word))
-    return np.array([1, "@" in word, word.count(".") == 3, 10 <= digits <= 13, 14 <= digits <= 19, digits < 10,
-                     "(" in word or "-" in word or " " in word, word.isdigit()], float)
+def shape(text: str, start: int, end: int) -> np.ndarray:
+    """What a mention looks like, without the sign that a pattern demands, and
+    what the words before it say."""
+    word, before = text[start:end], text[max(0, start - 30):start]
+    n = len(digits := _NOT_DIGITS.sub("", word))
+    at, local = "@" in word, word.lstrip("+")
+    glued = not at and (before[-1:].isalnum() or text[end:end + 1].isalnum())
+    return np.array([1, at, word.count(".") == 3, 10 <= n <= 13, 14 <= n <= 19, n < 10,
+                     "(" in word or "-" in word or " " in word, word.isdigit(),
+                     glued, at and _ADDRESS.fullmatch(word) is not None, 14 <= n <= 19 and luhn(digits),
+                     not at and not glued and _NATIONAL.fullmatch(local) is not None,
+                     not at and _DATE.match(word) is not None,
+                     not at and 7 <= n <= 13 and _CALL.search(before) is not None,
+                     not at and _COUNTED.search(before) is not None], float)
+
+
+# Ways to write numbers and addresses, with the words before them, by label.
+# They teach what no pattern can: numbers that lack a country code.
+_LOCAL_NUMBERS = ("(202) 555-0134", "202 555 0134", "202-555-0134", "202.555.0134", "030 5550134", "0171 555 01 34",
+                  "01 55 50 13 44")
+_OTHER_NUMBERS = ("2025550134", "5550134", "20255501345", "2021-03-04 12", "04.03.2021", "1990-1995", "12 345 678",
+                  "1234567.89", "978-3-16-148410-0", "0-306-40615-2", "1 2 3 4 5 6 7 8 9 10", "4111111111111112")
+EXAMPLES = [
+    *((before, number, "phone") for number in _LOCAL_NUMBERS for before in ("", "or ", "call ", "tel: ")),
+    *((before, number, "phone") for number in ("2025550134", "555-0134", "555 0134", "03055501345") for before in ("call ", "phone: ")),
+    *((before, number, "other") for number in _OTHER_NUMBERS for before in ("", "the ", "in ")),
+    *((before, number, "other") for number in (*_LOCAL_NUMBERS, *_OTHER_NUMBERS) for before in ("order ", "ISBN ")),
+    *(("call ", number, "other") for number in ("2021-03-04 12", "04.03.2021", "1990-1995")),
+    *((before, "4111111111111111", "card") for before in ("", "card ", "the ")),
+    *((before, "info@b\u00fccher.example", "email") for before in ("", "mail ", "the ")),
+    *((before, word, "other") for word in ("@name", "root@localhost", "5@3") for before in ("", "mail ", "the "))]
 
 
 def identity(word: str) -> str:
-    """What repeated mentions share: an address in lower case, or the last ten digits."""
-    return word.lower().strip(".,;:<>()") if "@" in word else _NOT_DIGITS.sub("", word)[-10:]
+    """What repeated mentions share: an address in lower case, or the last nine
+    digits, which a number keeps without its country code."""
+    return word.lower().strip(".,;:<>()") if "@" in word else _NOT_DIGITS.sub("", word)[-9:]
 
 
 def skip_edges(words: list[str]) -> list[tuple[int, int]]:
@@ -131,10 +184,10 @@ def label_mentions(unary: np.ndarray, chain: float, skip: float, edges: list[tup
 
 
 def fit_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict:
-    """Label weights from the pattern matches of at most SAMPLE_DOCS documents
-    that hold a digit or an @ (those whose ids hash lowest): a softmax
-    regression on :func:`shape`, and how much more often equal labels meet
-    than different ones among repeats and among neighbours."""
+    """Label weights from EXAMPLES and, with equal weight, the pattern matches
+    of at most SAMPLE_DOCS documents that hold a digit or an @ (those whose ids
+    hash lowest): a softmax regression on :func:`shape`, and how much more often
+    equal labels meet than different ones among repeats and among neighbours."""
     def examples(batches):
         for batch in batches:
             rows = []
@@ -142,9 +195,11 @@ def fit_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 found = mentions(text, pattern_spans(text))
                 words = [text[s:e] for s, _, e in found]
                 labels = [kind + 1 for _, kind, _ in found]
-                # What repeats a match in another form has no label of its own.
+                # No match does not make a number harmless if it repeats one or looks personal.
                 known = {identity(w) for w, label in zip(words, labels) if label}
-                rows += [(*shape(w), label) for w, label in zip(words, labels) if label or identity(w) not in known]
+                shapes = [shape(text, s, e) for s, _, e in found]
+                rows += [(*x, label) for x, w, label in zip(shapes, words, labels)
+                         if label or identity(w) not in known and not x[PERSONAL].any()]
                 # Pairs are counted in rows of their own, marked by a label of -1 or -2.
                 for mark, pairs in ((-1, skip_edges(words)), (-2, [(i, i + 1) for i in range(len(words) - 1)])):
                     rows += [(float(labels[i] == labels[j]), *[0.0] * (N_SHAPE - 1), mark)
@@ -170,9 +225,11 @@ def fit_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return float(np.clip(np.log((same + 50) / (n[pairs].sum() - same + 1)), 0, 6))
 
     x, y, weight = table[label >= 0, :-1], label[label >= 0].astype(int), n[label >= 0]
+    given = np.array([shape(before + word, len(before), len(before + word)) for before, word, _ in EXAMPLES])
+    x, y = np.concatenate([x, given]), np.concatenate([y, [LABELS.index(name) for *_, name in EXAMPLES]])
+    weight = np.concatenate([weight / max(weight.sum(), 1), np.full(len(given), 1 / len(given))])
     w = np.zeros((N_SHAPE, len(LABELS)))
-    w[0, 0] = 2.0  # without examples a mention is nothing personal
-    for _ in range(500 if len(x) else 0):
+    for _ in range(3_000):
         p = np.exp(x @ w - (x @ w).max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
         p[np.arange(len(y)), y] -= 1
@@ -180,7 +237,8 @@ def fit_personal(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return {"shape": w, "skip": agreement(-1), "chain": min(0.3, agreement(-2))}
 
 
-N_SHAPE = len(shape("0"))
+N_SHAPE = len(shape("0", 0, 1))
+PERSONAL = [9, 10, 11, 13]  # the answers of shape() that speak for personal data
 
 
 def personal_spans(text: str | None, model: dict) -> tuple[list, list]:
@@ -188,18 +246,16 @@ def personal_spans(text: str | None, model: dict) -> tuple[list, list]:
     if not text:
         return [], []
     base = pattern_spans(text)
-    found = mentions(text, base) if base else []  # the field adds repeats of what a pattern has found
+    found = mentions(text, base)
     if len(found) == len(base):
         return base, base
     words = [text[s:e] for s, _, e in found]
-    unary = np.array([shape(w) for w in words]) @ model["shape"]
+    unary = np.array([shape(text, s, e) for s, _, e in found]) @ model["shape"]
     for i, (_, kind, _) in enumerate(found):
         if kind >= 0:
             unary[i] = np.where(np.arange(len(LABELS)) == kind + 1, 50.0, 0.0)
     labels = label_mentions(unary, model["chain"], model["skip"], skip_edges(words))
-    known = {identity(text[s:e]) for s, _, e in base}
-    added = [(s, int(labels[i]) - 1, e) for i, (s, kind, e) in enumerate(found)
-             if kind < 0 and labels[i] > 0 and identity(words[i]) in known]
+    added = [(s, int(labels[i]) - 1, e) for i, (s, kind, e) in enumerate(found) if kind < 0 and labels[i] > 0]
     return base, sorted(base + added)
 
 
