@@ -1,8 +1,10 @@
 """Licence statements in documents, found with DataFrame functions alone.
 
 A logistic regression on one- to three-word runs, fitted here on the wording
-of common licences, names the family of a paragraph or calls it unknown. The
-paragraph must then share its wording with that family's texts.
+of common licences, names the family of a passage or calls it unknown. The
+passage must then share its wording with that family's texts. Passages are the
+surroundings of words that speak for a family, wherever they stand in a line, so
+the prose around a statement does not count against it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import random
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,9 +37,13 @@ TEMPLATES = {
             "spdx license identifier gpl-3.0", "you can redistribute it and or modify it under the terms of the gnu general "
             "public license as published by the free software foundation either version 3 of the license"],
     "LGPL": ["gnu lesser general public license version 3", "licensed under the gnu lesser general public license",
-             "gnu library general public license", "spdx license identifier lgpl-2.1", "released under the lgpl license"],
+             "gnu library general public license", "spdx license identifier lgpl-2.1", "released under the lgpl license",
+             "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by "
+             "the free software foundation either version 2.1 of the license"],
     "AGPL": ["gnu affero general public license version 3", "licensed under the gnu affero general public license",
-             "spdx license identifier agpl-3.0", "released under the agpl license"],
+             "spdx license identifier agpl-3.0", "released under the agpl license",
+             "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by "
+             "the free software foundation either version 3 of the license"],
     "BSD": ["licensed under the bsd license", "bsd 3-clause license", "bsd 2-clause license", "spdx license identifier bsd-3-clause",
             "redistribution and use in source and binary forms with or without modification are permitted provided that the "
             "following conditions are met", "redistributions of source code must retain the above copyright notice"],
@@ -51,6 +58,23 @@ TEMPLATES = {
     "public domain": ["released into the public domain", "dedicated to the public domain under the cc0 license",
                       "this is free and unencumbered software released into the public domain", "spdx license identifier cc0-1.0"],
 }
+# Short names, which stand alone or after words such as those in FRAMES.
+NAMES = {
+    "MIT": ["mit license", "mit licence", "mit lizenz", "licencia mit", "expat license", "license mit"],
+    "Apache-2.0": ["apache 2.0", "apache license 2.0", "apache lizenz 2.0", "licencia apache 2.0", "apache license"],
+    "GPL": ["gpl", "gpl version 3", "gpl 3.0 or later", "gpl 2.0 only", "gplv3", "gplv2", "gnu gpl", "licencia gpl", "gpl lizenz"],
+    "LGPL": ["lgpl", "lgpl version 3", "lgpl 2.1 or later", "lgpl 3.0 only", "lgplv3", "gnu lgpl"],
+    "AGPL": ["agpl", "agpl version 3", "agpl 3.0 or later", "agpl 3.0 only", "agplv3", "gnu agpl"],
+    "BSD": ["bsd 3 clause", "bsd 2 clause", "bsd license", "bsd lizenz", "licencia bsd"],
+    "MPL": ["mpl 2.0", "mpl", "mozilla public license", "mozilla public license 2.0"],
+    "CC-BY": ["cc by 4.0", "cc by", "cc by 3.0", "creative commons namensnennung 4.0", "creative commons atribución 4.0"],
+    "CC-BY-SA": ["cc by sa 4.0", "cc by sa", "cc by sa 3.0", "creative commons attribution share alike",
+                 "creative commons namensnennung weitergabe unter gleichen bedingungen", "creative commons atribución compartirigual"],
+    "CC-BY-NC": ["cc by nc 4.0", "cc by nc", "cc by nc sa 4.0", "cc by nc nd 4.0", "creative commons attribution non commercial",
+                 "creative commons namensnennung nicht kommerziell", "creative commons atribución nocomercial"],
+    "public domain": ["cc0", "cc0 1.0", "cc0 1.0 universal", "creative commons zero"],
+}
+FRAMES = ["", "licensed under", "distributed under the", "dedicated to the public under", "lizenziert unter", "publicado bajo licencia"]
 # Sentences with the same key words that state none of these licences.
 OTHERS = ["all rights reserved copyright by the author", "copyright notice", "you need a driving license to rent a car",
           "the license plate was found near the road", "no part may be reproduced without permission of the publisher",
@@ -58,12 +82,22 @@ OTHERS = ["all rights reserved copyright by the author", "copyright notice", "yo
           "he asked for permission to leave the room", "licensed professionals work under the supervision of the state",
           "a software license agreement between the buyer and the vendor", "commercial license terms and fees apply",
           "the fishing license costs ten dollars and is valid for a year", "copyright law protects authors and their work",
-          "the park lies in the public domain of the city", "see the license file for details", "redistribution of wealth"]
+          "the park lies in the public domain of the city", "see the license file for details", "redistribution of wealth",
+          # Names that are everyday words say nothing on their own.
+          *["mit", "cc", "bsd", "apache", "mozilla", "gnu", "license", "creative", "commons"] * 3,
+          "bsd is an operating system", "mit researchers found", "ich gehe mit dir", "sie kommt mit der bahn und mit dem rad", "he studied physics at mit", "the apache helicopter",
+          "an engine of 50 cc by honda", "250 cc by yamaha", "version 2.0 was released", "distributed under the trees", "published under the name",
+          "lizenziert unter eigenen bedingungen", "publicado bajo licencia de la editorial", "licensed under a patent",
+          "dedicated to the public", "open to the general public", "software distributed by the vendor"]
 UNKNOWN = "unknown"
 FAMILIES = [*TEMPLATES, UNKNOWN]
-# A paragraph without any of these words is no licence statement.
-KEY_WORDS = r"(?i)licen[sc]e|copyright|permission|redistribut|public domain|creative commons|spdx|warranties"
-WORD = "[a-z0-9]+(?:[.-][a-z0-9]+)*"
+# A paragraph with one of these words that states no family counts as unknown.
+KEY_WORDS = (r"(?i)licen[sc]e|copyright|permission|redistribut|public domain|creative commons|spdx|warranties|"
+             r"lizen[sz]|licencia|urheberrecht|derechos de autor|\b[al]?gpl|\bcc[ -]by[ -](?:sa|nc|nd|[0-9])|\bcc0\b")
+LETTER = "a-zß-öø-ÿ"
+WORD = f"cc0|[{LETTER}]+|[0-9]+(?:[.][0-9]+)*"
+FILLER = frozenset("the of and a to in is for on with this work text file project de la der die und le et by under or it "
+                   "an any as at be from are that you may not no unter bajo".split())
 
 
 def _grams(words: list[str]) -> set[str]:
@@ -79,12 +113,14 @@ def _runs(n: int) -> Column:
 
 @lru_cache(maxsize=1)
 def license_model() -> list[dict]:
-    """Per word run its weight in each of FAMILIES and the families whose
-    texts have it. Fitted on excerpts of the templates inside other words and
+    """Per word run its weight in each of FAMILIES, the families whose texts
+    have it and whether it is more than FILLER. Fitted on excerpts of the templates inside other words and
     scaled so that probabilities match the share of right answers on further
     excerpts."""
     rng = random.Random(11)
-    filler = "the of and a to in is for on with this work text file project de la der die und le et".split()
+    filler = sorted(FILLER)
+    wording = {family: [*texts, *(f"{frame} {name}".strip() for name in NAMES[family] for frame in FRAMES)]
+               for family, texts in TEMPLATES.items()}
 
     def excerpt(text: str) -> list[str]:
         words = re.findall(WORD, text)
@@ -93,11 +129,11 @@ def license_model() -> list[dict]:
         return rng.choices(filler, k=rng.randint(0, 4)) + words[at:at + size] + rng.choices(filler, k=rng.randint(0, 4))
 
     def examples(each: int) -> list[tuple[set[str], int]]:
-        texts = [(t, y) for y, family in enumerate(TEMPLATES) for t in TEMPLATES[family]]
-        texts += [(t, len(TEMPLATES)) for t in OTHERS for _ in range(2)]
+        texts = [(t, y) for y, family in enumerate(wording) for t in wording[family]]
+        texts += [(t, len(TEMPLATES)) for t in OTHERS for _ in range(4)]
         return [(_grams(excerpt(t)), y) for t, y in texts for _ in range(each)]
 
-    training, held = examples(12), examples(4)
+    training, held = examples(5), examples(2)
     seen = Counter(g for grams, _ in training for g in grams)
     index = {g: i for i, g in enumerate(sorted(g for g, n in seen.items() if n > 3))}
 
@@ -124,10 +160,36 @@ def license_model() -> list[dict]:
         return float((np.log(np.exp(z).sum(1)) - z[np.arange(len(y)), y]).mean())
 
     w *= min(np.arange(0.5, 4, 0.25), key=loss)
-    own = [set().union(*(_grams(re.findall(WORD, t)) for t in texts)) for texts in TEMPLATES.values()]
-    table = [{"gram": g, "weights": [round(float(v), 3) for v in w[i]], "families": [int(g in o) for o in own] + [0]}
+    own = [set().union(*(_grams(re.findall(WORD, t)) for t in texts)) for texts in wording.values()]
+    table = [{"gram": g, "weights": [round(float(v), 3) for v in w[i]], "families": [int(g in o) for o in own] + [0],
+              "telling": int(not FILLER.issuperset(g.split()))}
              for g, i in index.items()]
-    return table + [{"gram": "", "weights": [round(float(v), 3) for v in w[-1]], "families": [0] * len(FAMILIES)}]
+    return table + [{"gram": "", "weights": [round(float(v), 3) for v in w[-1]], "families": [0] * len(FAMILIES), "telling": 0}]
+
+
+def family_words(notable: float = 1.0) -> list[str]:
+    """Words that weigh at least ``notable`` more for some family than for
+    UNKNOWN, alone or as the weightiest word of a run that does."""
+    gain = {r["gram"]: max(r["weights"][:-1]) - r["weights"][-1] for r in license_model() if r["telling"]}
+    words = {max((w for w in gram.split() if w in gain and not w[0].isdigit()), key=gain.get, default="")
+             for gram, value in gain.items() if value >= notable}
+    return sorted(words - {""})
+
+
+def family_pattern() -> str:
+    """Matches a family word; words are grouped by their first letter, so that
+    other words are told at once."""
+    groups = [f"{first}(?:{'|'.join(word[1:] for word in words)})"
+              for first, words in groupby(family_words(), key=lambda word: word[0])]
+    return f"(?<![{LETTER}0-9])(?:{'|'.join(groups)})(?![{LETTER}])"
+
+
+def passage_pattern() -> str:
+    """Matches family words at most five words apart, with up to three words
+    before and after them."""
+    word, gap = f"[{LETTER}0-9.]++", f"[^{LETTER}0-9.]++"
+    family = family_pattern() + "[0-9.]*+"
+    return f"(?<![{LETTER}0-9.])(?:{word}{gap}){{0,3}}{family}(?:(?:{gap}{word}){{0,4}}{gap}{family}){{0,40}}(?:{gap}{word}){{0,3}}"
 
 
 def find_licenses(docs: DataFrame, min_probability: float = 0.5, min_shared: float = 0.5,
@@ -137,36 +199,42 @@ def find_licenses(docs: DataFrame, min_probability: float = 0.5, min_shared: flo
     with licence words that state none of the families).
 
     Paragraphs are lines. A family is accepted with a probability of
-    ``min_probability`` when ``min_shared`` of the paragraph's words that the
-    model knows stand in that family's texts. A null text states nothing.
+    ``min_probability`` when ``min_shared`` of the passage's telling words that
+    the model knows stand in that family's texts. A null text states nothing.
     """
     spark, count = docs.sparkSession, len(FAMILIES)
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.filter(F.split(F.coalesce(text_col, F.lit("")), "\n"),
-                                lambda line: line.rlike(KEY_WORDS)).alias("lines")), "license-lines")
-    lines = rows.select("row", "id", F.posexplode_outer("lines").alias("line", "text"))
-
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
+    anchor, passage = family_pattern(), F.lit(passage_pattern())
+    sentences = lambda line: F.filter(F.split(line, r"(?<=[.!?])\s+"), lambda s: s.rlike(anchor))
+    passages = lambda line: F.flatten(F.transform(
+        sentences(line), lambda s: F.regexp_extract_all(s, passage, F.lit(0))))
+    lines = F.filter(F.split(F.lower(F.coalesce(text_col, F.lit(""))), "\n"),
+                     lambda line: line.rlike(KEY_WORDS) | line.rlike(anchor))
+    rows = staged(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+        F.transform(lines, lambda line: F.struct(line.rlike(KEY_WORDS).alias("key"), passages(line).alias("passages")))
+        .alias("lines")), "license-passages")
+    parts = rows.select("row", F.posexplode("lines").alias("line", "found")) \
+        .select("row", "line", "found.key", F.posexplode("found.passages").alias("part", "text"))
+
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
     runs = F.array_distinct(F.concat(F.array(F.lit("")), F.col("words"), _runs(2), _runs(3)))
-    model = spark.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(license_model())), "array<struct<gram: string, weights: array<double>, families: array<int>>>")))
-    found = lines.filter("text IS NOT NULL").withColumn("words", words) \
-        .select("row", "line", F.explode(runs).alias("gram")) \
+    model = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(license_model())), "array<struct<gram: string, "
+                                           "weights: array<double>, families: array<int>, telling: int>>")))
+    found = parts.withColumn("words", words).select("row", "line", "key", "part", F.explode(runs).alias("gram")) \
         .join(F.broadcast(model), "gram")  # as many rows as the templates have word runs
-    known = F.count_if(F.col("gram") != "")
-    sums = found.groupBy("row", "line").agg(
+    known = F.greatest(F.sum("telling"), F.lit(1))
+    sums = found.groupBy("row", "line", "key", "part").agg(
         F.array(*[F.sum(F.col("weights")[k]) for k in range(count)]).alias("scores"),
-        F.array(*[F.sum(F.col("families")[k]) / F.greatest(known, F.lit(1)) for k in range(count)]).alias("shared"))
+        F.array(*[F.sum(F.col("families")[k] * F.col("telling")) / known for k in range(count)]).alias("shared"))
     best = F.array_max("scores")
     place = F.array_position("scores", best).cast("int")
     total: Column = F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s - best))
-    family = F.when((1 / total >= min_probability) & (F.element_at("shared", place) >= min_shared),
-                    F.element_at(F.array(*map(F.lit, FAMILIES)), place)).otherwise(UNKNOWN)
-    judged = sums.select("row", "line", family.alias("family"))
-    named = F.when(F.col("family") != UNKNOWN, F.col("family"))
-    stated = judged.groupBy("row").agg(F.sort_array(F.collect_set(named)).alias("licenses"),
-                                       F.count(named).alias("n_statements"),
-                                       F.count_if(F.col("family") == UNKNOWN).alias("n_unknown"))
-    return rows.select("row", "id").join(stated, "row", "left").select(
+    stated = sums.filter((place < count) & (1 / total >= min_probability) & (F.element_at("shared", place) >= min_shared)) \
+        .groupBy("row", "line", "key").agg(F.collect_set(F.element_at(F.array(*map(F.lit, FAMILIES)), place)).alias("families")) \
+        .groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("families")))).alias("licenses"),
+                            F.count(F.lit(1)).alias("n_statements"), F.count_if("key").alias("n_key"))
+    keys = F.size(F.filter("lines", lambda line: line["key"])).cast("long")
+    return rows.select("row", "id", keys.alias("keys")).join(stated, "row", "left").select(
         "id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
-        F.coalesce("n_statements", F.lit(0)).alias("n_statements"), F.coalesce("n_unknown", F.lit(0)).alias("n_unknown"))
+        F.coalesce("n_statements", F.lit(0)).alias("n_statements"),
+        (F.col("keys") - F.coalesce("n_key", F.lit(0))).alias("n_unknown"))
