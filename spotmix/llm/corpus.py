@@ -22,14 +22,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def per_process(name: str, make):
-    """The object ``name`` of this process, made on first use. Functions sent
-    by value get fresh module globals in every task; this outlives the task,
-    so reused worker processes keep what they have learned about words."""
+def per_process(job: str, name: str, make):
+    """The object ``name`` of ``job`` in this process, made on first use.
+    Functions sent by value get fresh module globals in every task; this
+    outlives the task, so reused worker processes keep what they have learned
+    about words. What an earlier job has kept is dropped when another one
+    begins: a process never holds the caches of two jobs."""
     kept = sys.modules.setdefault("_spotmix_process", types.ModuleType("_spotmix_process")).__dict__
-    if name not in kept:
-        kept[name] = make()
-    return kept[name]
+    if kept.get("job") != job:
+        kept["job"], kept["objects"] = job, {}
+    objects = kept["objects"]
+    if name not in objects:
+        objects[name] = make()
+    return objects[name]
 
 
 class WordHashes(dict):
@@ -131,4 +136,4 @@ def linked_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def word_hashes() -> WordHashes:
-    return per_process("word hashes", WordHashes)
+    return per_process("shingles", "word hashes", WordHashes)

@@ -103,7 +103,7 @@ def _path_slots(path: tuple[str, ...]) -> np.ndarray:
 
 def block_vectors(page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
     """One input row per block."""
-    slots, words = per_process("page paths", dict), per_process("page words", dict)
+    slots, words = per_process("pages", "paths", dict), per_process("pages", "words", dict)
     out = np.zeros((len(page), PATH + WORDS + FIGURES), np.float32)
     for i, (text, path, linked) in enumerate(page):
         where = slots.get(path)
@@ -341,7 +341,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", model: dict | None =
     """``pages`` with ``html_col`` replaced by ``text``, the page's main text,
     and ``n_chars``, its code points. A null or empty page, and one without
     content, gives an empty text. Existing columns of these names are replaced."""
-    model = model or per_process("page model", train)
+    model = model or per_process("pages", "model", train)
     rest = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
 
     def extract(batches):

@@ -193,11 +193,12 @@ def good_documents(docs: DataFrame, model: np.ndarray | None, text_col: str = "t
     """The rows of ``docs`` that :func:`quality_rules` keeps, unchanged."""
     def keep(batches):
         for batch in batches:
-            good = []
-            for text in batch.column(text_col).to_pylist():
-                counts, features, sizes = measure(text)
-                bad = counts["n_words"] < 50 or 2 * counts["n_repeat_words"] > counts["n_words"]
-                good.append(not bad and (model is None or bool(
-                    sizes[content_lines(features, model)].sum() >= MIN_CONTENT * sizes.sum())))
-            yield batch.filter(pa.array(good, pa.bool_()))
+            for start in range(0, batch.num_rows, 1000):
+                part, good = batch.slice(start, 1000), []
+                for text in part.column(text_col):
+                    counts, features, sizes = measure(text.as_py())
+                    bad = counts["n_words"] < 50 or 2 * counts["n_repeat_words"] > counts["n_words"]
+                    good.append(not bad and (model is None or bool(
+                        sizes[content_lines(features, model)].sum() >= MIN_CONTENT * sizes.sum())))
+                yield part.filter(pa.array(good, pa.bool_()))
     return docs.mapInArrow(keep, docs.schema)

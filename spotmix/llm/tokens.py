@@ -162,4 +162,4 @@ class Encoder(dict):
 def encoder(definition: str) -> Encoder:
     """This process's encoder of ``definition``: tasks that share a worker
     process share the words it remembers."""
-    return per_process(f"encoder {hash(definition)}", lambda: Encoder(definition))
+    return per_process(f"encode {hash(definition)}", "encoder", lambda: Encoder(definition))
