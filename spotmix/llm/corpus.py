@@ -109,6 +109,19 @@ def with_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         .drop("_part", "_row", "_start")
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """``rows`` joined with their group's row of ``groups`` on ``key``.
+
+    ``size`` is the column with a group's number of rows, ``total`` that of the
+    table. Groups that hold a thousandth of the rows or more, of which there
+    are at most a thousand, are broadcast, so that their rows don't meet in one
+    task; the others are joined by key. Both tables are read twice."""
+    heavy = F.col(size) * 1000 >= total
+    marked = rows.join(F.broadcast(groups.filter(heavy)), key, "left")
+    rest = marked.filter(F.col(size).isNull()).select(*rows.columns).join(groups.filter(~heavy), key)
+    return marked.filter(F.col(size).isNotNull()).unionByName(rest)
+
+
 def block_pairs(rows: DataFrame, blocks: DataFrame, group: list[str], member: str) -> DataFrame:
     """``rows`` dealt to pairs of blocks (``left`` <= ``right``) of their group,
     so that any two members of a group meet in exactly one pair.

@@ -91,3 +91,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select("doc_id", "_mix.size", "_mix.source_size", "_mix.target",
                         (F.col("_mix.size") * F.col("_mix.copies")).alias("taken"),
                         "source", F.col("_mix.copies").alias("copies"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one of each that stays."""
+    from spotmix.llm.exact_duplicates import exact_duplicates as groups
+
+    return groups(read(spark, root, "documents")).withColumnRenamed("id", "doc_id")
