@@ -1,15 +1,16 @@
 """Read client CSV uploads by header name.
 
 Spark's CSV reader binds columns by position, but client files list their
-columns in any order, spell headers in two ways and carry extra columns. So
-files are grouped by their first line, and each group is one ordinary CSV scan
-under that header.
+columns in any order, spell headers in two ways and carry extra columns. So the
+first line of each file is read first, and then all files in one scan, which
+looks every column up at its place in the row's own file.
 """
 
 from __future__ import annotations
 
 import csv
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +28,49 @@ def normalize_header(name: str) -> str:
     return re.sub(r"[ .]", "_", name.strip().lower())
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The CSV files under ``path`` by their first line."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"))
-    first = lines.filter("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    found: dict[str, list[str]] = {}
-    for row in first.collect():  # one row per file, as in the list of files that Spark keeps
-        found.setdefault(row["header"], []).append(row["file"])
+def file_headers(spark: SparkSession, path: str | list[str], **options: str) -> dict[str, str]:
+    """The first line of each file under ``path``, by the file's name as Spark's
+    ``_metadata.file_path`` writes it.
+
+    Every file is a task of its own that stops after its first rows, so only
+    the start of a file is read. ``options`` are those of Spark's text reader."""
+    lines = spark.read.options(recursiveFileLookup=True, **options).text(path)
+    rows = lines.select("value", F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_block_start").alias("block"))
+    whole = {"spark.sql.files.maxPartitionBytes": str(1 << 40), "spark.sql.files.openCostInBytes": str(1 << 40)}
+    before = {name: spark.conf.get(name) for name in whole}
+
+    def first_row(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    try:
+        for name, value in whole.items():
+            spark.conf.set(name, value)
+        # One row per file, as in the list of files that Spark itself keeps.
+        first = rows.mapInArrow(first_row, rows.schema).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    found = {r["file"]: r["value"] for r in first if r["block"] == 0}
+    shared = [unquote(f) for f in lines.inputFiles() if f not in found]
+    if shared:  # files that had to share a task with others, and empty ones
+        rest = spark.read.text(shared).select("value", F.col("_metadata.file_path").alias("file"), F.col(
+            "_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+        for r in rest.filter("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("value")).collect():
+            found[r["file"]] = r["value"]
     return found
 
 
+def header_names(header: str, aliases: dict[str, str] | None = None) -> list[str]:
+    """The normalised column names of a header line. ``aliases`` maps a name
+    to the one it stands for, unless the header has that too."""
+    names, aliases = [normalize_header(n) for n in next(csv.reader([header.lstrip("\ufeff")]), [])], aliases or {}
+    return [aliases.get(n, n) if aliases.get(n, n) not in names else n for n in names]
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
                        null_values: tuple[str, ...] = ("", "NA"),
                        aliases: dict[str, str] | None = None,
@@ -46,32 +78,54 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     """Rows of every CSV file under ``path``, columns matched by header name
     and cast to ``schema``.
 
-    The first line of each file is its header, whatever it says; files of one
-    header are read in one scan under it. Unknown columns are ignored. A file
-    that lacks a column takes it from ``defaults`` or fails the read.
-    ``aliases`` maps a normalised header to the schema column it fills (for
-    instance ``date`` to ``date_text``). ``multi_line`` allows line breaks
-    inside quotes, at the price of one task per file."""
-    aliases, defaults, parts = aliases or {}, defaults or {}, []
-    files_by_header = _files_by_header(spark, path)
-    for header, files in sorted(files_by_header.items()):
-        names = [normalize_header(n) for n in next(csv.reader([header.lstrip("\ufeff")]), [])]
-        names = [aliases.get(n, n) if aliases.get(n, n) not in names else n for n in names]
+    The first line of each file is its header, whatever it says. Unknown
+    columns are ignored. A file that lacks a column takes it from ``defaults``
+    (which may use the file's ``_metadata``) or fails the read. ``aliases`` maps
+    a normalised header to the schema column it fills (for instance ``date`` to
+    ``date_text``). ``multi_line`` allows line breaks inside quotes, at the
+    price of one task per file."""
+    return read_csv_files(spark, file_headers(spark, path), schema, null_values, aliases, defaults, multi_line)
+
+
+def read_csv_files(spark: SparkSession, headers: dict[str, str], schema: T.StructType,
+                   null_values: tuple[str, ...] = ("", "NA"), aliases: dict[str, str] | None = None,
+                   defaults: dict[str, Column] | None = None, multi_line: bool = False) -> DataFrame:
+    """:func:`read_csv_by_header` for files whose first lines are known."""
+    defaults, layouts = defaults or {}, {}
+    for file, header in headers.items():
+        layouts.setdefault(tuple(header_names(header, aliases)), []).append(file)
+    for names, files in layouts.items():
         missing = [f.name for f in schema.fields if f.name not in names and f.name not in defaults]
         if missing:
             raise ValueError(f"CSV files lack required columns {missing}: {sorted(files)[:5]}")
-        slots = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(names))])
-        rows = (spark.read.schema(slots).option("header", True).option("enforceSchema", True)
-                .option("emptyValue", _EMPTY).option("multiLine", multi_line).csv(files))
-        parts.append(rows.select(*[
-            (_typed(F.col(f"f{names.index(f.name)}"), f.dataType, null_values) if f.name in names
-             else defaults[f.name].cast(f.dataType)).alias(f.name) for f in schema.fields]))
-    if not parts:
+    if not layouts:
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    slots = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(max(map(len, layouts)))])
+    rows = (spark.read.schema(slots).option("header", True).option("enforceSchema", True)
+            .option("emptyValue", _EMPTY).option("multiLine", multi_line).csv([unquote(f) for f in sorted(headers)]))
+
+    def place(names: tuple[str, ...], name: str) -> int | None:
+        return names.index(name) if name in names else None
+
+    if len(layouts) == 1:
+        names = next(iter(layouts))
+        cells = {f.name: F.col(f"f{names.index(f.name)}") for f in schema.fields if f.name in names}
+        known = {name: F.lit(True) for name in cells}
+    else:
+        places = spark.createDataFrame(
+            [(file, [place(names, f.name) for f in schema.fields]) for names, files in layouts.items() for file in files],
+            "file string, places array<int>")
+        rows = rows.select("_metadata", F.col("_metadata.file_path").alias("file"), F.array(*slots.names).alias("cells")) \
+            .join(F.broadcast(places), "file")  # one small row per file
+        cells = {f.name: F.expr(f"get(cells, places[{i}])") for i, f in enumerate(schema.fields)}
+        known = {f.name: F.expr(f"places[{i}] IS NOT NULL") for i, f in enumerate(schema.fields)}
+
+    def value(field: T.StructField) -> Column:
+        default = defaults.get(field.name, F.lit(None)).cast(field.dataType)
+        if field.name not in cells:
+            return default
+        return F.when(known[field.name], _typed(cells[field.name], field.dataType, null_values)).otherwise(default)
+    return rows.select(*[value(f).alias(f.name) for f in schema.fields])
 
 
 def _typed(raw: Column, kind: T.DataType, null_values: tuple[str, ...]) -> Column:
@@ -83,9 +137,14 @@ def _typed(raw: Column, kind: T.DataType, null_values: tuple[str, ...]) -> Colum
     return F.to_date(value, "yyyy-MM-dd") if isinstance(kind, T.DateType) else value.cast(kind)
 
 
-def read_media_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Client media uploads as typed media rows."""
-    return read_csv_by_header(spark, path, MEDIA_SCHEMA)
+def _brand(brand_id: int | None) -> dict[str, Column]:
+    return {} if brand_id is None else {"brand_id": F.lit(brand_id)}
+
+
+def read_media_csv(spark: SparkSession, path: str, brand_id: int | None = None) -> DataFrame:
+    """Client media uploads as typed media rows. ``brand_id`` is the brand of
+    files that don't name one."""
+    return read_csv_by_header(spark, path, MEDIA_SCHEMA, defaults=_brand(brand_id))
 
 
 def read_airings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -93,19 +152,32 @@ def read_airings_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_by_header(spark, path, AIRINGS_SCHEMA)
 
 
+# What the features need of an airing; agencies' files may leave out the rest.
+AIRING_NEEDS = ["airing_date", "airing_cost", "airing_estimated_value", "impressions", "local_cover_up",
+                "program_analysis", "placement_type"]
+
+
+def agency_defaults() -> dict[str, Column]:
+    """Nulls for what agencies leave out, and the time their file was written
+    as the time of loading."""
+    return {f.name: F.lit(None) for f in AIRINGS_SCHEMA.fields if f.name not in AIRING_NEEDS} | {
+        "loaded_at": F.col("_metadata.file_modification_time")}
+
+
 def read_brand_airings_csv(spark: SparkSession, path: str, brand_id: int) -> DataFrame:
     """One brand's airing log as its agency exports it: without brand, ids or
     load times, and perhaps without columns that no feature uses. Each line is
-    an airing of its own, loaded when its file was written."""
-    needed = {"airing_date", "airing_cost", "airing_estimated_value", "impressions", "local_cover_up",
-              "program_analysis", "placement_type"}
-    defaults = {f.name: F.lit(None) for f in AIRINGS_SCHEMA.fields if f.name not in needed}
-    defaults |= {"brand_id": F.lit(brand_id), "airing_id": F.monotonically_increasing_id(),
-                 "loaded_at": F.col("_metadata.file_modification_time")}
-    return read_csv_by_header(spark, path, AIRINGS_SCHEMA, defaults=defaults)
+    an airing of its own, loaded when its file was written. Ids number the lines
+    of all files together, whatever their headers."""
+    rows = read_csv_by_header(spark, path, AIRINGS_SCHEMA, defaults=agency_defaults() | _brand(brand_id))
+    return rows.withColumn("airing_id", F.coalesce("airing_id", F.monotonically_increasing_id()))
 
 
-def read_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_kpi_csv(spark: SparkSession, path: str, brand_id: int | None = None) -> DataFrame:
     """KPI upload CSV files; the day column may be headed 'Date' and is kept
-    as text for :func:`spotmix.operators.kpi.parse_kpi_dates`."""
-    return read_csv_by_header(spark, path, KPI_SCHEMA, aliases={"date": "date_text"})
+    as text for :func:`spotmix.operators.kpi.parse_kpi_dates`. ``brand_id`` is
+    the brand of files that don't name one."""
+    return read_csv_by_header(spark, path, KPI_SCHEMA, aliases=KPI_ALIASES, defaults=_brand(brand_id))
+
+
+KPI_ALIASES = {"date": "date_text"}

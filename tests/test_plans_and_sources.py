@@ -1,5 +1,7 @@
 """Plan shape checks, the header-bound CSV reader and the approximate profiles."""
 
+from urllib.parse import unquote
+
 import duckdb
 import numpy as np
 import pytest
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from spotmix import jobs
 from spotmix.plans.features import features_dense
 from spotmix.operators.config import config_audit
-from spotmix.sources.csv import read_airings_csv, read_brand_airings_csv, read_kpi_csv, read_media_csv
+from spotmix.operators.airings import current_airings
+from spotmix.sources.csv import file_headers, read_airings_csv, read_brand_airings_csv, read_kpi_csv, read_media_csv
 from spotmix.sources.tables import read_airings, read_kpi, read_media
 
 
@@ -80,6 +83,40 @@ def test_agency_airing_file_needs_no_brand_or_ids(spark, tmp_path):
     assert len({r.airing_id for r in got}) == 2 and all(r.loaded_at and r.brand_id == 7 for r in got)
 
 
+AGENCY_HEADERS = [
+    "Airing Date,Airing Cost,Airing Estimated Value,Impressions,Local Cover Up,Program Analysis,Placement Type",
+    "Placement_Type,Notes,Impressions,Airing_Date,Airing_Cost,Airing_Estimated_Value,Local_Cover_Up,Program_Analysis"]
+
+
+def test_agency_files_with_other_column_orders_keep_every_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{AGENCY_HEADERS[0]}\n" + "2024-01-05,3,12.50,100,0,0,Satellite\n" * 2)
+    (tmp_path / "b.csv").write_text(f"{AGENCY_HEADERS[1]}\n" + "Satellite,x,100,2024-01-05,3,12.50,0,0\n" * 2)
+    got = read_brand_airings_csv(spark, str(tmp_path), 7)
+    assert current_airings(got).filter("airing_cost = 3 AND placement_type = 'Satellite'").count() == 4
+
+
+def test_client_files_without_a_brand(spark, tmp_path):
+    (tmp_path / "kpi.csv").write_text("Date,Sales,Order Count,Site Visits,New Accounts\n1/2/2024,5.5,1,2,3\n")
+    (tmp_path / "media.csv").write_text(CSV_B.replace("Brand_ID", "Notes"))
+    assert [(r.brand_id, r.date_text, r.order_count) for r in read_kpi_csv(spark, str(tmp_path / "kpi.csv"), 7).collect()] \
+        == [(7, "1/2/2024", 1)]
+    assert [(r.brand_id, r.vod_impressions) for r in read_media_csv(spark, str(tmp_path / "media.csv"), 8).collect()] == [(8, 7)]
+
+
+def test_headers_are_read_from_the_start_of_every_file(spark, tmp_path):
+    for i in range(5):
+        (tmp_path / f"file {i}.csv").write_text(f"head {i},b\n" + "1,2\n" * 50_000 * (i % 2))
+    (tmp_path / "empty.csv").write_text("")
+    want = {f"file {i}.csv": f"head {i},b" for i in range(5)}
+
+    def names(found):
+        return {unquote(f).rsplit("/", 1)[1]: header for f, header in found.items()}
+    assert names(file_headers(spark, str(tmp_path))) == want
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert names(file_headers(spark, str(tmp_path), pathGlobFilter="*1.csv")) == {"file 1.csv": "head 1,b"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_settings_with_text_after_the_object_are_bad(spark):
     rows = [(1, 1, '{"a":"b"} x'), (2, 1, "{}"), (3, 1, "{},{}"), (4, 1, "[1]")]  # made-up uploads
     df = spark.createDataFrame(rows, "config_id long, brand_id long, config_json string") \
