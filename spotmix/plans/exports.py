@@ -49,6 +49,23 @@ def features_by_settings_job(spark: SparkSession, airings: DataFrame, kpi: DataF
     return write_table(spark, features_by_settings(airings, kpi, media, ok), f"{root}/features")
 
 
+def client_folder_features(spark: SparkSession, folders: str, root: str) -> DataFrame:
+    """Features of every client folder under ``folders`` (see
+    :mod:`spotmix.sources.clients`) under the settings in it.
+
+    Writes under ``root`` the table ``features``, which is returned, one CSV
+    file with header per brand in ``csv``, and the table ``problems`` of folders
+    that gave none and why."""
+    from spotmix.plans.features import features_by_settings
+    from spotmix.sources.clients import read_client_folders
+    uploads = read_client_folders(spark, folders)
+    write_table(spark, uploads.problems, f"{root}/problems")
+    features = write_table(spark, features_by_settings(
+        uploads.airings, uploads.kpi, uploads.media, uploads.settings, current=True), f"{root}/features")
+    export_features_csv(spark, features, f"{root}/csv")
+    return features
+
+
 def ingest_kpi(spark: SparkSession, kpi: DataFrame, root: str) -> DataFrame:
     """Write the clean KPI days and the quarantined rows; return the days."""
     days, bad = SnapshotTable(spark, f"{root}/kpi_days"), SnapshotTable(spark, f"{root}/kpi_quarantine")
@@ -109,18 +126,20 @@ def _text(c: str) -> F.Column:
 def export_features_csv(spark: SparkSession, dense: DataFrame, out: str) -> DataFrame:
     """Write one CSV per brand to ``brand_id=<id>/`` in a new folder under
     ``out``, published once complete in place of the earlier one: a header, an
-    unnamed row label 1..n, then date, day_index, weekdays, category raws,
+    unnamed row label 1..n, then date, day_index, weekdays if in use, category raws,
     the raws of the brand's active channels, kpi_raw and the matching logs,
     in date order. Brands that have left are not carried over. Returns, per brand
     file, its data line count and header field count, read from the files."""
     activity = dense.groupBy("brand_id").agg(
+        (F.count(WEEKDAYS[0]) > 0).alias("_weekdays"),
         *[(F.count(f"{ch}_raw") > 0).alias(f"_on_{ch}") for ch in CHANNELS])
     rows = dense.join(activity, "brand_id")
     fixed_raws = ["local_cover_up_raw", "program_raw", "satellite_variable_raw", "national_raw"]
-    head = ["date", "day_index", *WEEKDAYS, *fixed_raws]
 
     def fields(raw_text, log_text):
-        out_cols = [raw_text(c) for c in head]
+        out_cols = [raw_text(c) for c in ("date", "day_index")]
+        out_cols += [F.when(F.col("_weekdays"), raw_text(c)) for c in WEEKDAYS]
+        out_cols += [raw_text(c) for c in fixed_raws]
         out_cols += [F.when(F.col(f"_on_{ch}"), raw_text(f"{ch}_raw")) for ch in CHANNELS]
         out_cols.append(raw_text("kpi_raw"))
         out_cols += [log_text(c[:-4] + "_log") for c in fixed_raws]

@@ -131,15 +131,16 @@ def _pick(choice: Column, options: dict[str, Column]) -> Column:
 
 
 def features_by_settings(airings: DataFrame, kpi: DataFrame, media: DataFrame,
-                         settings: DataFrame) -> DataFrame:
+                         settings: DataFrame, current: bool = False) -> DataFrame:
     """Dense features per brand under that brand's own settings.
 
     settings: (brand_id, measure, kpi_column, include_weekdays), one row per
     brand to model; brands without a row give no rows. Both measures are
     summed in the same single pass over the airings, then picked per brand.
+    ``current=True``: every row of ``airings`` is an airing of its own.
     """
     settings = settings.select("brand_id", "measure", "kpi_column", "include_weekdays")
-    dated = dated_current_airings(category_inputs(airings), airing_inputs(None))
+    dated = dated_current_airings(category_inputs(airings), airing_inputs(None), current=current)
     daily = daily_category_sums_both(dated)
     measure = F.col("measure")
     categories = daily.join(settings.select("brand_id", "measure"), "brand_id").select(
