@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotmix.functions import CATEGORIES, CHANNELS
 from spotmix.operators import airings as air
 from spotmix.operators import kpi as kp
 from spotmix.operators import media as md
@@ -412,3 +413,15 @@ def media_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 def mmm_backtest(spark: SparkSession, root: str) -> DataFrame:
     return mo.mmm_backtest(_dense(spark, root), kp.kpi_days(tb.read_kpi(spark, root)))
+
+
+def mmm_carryover_fit(spark: SparkSession, root: str) -> DataFrame:
+    airings, kpi, media = _inputs(spark, root)
+    spots = air.daily_sums_of_log(airings, "cost")
+    other = md.media_days(media)
+    advertising = spots.select("brand_id", "date", *[
+        F.col(f"{c}_raw").cast("double").alias(f"{c}_carried") for c, _ in CATEGORIES]).join(
+            other.select("brand_id", "date", *[
+                F.col(md.channel_column(ch, "cost")).cast("double").alias(f"{ch}_carried") for ch in CHANNELS]),
+            ["brand_id", "date"], "full")
+    return mo.mmm_carryover_fit(_dense(spark, root), kp.kpi_days(kpi), advertising)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spotmix.functions import CATEGORIES, category_flags, effective_cost
 from spotmix.functions.columns import category_flags_sql, effective_cost_sql
@@ -37,12 +38,16 @@ def current_airings(airings: DataFrame, columns: list[str] | None = None,
     ``versions`` counts all delivered rows of the id. Rows that share
     airing_id and loaded_at are identical, so the choice is unique, and the
     result does not depend on arrival order or on exact repeats.
+
+    Numbers, dates and flags are picked column by column, which Spark does in a
+    hash table; only rows with text need sorting by id.
     """
     wanted = [c for c in (columns or AIRING_COLUMNS) if c != "airing_id"]
-    aggs = [F.max_by(F.struct(*wanted), F.col("loaded_at")).alias("_current")]
-    if versions:
-        aggs.append(F.count(F.lit(1)).alias("versions"))
-    out = airings.groupBy("airing_id").agg(*aggs)
+    count = [F.count(F.lit(1)).alias("versions")] if versions else []
+    if not any(isinstance(airings.schema[c].dataType, T.StringType) for c in wanted):
+        return airings.groupBy("airing_id").agg(*[
+            F.expr(f"max_by({c}, loaded_at) AS {c}") for c in wanted], *count)
+    out = airings.groupBy("airing_id").agg(F.max_by(F.struct(*wanted), F.col("loaded_at")).alias("_current"), *count)
     return out.select("airing_id", "_current.*", *(["versions"] if versions else []))
 
 

@@ -16,7 +16,7 @@ from spotmix.operators.airings import AIRING_COLUMNS, validate_airings
 from spotmix.operators.kpi import kpi_days, kpi_quarantine
 from spotmix.operators.media import media_days, media_quarantine
 from spotmix.plans.features import DENSE_COLUMNS, features_dense
-from spotmix.sources.store import SnapshotTable
+from spotmix.sources.store import BRAND_BUCKET, BucketTable, SnapshotTable
 
 
 def ingest_airings(spark: SparkSession, airings: DataFrame, root: str) -> DataFrame:
@@ -82,17 +82,11 @@ def ingest_media(spark: SparkSession, media: DataFrame, root: str) -> DataFrame:
     return days.read()
 
 
-def upsert_features(table: SnapshotTable, fresh: DataFrame, brands: DataFrame) -> DataFrame:
+def upsert_features(table: BucketTable, fresh: DataFrame, brands: DataFrame) -> DataFrame:
     """Replace the stored rows of ``brands`` with ``fresh``: changed days are
     updated, new days inserted, days no longer produced deleted; other brands
     are untouched. Merging the same rows again gives the same table."""
-    brands = brands.select("brand_id").distinct()
-    if table.exists():
-        kept = table.read().join(brands, "brand_id", "left_anti")
-        merged = kept.unionByName(fresh.select(*kept.columns))
-    else:
-        merged = fresh
-    table.commit(merged)
+    table.replace(brands.select("brand_id").distinct(), fresh)
     return table.read()
 
 
@@ -100,7 +94,7 @@ def features_table_upsert(spark: SparkSession, airings: DataFrame, kpi: DataFram
                           media: DataFrame, root: str) -> DataFrame:
     """Compute the dense features for every brand with airings and merge them
     into the stored feature table; returns the stored table."""
-    table = SnapshotTable(spark, f"{root}/features")
+    table = BucketTable(spark, f"{root}/features", BRAND_BUCKET)
     fresh = features_dense(airings, kpi, media)
     brands = airings.select("brand_id").union(kpi.select("brand_id")).union(media.select("brand_id"))
     return upsert_features(table, fresh, brands).select(*DENSE_COLUMNS)

@@ -31,6 +31,8 @@ CONTRIBUTION_SCHEMA = ("brand_id long, feature string, contribution double, spen
                        "return_per_dollar double, fitted_total double, kpi_total double")
 BACKTEST_SCHEMA = ("brand_id long, month date, fit_days long, test_days long, rmse_log double, "
                    "bias_log double, naive_rmse_log double")
+CARRYOVER_SCHEMA = "brand_id long, decay double, n long, r_squared double, chosen boolean"
+DECAYS = [step / 10 for step in range(10)]  # share of a day's advertising that still works a day later
 LOG_OFFSET = 0.0001  # added to every raw before its log
 VIF_LIMIT = 10.0  # largest variance inflation factor a kept regressor may have
 
@@ -200,7 +202,7 @@ def backtest_brand(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
         if before.sum() < max(min_days, 1):
             continue
         kept = select_regressors(x[before], names)
-        if before.sum() <= len(kept):
+        if before.sum() <= len(kept) + 1:
             continue
         design = np.column_stack([np.ones(len(y)), x[:, kept]])
         beta, *_ = np.linalg.lstsq(design[before], y[before], rcond=None)
@@ -213,6 +215,54 @@ def backtest_brand(pdf: pd.DataFrame, min_days: int) -> pd.DataFrame:
                                        "naive_rmse_log"])
 
 
+def carried_over(days: np.ndarray, values: np.ndarray, decay: float, at: np.ndarray) -> np.ndarray:
+    """Per day of ``at`` the decayed sum of ``values`` up to it: a value counts
+    whole on its own day and ``decay`` times as much with every further one.
+
+    ``days`` are whole numbers in ascending order, one row of ``values`` each;
+    days without a row count as 0."""
+    total, out, last, place = np.zeros(values.shape[1]), np.zeros((len(at), values.shape[1])), None, 0
+    order = np.argsort(at, kind="stable")
+    for row in order:
+        while place < len(days) and days[place] <= at[row]:
+            total = total * decay ** (days[place] - last if last is not None else 0) + values[place]
+            last, place = days[place], place + 1
+        out[row] = total * decay ** (at[row] - last) if last is not None else 0
+    return out
+
+
+def carryover_brand(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fit quality of one brand under each carry-over rate.
+
+    ``pdf`` holds every day with advertising or a row of the model; the latter
+    have ``in_model``. No rows if any of the fits is impossible."""
+    empty = pd.DataFrame(columns=["brand_id", "decay", "n", "r_squared", "chosen"])
+    pdf = pdf.sort_values("date", ignore_index=True)
+    inside = pdf["in_model"].to_numpy(dtype=bool)
+    model = pdf[inside]
+    days = pd.to_datetime(pdf["date"]).to_numpy().astype("datetime64[D]").astype(np.int64)
+    names = _candidates(model) if len(model) else []
+    media = [c for c in names if c.endswith("_log")]
+    spent = pdf[[f"{c[:-4]}_carried" for c in media]].astype(float).fillna(0).to_numpy()
+    designs, known = [], model["kpi_log"].notna().to_numpy()
+    for decay in DECAYS:
+        raised = carried_over(days, spent, decay, days[inside]) + LOG_OFFSET
+        with np.errstate(invalid="ignore", divide="ignore"):
+            logs = np.where(raised > 0, np.log(raised), np.nan)
+        known &= ~np.isnan(logs).any(axis=1)
+        designs.append(np.column_stack([model[[c for c in names if c not in media]].astype(float).to_numpy(), logs]))
+    y, rows = model["kpi_log"].astype(float).to_numpy()[known], []
+    for decay, design in zip(DECAYS, designs):
+        x = design[known]
+        kept = select_regressors(x, names) if len(x) else []
+        if len(x) <= len(kept) + 1:
+            return empty
+        rows.append((int(pdf["brand_id"].iloc[0]), decay, len(x), ols(x[:, kept], y)[2]))
+    out = pd.DataFrame(rows, columns=["brand_id", "decay", "n", "r_squared"])
+    best = max(range(len(rows)), key=lambda i: (-1 if rows[i][3] is None else round(rows[i][3], 9), -i))
+    return out.assign(chosen=[i == best for i in range(len(rows))])
+
+
 def _model_rows(features: DataFrame, extra: list[str] = ()) -> DataFrame:
     keep = ["brand_id", *CANDIDATES, *[f"{ch}_raw" for ch in CHANNELS], "kpi_log", *extra]
     present = [c for c in keep if c in features.columns]
@@ -261,3 +311,16 @@ def mmm_backtest(features: DataFrame, kpi_days: DataFrame, min_days: int = 90) -
     the brand's earlier days (at least ``min_days`` of them)."""
     rows = _model_rows(_with_known_kpi(features, kpi_days), ["date"])
     return rows.groupBy("brand_id").applyInPandas(lambda pdf: backtest_brand(pdf, min_days), BACKTEST_SCHEMA)
+
+
+def mmm_carryover_fit(features: DataFrame, kpi_days: DataFrame, advertising: DataFrame) -> DataFrame:
+    """How well each brand's regression fits when its advertising keeps working
+    at each rate of DECAYS; ``chosen`` marks the best.
+
+    ``advertising`` has per brand and day the ``<feature>_carried`` amounts of all
+    categories and channels, days outside the model included. It has one row per
+    brand and calendar day at most, which is what a task gets of a brand."""
+    rows = _model_rows(_with_known_kpi(features, kpi_days), ["date"]).withColumn("in_model", F.lit(True))
+    return rows.join(advertising, ["brand_id", "date"], "full") \
+        .withColumn("in_model", F.coalesce("in_model", F.lit(False))) \
+        .groupBy("brand_id").applyInPandas(carryover_brand, CARRYOVER_SCHEMA)

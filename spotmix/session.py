@@ -26,7 +26,7 @@ RECOMMENDED_CONF = {
 
 # Version of the stored table layouts; a change that alters what a lasting
 # table holds bumps it, so new code never starts from old state.
-TABLE_LAYOUT = 2
+TABLE_LAYOUT = 3
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,

@@ -5,11 +5,16 @@ row to the table's commit log; readers take the newest logged snapshot. A job
 that dies part way leaves an unlogged folder that no reader sees, so a step can
 simply be run again. Nothing is ever deleted, which also keeps earlier versions
 readable for audits. One writer per table is assumed.
+
+A table that is merged into again and again is laid out in buckets of its key:
+a commit writes only the buckets it touches and names the folder of every other
+one as it was.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -17,6 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tables per brand lie in buckets of brands; airings also by quarter, so that
+# a load rewrites the few quarters it reaches back to. Existing tables keep the
+# folders they have, so a finer division needs new ones.
+BRAND_BUCKET = "CAST(pmod(xxhash64(brand_id), 4) AS STRING)"
+AIRING_BUCKET = f"concat({BRAND_BUCKET}, '-', coalesce(CAST(year(airing_date) * 10 + quarter(airing_date) AS STRING), 'undated'))"
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -101,3 +112,57 @@ class SnapshotTable:
                partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next snapshot and log it; returns its version."""
         return self.publish(self.stage(df, partition_by), meta)
+
+
+class BucketTable(SnapshotTable):
+    """A table in buckets, each the newest folder written for it.
+
+    ``bucket`` is a SQL expression over the table's key columns that gives a
+    short, non-null text. A commit that replaces some buckets writes and lists
+    only those."""
+
+    def __init__(self, spark: SparkSession, root: str, bucket: str):
+        super().__init__(spark, root)
+        self.bucket = bucket
+
+    def buckets(self, keys: DataFrame) -> list[str]:
+        """The buckets that rows with these keys lie in: at most all of them."""
+        return [r[0] for r in keys.select(F.expr(self.bucket)).distinct().collect()]
+
+    def read(self, buckets: list[str] | None = None, staged: dict | None = None) -> DataFrame:
+        """The table, or some of its ``buckets``; with ``staged``, as it will be
+        once that is published."""
+        state = staged or self.meta()["layout"]
+        paths = [f"{folder}/_bucket={b}" for b, folder in sorted(state["folders"].items())
+                 if buckets is None or b in buckets]
+        schema = T.StructType.fromJson(json.loads(state["schema"]))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def stage(self, df: DataFrame, replaced: list[str] | None = None) -> dict:
+        """Write ``df`` as the new rows of the ``replaced`` buckets (all of the
+        table by default) without logging it. Rows of one bucket are written
+        together; large buckets are split over several tasks."""
+        path = self.new_path()
+        df.withColumn("_bucket", F.expr(self.bucket)).hint("rebalance", "_bucket") \
+            .write.partitionBy("_bucket").parquet(path)
+        files = self.spark.read.schema("_bucket string").parquet(path).inputFiles()
+        written = {m[1] for f in files if (m := re.search(r"/_bucket=([^/]+)/", f))}
+        kept = {} if replaced is None or not self.exists() else {
+            b: folder for b, folder in self.meta()["layout"]["folders"].items() if b not in replaced}
+        return {"path": path, "schema": df.schema.json(), "folders": kept | dict.fromkeys(written, path)}
+
+    def publish(self, staged: dict, meta: dict | None = None) -> int:
+        layout = {"schema": staged["schema"], "folders": staged["folders"]}
+        return super().publish(staged["path"], (meta or {}) | {"layout": layout})
+
+    def commit(self, df: DataFrame, meta: dict | None = None, replaced: list[str] | None = None) -> int:
+        return self.publish(self.stage(df, replaced), meta)
+
+    def replace(self, keys: DataFrame, fresh: DataFrame, meta: dict | None = None) -> int:
+        """Put ``fresh`` in place of all rows whose key is in ``keys``; the keys
+        of ``fresh`` are among them. Other buckets are neither read nor written."""
+        if not self.exists():
+            return self.commit(fresh, meta)
+        touched = self.buckets(keys)
+        kept = self.read(touched).join(keys, keys.columns, "left_anti")
+        return self.commit(kept.unionByName(fresh.select(*kept.columns)), meta, touched)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spotmix.operators.airings import AIRING_COLUMNS
 from spotmix.session import shared_dir
-from spotmix.sources.store import SnapshotTable
+from spotmix.sources.store import AIRING_BUCKET, BRAND_BUCKET, BucketTable, SnapshotTable
 
 CURRENT_COLUMNS = AIRING_COLUMNS + ["versions"]
 
@@ -51,6 +51,19 @@ def changed_airing_keys(stored: DataFrame | None, batch: DataFrame, keys: list[s
     return touched.distinct()
 
 
+def stage_batch(table: BucketTable, batch: DataFrame, log: DataFrame | None = None) -> tuple[dict, DataFrame]:
+    """Stage the current airings with ``batch`` merged in, rewriting only the
+    buckets it touches. With ``log`` its airings are computed anew from there.
+    Also returns the distinct (brand_id, airing_date) that the batch changes."""
+    stored = table.read() if table.exists() else None
+    # One row per brand and day, read several times; a lost block is recomputed.
+    keys = changed_airing_keys(stored, batch, ["brand_id", "airing_date"]).cache()
+    touched = None if stored is None else table.buckets(keys)
+    if stored is not None:
+        stored = table.read(touched)
+    return table.stage(merge_current(stored, batch) if log is None else replace_airings(stored, log, batch), touched), keys
+
+
 PERIOD = 30 * 24 * 3600 * 1_000_000  # microseconds; loads are compared period by period
 
 
@@ -91,12 +104,11 @@ def merge_new_loads(spark: SparkSession, airings: DataFrame, root: str) -> DataF
 
     The table records what it has seen of every load period. Periods that are
     new or hold other records than before are merged, however old they are."""
-    table = SnapshotTable(spark, root)
+    table = BucketTable(spark, root, AIRING_BUCKET)
     seen, now = table.meta().get("loads", {}), load_prints(airings)
     changed = [p for p in now if seen.get(p) != now[p]]
     if changed or not table.exists():
-        stored = table.read() if table.exists() else None
-        table.commit(replace_airings(stored, airings, loaded_in(airings, changed)), {"loads": now})
+        table.publish(stage_batch(table, loaded_in(airings, changed), airings)[0], {"loads": now})
     return table.read().select(*CURRENT_COLUMNS)
 
 
@@ -110,13 +122,6 @@ def brand_fingerprints(kpi: DataFrame, media: DataFrame) -> DataFrame:
     return prints(kpi, "kpi_print").join(prints(media, "media_print"), "brand_id", "full")
 
 
-def _replace_brands(stored: DataFrame | None, fresh: DataFrame, brands: DataFrame) -> DataFrame:
-    """Stored rows of other brands, plus the fresh rows of ``brands``."""
-    if stored is None:
-        return fresh
-    return stored.join(brands, "brand_id", "left_anti").unionByName(fresh)
-
-
 class IncrementalFeatures:
     """The dense feature table kept current batch by batch; a stopped run can be continued.
 
@@ -128,9 +133,9 @@ class IncrementalFeatures:
         from spotmix.plans.features import features_dense
         self.spark = spark
         self.kpi, self.media = kpi, media
-        self.current = SnapshotTable(spark, f"{root}/current")
+        self.current = BucketTable(spark, f"{root}/current", AIRING_BUCKET)
         self.prints = SnapshotTable(spark, f"{root}/prints")
-        self.features = SnapshotTable(spark, f"{root}/features")
+        self.features = BucketTable(spark, f"{root}/features", BRAND_BUCKET)
         self._dense = features_dense
         self._uploads_checked = False
 
@@ -156,10 +161,8 @@ class IncrementalFeatures:
         it, the batch's airings are computed anew from ``log``. The merged
         current airings are staged first and published last, as the record
         that the batch is done."""
-        stored = self.current.read() if self.current.exists() else None
-        staged = self.current.stage(merge_current(stored, batch) if log is None
-                                    else replace_airings(stored, log, batch))
-        self._refresh(self.spark.read.parquet(staged), changed_airing_keys(stored, batch, ["brand_id"]), batch_id)
+        staged, keys = stage_batch(self.current, batch, log)
+        self._refresh(self.current.read(staged=staged), keys.select("brand_id"), batch_id)
         self.current.publish(staged, {"batch": batch_id, "loads": loads or {}})
 
     def _refresh(self, current: DataFrame, brands: DataFrame, batch_id: int) -> None:
@@ -175,8 +178,7 @@ class IncrementalFeatures:
             scoped = current.join(brands, "brand_id", "left_semi")
             fresh = self._dense(scoped, self.kpi.join(brands, "brand_id", "left_semi"),
                                 self.media.join(brands, "brand_id", "left_semi"), current=True)
-            old = self.features.read() if self.features.exists() else None
-            self.features.commit(_replace_brands(old, fresh, brands), {"batch": batch_id})
+            self.features.replace(brands, fresh, {"batch": batch_id})
             if prints is not None:
                 self.prints.commit(prints, {"batch": batch_id})
         if prints is not None:

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from spotmix.operators.airings import daily_sums_of_log
 from spotmix.plans.features import DENSE_COLUMNS
 from spotmix.plans.reports import late_airing_counts
-from spotmix.sources.store import SnapshotTable
+from spotmix.sources.store import AIRING_BUCKET, BRAND_BUCKET, BucketTable, SnapshotTable
 from spotmix.sources.tables import AIRINGS_SCHEMA
 from spotmix.streaming.incremental import (
     CURRENT_COLUMNS,
     IncrementalFeatures,
-    changed_airing_keys,
-    merge_current,
+    stage_batch,
 )
 
 
@@ -55,14 +54,13 @@ class _Once:
 def current_airings_stream(spark: SparkSession, stream: DataFrame, root: str,
                            checkpoint: str) -> DataFrame:
     """Keep the current-airings table up to date from the stream."""
-    table = SnapshotTable(spark, f"{root}/current")
+    table = BucketTable(spark, f"{root}/current", AIRING_BUCKET)
     once = _Once(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if once.done(batch_id):
             return
-        stored = table.read() if table.exists() else None
-        table.commit(merge_current(stored, batch), {"epoch": batch_id})
+        table.publish(stage_batch(table, batch)[0], {"epoch": batch_id})
 
     _run(stream, handle, checkpoint)
     return table.read().select(*CURRENT_COLUMNS)
@@ -72,24 +70,20 @@ def daily_category_totals_stream(spark: SparkSession, stream: DataFrame, root: s
                                  checkpoint: str) -> DataFrame:
     """Keep per brand-day category sums current: each micro-batch recomputes
     only the brand-days it touches, from the merged current airings."""
-    current_t = SnapshotTable(spark, f"{root}/current")
-    daily_t = SnapshotTable(spark, f"{root}/daily")
+    current_t = BucketTable(spark, f"{root}/current", AIRING_BUCKET)
+    daily_t = BucketTable(spark, f"{root}/daily", BRAND_BUCKET)
     once = _Once(current_t)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if once.done(batch_id):
             return
-        stored = current_t.read() if current_t.exists() else None
-        staged = current_t.stage(merge_current(stored, batch))
-        current = spark.read.parquet(staged)
-        keys = changed_airing_keys(stored, batch, ["brand_id", "airing_date"]) \
-            .filter(F.col("airing_date").isNotNull()).withColumnRenamed("airing_date", "date")
+        staged, keys = stage_batch(current_t, batch)
+        current = current_t.read(staged=staged)
+        keys = keys.filter(F.col("airing_date").isNotNull()).withColumnRenamed("airing_date", "date")
         touched = current.join(keys.withColumnRenamed("date", "airing_date"),
                                ["brand_id", "airing_date"], "left_semi")
         fresh = daily_sums_of_log(touched, "cost", current=True)
-        if daily_t.exists():
-            fresh = daily_t.read().join(keys, ["brand_id", "date"], "left_anti").unionByName(fresh)
-        daily_t.commit(fresh, {"epoch": batch_id})
+        daily_t.replace(keys, fresh, {"epoch": batch_id})
         current_t.publish(staged, {"epoch": batch_id})
 
     _run(stream, handle, checkpoint)
@@ -101,18 +95,14 @@ def late_airing_monitor_stream(spark: SparkSession, stream: DataFrame, root: str
     """Count records, late records and the largest delay per brand and load
     day. The counts are a streaming aggregation whose state lives in the
     checkpoint; updated keys are upserted into the output table."""
-    table = SnapshotTable(spark, f"{root}/late")
+    table = BucketTable(spark, f"{root}/late", BRAND_BUCKET)
     once = _Once(table)
     counts = late_airing_counts(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if once.done(batch_id):
             return
-        out = batch
-        if table.exists():
-            out = table.read().join(batch.select("brand_id", "load_day"),
-                                    ["brand_id", "load_day"], "left_anti").unionByName(batch)
-        table.commit(out, {"epoch": batch_id})
+        table.replace(batch.select("brand_id", "load_day"), batch, {"epoch": batch_id})
 
     query = (counts.writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

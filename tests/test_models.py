@@ -7,7 +7,7 @@ import pytest
 
 from compare import duckdb_result
 from spotmix import jobs
-from spotmix.plans.models import backtest_brand, contributions_brand
+from spotmix.plans.models import DECAYS, backtest_brand, carried_over, contributions_brand
 from spotmix.plans.sql import FEATURES_DENSE_SQL
 
 CHANNELS = ["vod", "ott", "hulu", "other_tv"]
@@ -152,3 +152,41 @@ def test_contributions_and_backtest_jobs(spark, sf001, dense_pd):
     assert set(parts[parts.feature == "baseline"].brand_id) == set(parts.brand_id) <= set(dense_pd.brand_id)
     tests = jobs.mmm_backtest(spark, sf001).toPandas()
     assert len(tests) and (tests.fit_days >= 90).all() and not tests.duplicated(["brand_id", "month"]).any()
+
+
+def test_carryover_matches_a_direct_double_loop(spark, sf001, dense_pd):
+    got = jobs.mmm_carryover_fit(spark, sf001).toPandas()
+    assert (got.groupby("brand_id").size() == 10).all() and (got.groupby("brand_id").chosen.sum() == 1).all()
+    spots = jobs.daily_category_cost(spark, sf001).toPandas()
+    media = jobs.media_days(spark, sf001).toPandas()
+    sales = jobs.select_kpi(spark, sf001).toPandas().dropna()
+    for brand, fits in list(got.groupby("brand_id"))[:3]:
+        rows = dense_pd[(dense_pd.brand_id == brand) & (dense_pd.day_index >= 1) & dense_pd.kpi_log.notna()]
+        rows = rows[pd.to_datetime(rows.date).isin(pd.to_datetime(sales[sales.brand_id == brand].date))]
+        at = pd.to_datetime(rows.date).to_numpy()
+        amounts = [(spots, f"{c}_raw") for c in ("local_cover_up", "program", "satellite_variable", "national")]
+        amounts += [(media, f"{c}_spend") for c in CHANNELS if rows[f"{c}_raw"].notna().all()]
+        designs, known = {}, np.ones(len(rows), bool)
+        for decay in DECAYS:
+            x = [np.ones(len(rows)), *[rows[c].to_numpy(float) for c in ORDER[:7]]]
+            for table, column in amounts:
+                own = table[table.brand_id == brand]
+                gap = (at[:, None] - pd.to_datetime(own.date).to_numpy()[None]).astype("timedelta64[D]").astype(int)
+                weight = np.where(gap >= 0, decay ** np.maximum(gap, 0).astype(float), 0)
+                raised = weight @ own[column].fillna(0).to_numpy(float) + 0.0001
+                known &= raised > 0
+                x.append(np.log(np.maximum(raised, 1e-300)))
+            designs[decay] = np.column_stack(x)
+        y, want = rows.kpi_log.to_numpy(float)[known], []
+        for design in designs.values():
+            resid = y - design[known] @ np.linalg.lstsq(design[known], y, rcond=None)[0]
+            want.append(1 - resid @ resid / ((y - y.mean()) ** 2).sum())
+        assert (fits.n == known.sum()).all() and list(fits.decay) == DECAYS
+        assert list(fits.r_squared) == pytest.approx(want, abs=1e-6)
+        assert fits.r_squared[fits.chosen].iloc[0] == pytest.approx(max(want), abs=1e-6)
+
+
+def test_carried_amounts_decay_over_calendar_days():
+    days, spent = np.array([3, 4, 8]), np.array([[8.0], [4.0], [1.0]])
+    assert carried_over(days, spent, 0.5, np.array([8, 2, 3, 5, 4])).ravel().tolist() == [1 + 0.5, 0, 8, 4, 8]
+    assert carried_over(days, spent, 0.0, np.array([3, 5, 8])).ravel().tolist() == [8, 0, 1]

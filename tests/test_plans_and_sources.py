@@ -27,6 +27,11 @@ def test_dense_plan_reads_airings_once_without_python(spark, sf001):
         assert node not in physical
 
 
+def test_category_sums_never_sort_the_log(spark, sf001):
+    physical = plan_text(jobs.daily_category_cost(spark, sf001))
+    assert "HashAggregate" in physical and "SortAggregate" not in physical
+
+
 def test_single_brand_filter_reaches_scan(spark, sf001):
     air = read_airings(spark, sf001).filter(F.col("brand_id") == 1)
     assert "EqualTo(brand_id,1)" in plan_text(air.select("airing_id"))

@@ -1,6 +1,7 @@
 """Laws the jobs promise: partition independence, batch-merge equivalence,
 restart after a stop, idempotent merges and invariants of the feature table."""
 
+import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spotmix.plans import exports, feature_reports, features
 from spotmix.session import shared_dir
-from spotmix.sources.store import SnapshotTable
+from spotmix.sources.store import AIRING_BUCKET, BRAND_BUCKET, BucketTable, SnapshotTable
 from spotmix.sources.tables import read_airings, read_kpi, read_media
 from spotmix.streaming.incremental import IncrementalFeatures, load_prints, loaded_in, merge_current, merge_new_loads
 
@@ -77,7 +78,7 @@ def test_incremental_features_follow_late_loads_and_changed_uploads(spark, input
 
 
 def test_feature_upsert_replaces_only_given_brands(spark, inputs, dense):
-    table = SnapshotTable(spark, shared_dir(spark, "upsert_test"))
+    table = BucketTable(spark, shared_dir(spark, "upsert_test"), BRAND_BUCKET)
     exports.upsert_features(table, dense, dense.select("brand_id"))
     brands = [r.brand_id for r in dense.select("brand_id").distinct().orderBy("brand_id").collect()]
     target, other = brands[0], brands[1]
@@ -152,3 +153,18 @@ def test_single_brand_leaves_out_airings_moved_to_another(spark, inputs):
     log = air.unionByName(moved).checkpoint()
     got = exports.features_single_brand(spark, log, kpi, media, brand, shared_dir(spark, "moved_test"))
     assert rows(got) == rows(features.features_dense(log, kpi, media).filter(F.col("brand_id") == brand))
+
+
+def test_a_batch_writes_only_the_buckets_it_touches(spark, sf001):
+    root = shared_dir(spark, "bucket_test")
+    airings = read_airings(spark, sf001)
+    merge_new_loads(spark, airings, root)
+    table = BucketTable(spark, root, AIRING_BUCKET)
+    before = table.meta()["layout"]["folders"]
+    # One made-up airing, loaded after all others.
+    row = airings.filter("airing_date IS NOT NULL").first().asDict()
+    new = spark.createDataFrame([row | {"airing_id": -5, "loaded_at": datetime.datetime(2027, 1, 1)}], airings.schema)
+    got = merge_new_loads(spark, airings.unionByName(new), root)
+    after = BucketTable(spark, root, AIRING_BUCKET).meta()["layout"]["folders"]
+    assert [b for b in after if after[b] != before.get(b)] == table.buckets(new)
+    assert got.count() == airings.select("airing_id").distinct().count() + 1
