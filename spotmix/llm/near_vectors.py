@@ -1,8 +1,12 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
 Each tree splits the vectors again and again by a random direction at the
-median; vectors within a margin of the split go to both sides. Vectors are
-compared only within leaves, in double precision, and links are united.
+median; vectors within a narrow margin of the split go to both sides. Vectors
+are compared only within leaves, in double precision, and links are united.
+
+The margin is narrow because a wide one copies vectors at every split, so that
+copies multiply with depth. What one tree misses another finds: trees are added
+until a linked pair is missed by all of them with probability MISS.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import sys
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +27,15 @@ from spotmix.llm.corpus import block_pairs, linked_labels, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TREES = 4
+MISS = 1e-6
+MARGIN = 0.25         # of the spread of a barely linked pair along a random direction
+PARTED = 0.8          # such a pair is parted by a split this often, times the share of vectors in its margin
 SAMPLE_ROWS = 50_000  # distinct vectors on which the splits are fitted; every vector is indexed
-LEAF_ROWS = 4_096     # a leaf is split further while more vectors than this are expected in it
+LEAF_ROWS = 4_096     # a leaf is split while more vectors of one label than this are expected in it
 BLOCK_ROWS = 4_096    # most vectors of one label and leaf that meet in one task
 
 
-def unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
+def unit_rows(vectors: list | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of one length as unit rows in double precision, and which of
     them have a direction at all."""
     x = np.array(vectors, np.float64)
@@ -38,23 +45,40 @@ def unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
     return x / np.where(usable, np.sqrt((x * x).sum(axis=1)), 1)[:, None], usable
 
 
-def grow(sample: np.ndarray, expected: float, margin: float, rng: np.random.Generator, leaves: list):
-    """A leaf number, or (direction, median, margin, low side, high side)."""
+def grow(sample: np.ndarray, expected: float, margin: float, rng: np.random.Generator, leaves: list,
+         together: float = 1.0):
+    """A leaf number, or (direction, median, margin, low side, high side).
+    ``leaves`` gets, per leaf, how probably a linked pair is still together."""
+    def leaf():
+        leaves.append(together)
+        return len(leaves) - 1
+
     if expected <= LEAF_ROWS or len(sample) < 32:
-        leaves.append(len(leaves))
-        return leaves[-1]
+        return leaf()
     direction = rng.normal(size=sample.shape[1])
     direction /= np.linalg.norm(direction)
     at = sample @ direction
     middle = float(np.median(at))
     sides = [sample[at <= middle + margin], sample[at >= middle - margin]]
     if max(map(len, sides)) > 0.95 * len(sample):  # copies that no direction parts
-        leaves.append(len(leaves))
-        return leaves[-1]
-    return (direction, middle, margin, *(grow(s, expected * len(s) / len(sample), margin, rng, leaves)
+        return leaf()
+    inside = max(1, len(sides[0]) + len(sides[1]) - len(sample)) / len(sample)
+    together *= max(0.01, 1 - PARTED * inside)
+    return (direction, middle, margin, *(grow(s, expected * len(s) / len(sample), margin, rng, leaves, together)
                                          for s in sides))
 
 
+def grow_forest(sample: np.ndarray, expected: float, cosine: float, rng: np.random.Generator) -> list:
+    """Trees with their numbers of leaves, as many as MISS asks for."""
+    margin = MARGIN * math.sqrt(2 * (1 - cosine) / sample.shape[1])
+    trees, missed = [], 1.0
+    while missed > MISS:
+        leaves: list = []
+        trees.append((grow(sample, expected, margin, rng, leaves), len(leaves)))
+        missed *= 1 - min(leaves)
+    return trees
+
+
 def route(node, x: np.ndarray, rows: np.ndarray, out: list) -> None:
     """Append (leaf, rows) for every leaf that ``rows`` of ``x`` fall in."""
     if not len(rows):
@@ -144,8 +168,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
     directly, ``component_id`` is the smallest id reachable. A null or zero
     vector, one with null or non-finite components, or one without a label is
     linked with nothing. Equal vectors are compared once, whatever their
-    number. A linked pair meets in no leaf of any tree with probability below
-    one in a million (64 dimensions, a dozen splits).
+    number. A linked pair meets in no leaf of any tree with probability MISS.
     """
     usable = F.expr(f"`{label_col}` IS NOT NULL AND size(`{vector_col}`) > 0 AND exists(`{vector_col}`, x -> x <> 0) "
                     f"AND forall(`{vector_col}`, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))")
@@ -157,16 +180,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "vector-classes")
 
     # The class is a hash, so the smallest ones are a random sample.
-    total = classes.count()
-    sample = [r[0] for r in classes.orderBy("class").limit(SAMPLE_ROWS).select("vector").collect()]
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    sample = classes.orderBy("class").limit(SAMPLE_ROWS).select("vector").toArrow().column("vector").combine_chunks()
+    lengths = pc.list_value_length(sample).to_numpy(zero_copy_only=False)
     forests, rng = {}, np.random.default_rng(seed)
-    for size in sorted({len(v) for v in sample}):
-        x, _ = unit_rows([v for v in sample if len(v) == size])
-        margin, trees = math.sqrt(2 * (1 - cosine) / size), []
-        for _ in range(TREES):
-            leaves: list = []
-            trees.append((grow(x, total * len(x) / len(sample), margin, rng, leaves), len(leaves)))
-        forests[size] = trees
+    for size in np.unique(lengths).tolist():
+        same = sample.filter(pa.array(lengths == size))
+        x, _ = unit_rows(same.flatten().to_numpy(zero_copy_only=False).reshape(len(same), size))
+        forests[size] = grow_forest(x, largest * len(x) / len(sample), cosine, rng)
     schema = f"class long, label {classes.schema['label'].dataType.simpleString()}, copies long, " \
              "length int, leaf int, leaves binary, vector binary"
     leaves = staged(classes.select("class", "label", "copies", "vector")
@@ -183,6 +204,6 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
     firsts = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     known = grouped.join(firsts, "group").select(
         "class", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return rows.select("id", "class").join(known, "class", "left").select(
-        "id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"))
+    alone = rows.filter("class IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    return rows.filter("class IS NOT NULL").select("id", "class").join(known, "class") \
+        .select("id", "n_links", "component_id").unionByName(alone)

@@ -2,7 +2,8 @@
 
 ORC keeps ids run-length encoded in stripes that are read in parallel, with
 row indexes and Bloom filters on the document id, so a reader that filters on
-``doc_id`` skips files, stripes and row groups by their metadata alone.
+``doc_id`` skips files, stripes and row groups by their metadata alone. Where
+each file begins in the corpus is stored once, in a small table beside them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from spotmix.llm.tokens import encoder, tokenizer_text
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STARTS = "_starts"  # Spark's readers skip folders whose names begin so
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(32 << 20),
@@ -43,16 +45,16 @@ def _encoded(definition: str, end_id: int):
                 ends = bounds + np.arange(len(bounds))
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), pa.array(np.full(rows.num_rows, part), pa.int32()),
-                    pa.array(at + ends[:-1], pa.int64()),
+                    pa.array(at + ends[:-1], pa.int64()), pa.array(np.diff(ends), pa.int32()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))],
-                    ["doc_id", "file", "file_start", "ids"])
+                    ["doc_id", "file", "file_start", "n_ids", "ids"])
                 at += int(ends[-1])
     return encode
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: str | None = None,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write ``doc_id, file, file_start, ids`` to a new folder ``path``.
+    """Write ``doc_id, file, file_start, n_ids, ids`` to a new folder ``path``.
 
     Files follow each other in ascending ``doc_id`` (null first, rows of one id
     by a hash of their text), ``file`` is their number and ``file_start`` the
@@ -68,18 +70,19 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, tokenizer: st
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("doc_id", "text") \
         .mapInArrow(_encoded(tokenizer_text(tokenizer, "word_bpe_49k.json"), end_id),
-                    f"doc_id {id_type}, file int, file_start long, ids array<int>") \
+                    f"doc_id {id_type}, file int, file_start long, n_ids int, ids array<int>") \
         .write.options(**ORC_OPTIONS).orc(path)
+    sizes = spark.read.orc(path).groupBy("file").agg(F.max(F.col("file_start") + F.col("n_ids")).alias("ids_in_file"))
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    sizes.select("file", F.coalesce(F.sum("ids_in_file").over(before), F.lit(0)).alias("base")) \
+        .write.parquet(f"{path}/{STARTS}")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The rows of :func:`write_token_files`, plus ``start``: the ids of all
     documents before each one. Filters on ``doc_id`` prune by metadata."""
-    rows = spark.read.orc(path)
-    sizes = rows.groupBy("file").agg(F.max(F.col("file_start") + F.size("ids")).alias("ids_in_file"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("file", F.coalesce(F.sum("ids_in_file").over(before), F.lit(0)).alias("base"))
-    return rows.join(F.broadcast(starts), "file") \
+    starts = spark.read.schema("file int, base long").parquet(f"{path}/{STARTS}")
+    return spark.read.orc(path).join(F.broadcast(starts), "file") \
         .withColumn("start", F.col("base") + F.col("file_start")).drop("base")  # one row per file
 
 
