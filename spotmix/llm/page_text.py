@@ -30,6 +30,7 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 _WORD = re.compile(r"[a-z]+")
 # Elements whose text is never shown as text, and elements without an end tag.
 _SILENT = frozenset("script style template noscript svg iframe object textarea select title head".split())
+_HOLDS = ("ul", "ol", "table", "dl", "div", "article", "section")  # what lies outside these is not ended from inside
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var".split())
@@ -37,19 +38,54 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 _ENDS = {**dict.fromkeys(["li"], ("li",)), **dict.fromkeys(["dt", "dd"], ("dt", "dd")),
          **dict.fromkeys(["td", "th"], ("td", "th")), "tr": ("tr",), "option": ("option",)}
 
-PATH, WORDS, FIGURES, HIDDEN = 192, 64, 6, 16
+WORDS, FIGURES, HIDDEN = 256, 6, 16
+UNKNOWN = 24  # places shared by the class and id words that the network has never been taught
 
 
-def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], float]]:
-    """(text, path, share of the text in links) of each non-empty block."""
-    found, parts, linked, stack, at = [], [], 0, [], 0
+def _place(name: str) -> int:
+    """The bit of a tag (``<p>``) or of a class or id word."""
+    known = _KNOWN.get(name)
+    return 1 << (zlib.crc32(name.encode()) % UNKNOWN if known is None else UNKNOWN + known)
+
+
+class _Open:
+    """The open elements at one point of a page. Looking one up, opening and
+    closing it take the same time at any depth."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.paths = [0]  # the bits of all tags and words from the root to each element
+        self.spots: dict[str, list[int]] = {}
+
+    def last(self, names: tuple[str, ...]) -> int:
+        return max((self.spots[n][-1] for n in names if self.spots.get(n)), default=-1)
+
+    def add(self, name: str, rest: str) -> None:
+        path = self.paths[-1] | _place(f"<{name}>")
+        for found in _NAMES.findall(rest) if rest else ():
+            for word in _WORD.findall(" ".join(found).lower()):
+                path |= _place(word)
+        self.spots.setdefault(name, []).append(len(self.names))
+        self.names.append(name)
+        self.paths.append(path)
+
+    def cut(self, spot: int) -> None:
+        while len(self.names) > spot:
+            self.spots[self.names.pop()].pop()
+            self.paths.pop()
+
+
+def blocks(page: str | None) -> list[tuple[str, int, float]]:
+    """(text, path, share of the text in links) of each non-empty block; the
+    path is a number with one bit for each tag and each class or id word on it."""
+    found, parts, linked, stack, at = [], [], 0, _Open(), 0
     page = page or ""
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, tuple(x for _, x in stack), min(1.0, linked / len(text))))
+            found.append((text, stack.paths[-1], min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -58,7 +94,7 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], float]]:
         text = page[at:match.start() if match else len(page)]
         if text:
             parts.append(text)
-            if any(name == "a" for name, _ in stack):
+            if stack.last(("a",)) >= 0:
                 linked += len(text)
         if not match:
             break
@@ -72,9 +108,8 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], float]]:
         if name not in _INLINE and name != "br":
             close()
         if ending:
-            spot = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if spot is not None:
-                del stack[spot:]
+            if (spot := stack.last((name,))) >= 0:
+                stack.cut(spot)
             continue
         if name in _SILENT and name != "head" and not rest.endswith("/"):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -82,36 +117,23 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], float]]:
             continue
         if name not in _INLINE:
             # A block-level tag ends an open paragraph; list items and cells end their like.
-            ends = _ENDS.get(name, ()) + ("p",)
-            spot = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ends
-                         or stack[i][0] in ("ul", "ol", "table", "dl", "div", "article", "section")), None)
-            if spot is not None and stack[spot][0] in ends:
-                del stack[spot:]
+            spot = stack.last(_ENDS.get(name, ()) + ("p",))
+            if spot > stack.last(_HOLDS):
+                stack.cut(spot)
         if name not in _VOID and not rest.endswith("/"):
-            words = " ".join(x for found_names in _NAMES.findall(rest) for x in found_names) if rest else ""
-            stack.append((name, f"{name} {words.lower()}"))
+            stack.add(name, rest)
     close()
     return found
 
 
-def _path_slots(path: tuple[str, ...]) -> np.ndarray:
-    """Slots of the tags and of the class and id words on a path."""
-    names = {word for step in path for word in
-             [f"<{step.split(' ')[0]}>", *_WORD.findall(step.partition(" ")[2])]}
-    return np.array([zlib.crc32(n.encode()) % PATH for n in sorted(names)], np.int64)
-
-
-def block_vectors(page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
+def block_vectors(page: list[tuple[str, int, float]]) -> np.ndarray:
     """One input row per block."""
-    slots, words = per_process("pages", "paths", dict), per_process("pages", "words", dict)
+    words = per_process("pages", "words", dict)
     out = np.zeros((len(page), PATH + WORDS + FIGURES), np.float32)
-    for i, (text, path, linked) in enumerate(page):
-        where = slots.get(path)
-        if where is None:
-            where = _path_slots(path)
-            if len(slots) < 50_000:
-                slots[path] = where
-        out[i, where] = 1
+    size = -(-PATH // 8)
+    bits = np.frombuffer(b"".join(path.to_bytes(size, "little") for _, path, _ in page), np.uint8).reshape(-1, size)
+    out[:, :PATH] = np.unpackbits(bits, axis=1, bitorder="little")[:, :PATH]
+    for i, (text, _, linked) in enumerate(page):
         found = text.lower().split()
         codes = []
         for word in found:
@@ -193,7 +215,7 @@ def label_blocks(pages: list[np.ndarray], model: dict) -> list[np.ndarray]:
         ahead, back = _padded([pages[i] for i in some])
         states = _joined(run_lstm(ahead, model["w0"], model["u0"]), run_lstm(back, model["w1"], model["u1"]),
                          [len(pages[i]) for i in some])
-        score = states @ model["v"]
+        score = states @ model["v"] + ahead @ model["s"]
         for k, i in enumerate(some):
             out[i] = score[:len(pages[i]), k] + model["b"][0]
     return out
@@ -212,24 +234,52 @@ _OTHER = {  # what surrounds an article: (tags, class or id words, phrases)
     "share": ("div ul", "share social tags buttons follow meta pagination", "share this tweet print next previous"),
 }
 _BODY = ("article main div section", "content post entry article main-content story text entry-content article-body body")
+_TAGS = ("html body nav header footer aside article main section div form p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody tr td "
+         "th blockquote pre figure figcaption details center a b i em strong span small code font").split()
+# Places of the tags and words that practice pages teach; all other words share a few.
+_KNOWN = {name: i for i, name in enumerate(dict.fromkeys(
+    [f"<{t}>" for t in _TAGS] + [w for _, words, _ in _OTHER.values() for w in _WORD.findall(words)] + _WORD.findall(_BODY[1])))}
+PATH = UNKNOWN + len(_KNOWN)
+
+
+# Frequent English words, which articles and what surrounds them share.
+_COMMON = ("the of and to in a is that for it was on are as with they at be this from have or by one had not but what all were "
+           "when we there can an your which their said if do will each about how up out them then many some so these would "
+           "other into has more two like see time could no make than first been its who now people my made over did down only "
+           "way find use may long little very after where most know our new").split()
 
 
 def practice_page(rng: random.Random) -> str:
-    """A made-up page: an article in one of many usual markups, with some of
-    the things that surround articles before and after it."""
+    """A made-up page: an article in any markup, telling or not, with some of
+    the things that surround articles before and after it. Those always have a
+    telling tag or name, as nothing else parts them from an article."""
     syllables = rng.choice(["th er on an re he in ed nd ha at en es of or", "de la que el ción os ar do as ra",
                             "sch en ein ung der ich keit ver ge zu", "le eau ou ment tion é ai la des re"]).split()
 
+    common = rng.choice([0, 0.3, 0.6])
+    shared = _COMMON + [w for _, _, phrases in _OTHER.values() for w in phrases.split()]
+
     def prose(low: int, high: int) -> str:
-        words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(rng.randint(low, high))]
-        if rng.random() < 0.1:
-            words = [w + rng.choice(["!!", "***", "###", "&amp;&amp;"]) for w in words]
+        words = [rng.choice(shared) if rng.random() < common else "".join(rng.choices(syllables, k=rng.randint(1, 4)))
+                 for _ in range(rng.randint(low, high))]
+        if rng.random() < 0.1:  # text full of signs
+            signs = [rng.choice("*#$%~=+|") * rng.randint(1, 4) for _ in range(3)] + ["&amp;", "&lt;", "&quot;"]
+            words = [w + rng.choice(signs) for w in words]
         return " ".join(words).capitalize() + rng.choice([".", ".", ".", "", "!", "?"])
 
     def named(tag: str, words: str, chance: float = 0.85) -> str:
         return f"<{tag} {rng.choice(['class', 'class', 'id'])}=\"{rng.choice(words.split())}\">" \
             if rng.random() < chance else f"<{tag}>"
 
+    def wrapped(inner: str, deepest: int) -> str:
+        """``inner`` in elements whose names tell nothing: grids, themes, numbers."""
+        for _ in range(rng.randint(0, deepest)):
+            name = "-".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 9)))
+                            for _ in range(rng.randint(1, 3))) + rng.choice(["", "-8", "_4711", " row", " x1 y2"])
+            inner = rng.choice([f'<div class="{name}">{inner}</div>', f'<div id="{name}">{inner}</div>', f"<div>{inner}</div>", f"<div>{inner}</div>",
+                                f'<section class="{name}">{inner}</section>', f"<center>{inner}</center>"])
+        return inner
+
     def other(kind: str) -> str:
         tags, words, phrases = _OTHER[kind]
         tag, phrases = rng.choice(tags.split()), phrases.split()
@@ -242,7 +292,7 @@ def practice_page(rng: random.Random) -> str:
             inner = " ".join(lines)
         else:
             inner = "".join(f"<{t}>{x}</{t}>" for x in lines for t in [rng.choice(["p", "div", "p", "h3"])])
-        return f"{named(tag, words, 0.4 if telling else 1.0)}{inner}</{tag}>"
+        return wrapped(f"{named(tag, words, 0.4 if telling else 1.0)}{inner}</{tag}>", 2)
 
     def body() -> str:
         out = [f"<h1>{_MARK}{prose(2, 10)}</h1>"] if rng.random() < 0.85 else []
@@ -250,8 +300,10 @@ def practice_page(rng: random.Random) -> str:
             kind = rng.random()
             if kind < 0.72:
                 inner = prose(1, 70)
-                inner = f"<b>{_MARK}{inner}<br>" if rng.random() < 0.15 else _MARK + inner
-                out.append(f"<p>{inner}" + ("</p>" if rng.random() < 0.85 else ""))
+                tag = rng.choice(["b", "i", "em", "strong", "span", "font"])  # not always closed
+                inner = f"<{tag}>{_MARK}{inner}" + rng.choice(["", "<br>", f"</{tag}>"]) if rng.random() < 0.2 else _MARK + inner
+                shape = rng.random()
+                out.append(f"<div>{inner}</div>" if shape < 0.1 else f"<p>{inner}" + ("</p>" if shape < 0.87 else ""))
             elif kind < 0.8:
                 out.append(f"<h2>{_MARK}{prose(1, 7)}</h2>")
             elif kind < 0.88:
@@ -265,17 +317,21 @@ def practice_page(rng: random.Random) -> str:
         if rng.random() < 0.05:
             out += rng.choices(out, k=20) if out else []
         tags, words = _BODY
-        tag = rng.choice(tags.split())
-        return f"{named(tag, words, 0.3 if tag in ('article', 'main') else 1.0)}{''.join(out)}</{tag}>"
+        tag, inner = rng.choice(tags.split()), "".join(out)
+        if rng.random() < 0.5:
+            inner = f"{named(tag, words, 0.3 if tag in ('article', 'main') else 0.9)}{inner}</{tag}>"
+        return wrapped(inner, 3)
 
     kinds = list(_OTHER)
     before = [other(k) for k in rng.sample(["menu", "header", "notice", "advert", "sidebar", "form"], rng.randint(0, 4))]
     after = [other(k) for k in rng.sample(kinds, rng.randint(0, 5))]
-    page = "".join([*before, body() if rng.random() < 0.97 else "", *after])
-    return f"<div class=\"{rng.choice(['page', 'wrapper', 'container'])}\">{page}</div>" if rng.random() < 0.4 else page
+    if rng.random() < 0.2:
+        before, after = [], []
+    page = wrapped("".join([*before, body() if rng.random() < 0.97 else "", *after]), 2)
+    return f"<html><head><title>{prose(1, 8)}</title></head><body>{page}</body></html>" if rng.random() < 0.6 else page
 
 
-def train(pages: int = 2_500, epochs: int = 8, seed: int = 5) -> dict:
+def train(pages: int = 4_000, epochs: int = 8, seed: int = 5) -> dict:
     """Weights fitted on practice pages by backpropagation through time."""
     source, rng = random.Random(seed), np.random.default_rng(seed)
     inputs, truth = [], []
@@ -285,26 +341,27 @@ def train(pages: int = 2_500, epochs: int = 8, seed: int = 5) -> dict:
             inputs.append(block_vectors([(t.replace(_MARK, "") or "-", p, linked) for t, p, linked in found]))
             truth.append(np.array([_MARK in t for t, _, _ in found], np.float32))
     size = PATH + WORDS + FIGURES
-    model = {"v": rng.normal(0, 0.3, 2 * HIDDEN), "b": np.zeros(1)}
+    # Besides its states the network weighs a block's own inputs.
+    model = {"v": rng.normal(0, 0.3, 2 * HIDDEN), "s": np.zeros(size), "b": np.zeros(1)}
     for k in "01":
         model[f"w{k}"], model[f"u{k}"] = rng.normal(0, 0.15, (size, 4 * HIDDEN)), rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN))
     model = {k: v.astype(np.float32) for k, v in model.items()}
     speed, scale = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
-    step, last = 0, epochs * -(-pages // 32)
+    step, last = 0, epochs * -(-pages // 16)
     for _ in range(epochs):
         order = sorted(range(pages), key=lambda i: len(inputs[i]) + rng.random() * 6)
-        batches = [order[i:i + 32] for i in range(0, pages, 32)]
+        batches = [order[i:i + 16] for i in range(0, pages, 16)]
         for b in rng.permutation(len(batches)):
             some = batches[b]
-            # Some path words are hidden at random, so that words and neighbours count too.
-            seen = [inputs[i] * np.append(rng.random(PATH) > 0.15, np.ones(WORDS + FIGURES)).astype(np.float32)
-                    for i in some]
+            # The words of some pages and a few steps of all paths are hidden, so that neither counts alone.
+            seen = [inputs[i] * np.concatenate([rng.random(PATH) > 0.03, np.full(WORDS, rng.random() > 0.4),
+                                                np.ones(FIGURES)]).astype(np.float32) for i in some]
             sizes = [len(x) for x in seen]
             ahead, back = _padded(seen)
             kept: tuple[list, list] = ([], [])
             states = _joined(run_lstm(ahead, model["w0"], model["u0"], kept[0]),
                              run_lstm(back, model["w1"], model["u1"], kept[1]), sizes)
-            error = _sigmoid(states @ model["v"] + model["b"])
+            error = _sigmoid(states @ model["v"] + ahead @ model["s"] + model["b"])
             for k, i in enumerate(some):
                 error[:sizes[k], k] -= truth[i]
                 error[sizes[k]:, k] = 0
@@ -313,7 +370,7 @@ def train(pages: int = 2_500, epochs: int = 8, seed: int = 5) -> dict:
             d_back = np.zeros_like(d_states[..., HIDDEN:])
             for k, n in enumerate(sizes):
                 d_back[:n, k] = d_states[:n, k, HIDDEN:][::-1]
-            gradients = {"v": np.einsum("tb,tbh->h", error, states), "b": error.sum(keepdims=True)[0]}
+            gradients = {"v": np.einsum("tb,tbh->h", error, states), "s": np.tensordot(error, ahead, 2), "b": error.sum(keepdims=True)[0]}
             gradients["w0"], gradients["u0"] = _lstm_gradients(ahead, model["u0"], kept[0], d_states[..., :HIDDEN])
             gradients["w1"], gradients["u1"] = _lstm_gradients(back, model["u1"], kept[1], d_back)
             step += 1
@@ -326,14 +383,14 @@ def train(pages: int = 2_500, epochs: int = 8, seed: int = 5) -> dict:
 
 
 def main_texts(pages: list[str | None], model: dict) -> list[str]:
-    """The content blocks of each page, joined by line ends. Equal blocks of a
-    page follow the first of them, so long repetitions are kept or left whole."""
-    found = [blocks(p) for p in pages]
-    out = []
+    """The content blocks of each page, joined by line ends. Copies of a block
+    in one place of a page are judged together, by their mean score."""
+    found, out = [blocks(p) for p in pages], []
     for page, scores in zip(found, label_blocks([block_vectors(f) for f in found], model)):
-        first: dict = {}
-        out.append("\n".join(text for (text, path, _), score in zip(page, scores.tolist())
-                             if first.setdefault((text, path), score) > 0))
+        total: dict = {}
+        for (text, path, _), score in zip(page, scores.tolist()):
+            total[text, path] = total.get((text, path), 0.0) + score
+        out.append("\n".join(text for text, path, _ in page if total[text, path] > 0))
     return out
 
 
