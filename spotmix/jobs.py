@@ -199,6 +199,10 @@ def daypart_features(spark: SparkSession, root: str) -> DataFrame:
                           table_dir(spark, "daypart_features", root))
 
 
+def features_by_cut_setting(spark: SparkSession, root: str) -> DataFrame:
+    return ct.features_by_cut(_air(spark, root), _by_config(spark, root), ct.cut_settings(tb.read_configs(spark, root)))
+
+
 # --- reports over the airing log ------------------------------------------
 
 def _air(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotmix import jobs
+from spotmix.plans.cuts import features_by_cut
 from spotmix.plans.features import features_dense
 from spotmix.operators.config import config_audit
 from spotmix.operators.airings import current_airings
@@ -184,3 +185,25 @@ def test_airing_and_kpi_csv_round_trip(spark, data_dir, tmp_path):
     _write_csv(kpi.withColumnRenamed("date_text", "Date"), str(tmp_path / "kpi"))
     back = read_kpi_csv(spark, str(tmp_path / "kpi"))
     assert back.exceptAll(kpi).count() == 0 and kpi.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("cut", ["ad_length", "daypart"])
+def test_segments_of_a_cut_add_up_and_match_the_cut_tables(spark, sf001, cut):
+    """Every brand is given the cut here; brands on cost must equal the tables cut for all."""
+    airings = read_airings(spark, sf001)
+    by_settings = jobs.features_by_brand_config(spark, sf001)
+    cuts = by_settings.select("brand_id").distinct().withColumn("cut", F.lit(cut))
+    got = features_by_cut(airings, by_settings, cuts).toPandas()
+    total, parts = got[got.cut == "total"], got[got.cut == cut]
+    assert len(total) == by_settings.count() and set(parts.brand_id) == set(total.brand_id)
+    raws = ["local_cover_up_raw", "program_raw", "satellite_variable_raw", "national_raw"]
+    added = parts.groupby(["brand_id", "date"])[raws].sum().sort_index()
+    assert np.allclose(added, total.set_index(["brand_id", "date"])[raws].sort_index(), atol=1e-6)
+    on_cost = parts[parts.measure == "cost"].fillna({"segment": "none"}).set_index(["brand_id", "date", "segment"]).sort_index()
+    if cut == "daypart":
+        want = jobs.daypart_features(spark, sf001).toPandas().fillna({"daypart": "none"}) \
+            .set_index(["brand_id", "date", "daypart"]).national_raw
+    else:
+        wide = jobs.ad_length_features(spark, sf001).toPandas().set_index(["brand_id", "date"])
+        want = wide[[f"national_{x}_raw" for x in ("15", "30", "60", "other")]].rename(columns=lambda c: c.split("_")[1]).stack()
+    assert len(on_cost) and np.allclose(on_cost.national_raw, want.loc[list(on_cost.index)])
