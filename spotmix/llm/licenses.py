@@ -3,8 +3,10 @@
 A logistic regression on one- to three-word runs, fitted here on the wording
 of common licences, names the family of a passage or calls it unknown. The
 passage must then share its wording with that family's texts. Passages are the
-surroundings of words that speak for a family, wherever they stand in a line, so
-the prose around a statement does not count against it.
+surroundings of words that speak for a family, wherever they stand in a paragraph,
+so the prose around a statement does not count against it. Whole sentences with a
+licence word, and the clauses of each passage, are judged on their own too: a full
+licence text is known by its sentences, and "MIT or Apache-2.0" names both.
 """
 
 from __future__ import annotations
@@ -26,7 +28,15 @@ from spotmix.llm.corpus import staged
 TEMPLATES = {
     "MIT": ["released under the mit license", "licensed under the mit license", "mit license", "spdx license identifier mit",
             "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-            "documentation files the software to deal in the software without restriction"],
+            "documentation files the software to deal in the software without restriction including without limitation the "
+            "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+            "persons to whom the software is furnished to do so subject to the following conditions",
+            "the above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+            "the software",
+            "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+            "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or "
+            "copyright holders be liable for any claim damages or other liability whether in an action of contract tort or "
+            "otherwise arising from out of or in connection with the software or the use or other dealings in the software"],
     "Apache-2.0": ["licensed under the apache license version 2.0", "apache license version 2.0", "apache 2.0 license",
                    "spdx license identifier apache-2.0", "you may not use this file except in compliance with the license",
                    "unless required by applicable law or agreed to in writing software distributed under the license is "
@@ -35,7 +45,10 @@ TEMPLATES = {
             "gnu general public license version 3", "gnu general public license",
             "this work is licensed under the gnu general public license", "released under the gpl license",
             "spdx license identifier gpl-3.0", "you can redistribute it and or modify it under the terms of the gnu general "
-            "public license as published by the free software foundation either version 3 of the license"],
+            "public license as published by the free software foundation either version 3 of the license",
+            "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+            "warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details",
+            "you should have received a copy of the gnu general public license along with this program"],
     "LGPL": ["gnu lesser general public license version 3", "licensed under the gnu lesser general public license",
              "gnu library general public license", "spdx license identifier lgpl-2.1", "released under the lgpl license",
              "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by "
@@ -46,7 +59,14 @@ TEMPLATES = {
              "the free software foundation either version 3 of the license"],
     "BSD": ["licensed under the bsd license", "bsd 3-clause license", "bsd 2-clause license", "spdx license identifier bsd-3-clause",
             "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-            "following conditions are met", "redistributions of source code must retain the above copyright notice"],
+            "following conditions are met", "redistributions of source code must retain the above copyright notice",
+            "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+            "disclaimer in the documentation and or other materials provided with the distribution",
+            "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+            "products derived from this software without specific prior written permission",
+            "this software is provided by the copyright holders and contributors as is and any express or implied warranties are "
+            "disclaimed in no event shall the copyright holder or contributors be liable for any direct indirect incidental "
+            "special exemplary or consequential damages"],
     "MPL": ["mozilla public license version 2.0", "subject to the terms of the mozilla public license",
             "spdx license identifier mpl-2.0", "licensed under the mozilla public license"],
     "CC-BY": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license",
@@ -60,7 +80,8 @@ TEMPLATES = {
 }
 # Short names, which stand alone or after words such as those in FRAMES.
 NAMES = {
-    "MIT": ["mit license", "mit licence", "mit lizenz", "licencia mit", "expat license", "license mit"],
+    "MIT": ["mit license", "mit licence", "mit lizenz", "licencia mit", "expat license", "license mit",
+            "licensed under mit", "dual licensed mit", "released under mit", "available under mit"],
     "Apache-2.0": ["apache 2.0", "apache license 2.0", "apache lizenz 2.0", "licencia apache 2.0", "apache license"],
     "GPL": ["gpl", "gpl version 3", "gpl 3.0 or later", "gpl 2.0 only", "gplv3", "gplv2", "gnu gpl", "licencia gpl", "gpl lizenz"],
     "LGPL": ["lgpl", "lgpl version 3", "lgpl 2.1 or later", "lgpl 3.0 only", "lgplv3", "gnu lgpl"],
@@ -88,12 +109,25 @@ OTHERS = ["all rights reserved copyright by the author", "copyright notice", "yo
           "bsd is an operating system", "mit researchers found", "ich gehe mit dir", "sie kommt mit der bahn und mit dem rad", "he studied physics at mit", "the apache helicopter",
           "an engine of 50 cc by honda", "250 cc by yamaha", "version 2.0 was released", "distributed under the trees", "published under the name",
           "lizenziert unter eigenen bedingungen", "publicado bajo licencia de la editorial", "licensed under a patent",
-          "dedicated to the public", "open to the general public", "software distributed by the vendor"]
+          "dedicated to the public", "open to the general public", "software distributed by the vendor",
+          # Licences of no family here.
+          "eclipse public license 2.0", "licensed under the eclipse public license version 2.0", "european union public licence",
+          "boost software license version 1.0", "artistic license 2.0", "licensed under the zlib license", "isc license",
+          "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+          "this software is provided as is without any express or implied warranty in no event will the authors be held liable "
+          "for any damages arising from the use of this software"]
+# With an invented word in place of one of these, a wording names a licence nobody
+# taught: it counts as unknown, however much the rest of it sounds like the family's.
+OWN_NAMES = frozenset(["mit", "expat", "apache", "mozilla", "mpl", "bsd"])
 UNKNOWN = "unknown"
 FAMILIES = [*TEMPLATES, UNKNOWN]
 # A paragraph with one of these words that states no family counts as unknown.
 KEY_WORDS = (r"(?i)licen[sc]e|copyright|permission|redistribut|public domain|creative commons|spdx|warranties|"
              r"lizen[sz]|licencia|urheberrecht|derechos de autor|\b[al]?gpl|\bcc[ -]by[ -](?:sa|nc|nd|[0-9])|\bcc0\b")
+# "Copyright (c) 2024 Jane Doe" names an owner, not a licence.
+OWNER_LINE = r"(?i)^\W*copyright\W+(?:c\W+)?[12][0-9]{3}[^.\n]*[.]?\s*$"
+# What separates the licences of a list.
+BETWEEN = r"\s*[,;/&|+]\s*|\s+(?:and|or|und|oder|sowie|y|o|et|ou)(?:/or)?\s+"
 LETTER = "a-zß-öø-ÿ"
 WORD = f"cc0|[{LETTER}]+|[0-9]+(?:[.][0-9]+)*"
 FILLER = frozenset("the of and a to in is for on with this work text file project de la der die und le et by under or it "
@@ -130,7 +164,10 @@ def license_model() -> list[dict]:
 
     def examples(each: int) -> list[tuple[set[str], int]]:
         texts = [(t, y) for y, family in enumerate(wording) for t in wording[family]]
+        named = len(texts)
         texts += [(t, len(TEMPLATES)) for t in OTHERS for _ in range(4)]
+        texts += [(" ".join(f"unheard{rng.random()}".replace(".", "") if word in OWN_NAMES else word for word in t.split()),
+                   len(TEMPLATES)) for t, _ in texts[:named] if not OWN_NAMES.isdisjoint(t.split())]
         return [(_grams(excerpt(t)), y) for t, y in texts for _ in range(each)]
 
     training, held = examples(5), examples(2)
@@ -198,20 +235,27 @@ def find_licenses(docs: DataFrame, min_probability: float = 0.5, min_shared: flo
     ``n_statements`` (paragraphs that state one) and ``n_unknown`` (paragraphs
     with licence words that state none of the families).
 
-    Paragraphs are lines. A family is accepted with a probability of
+    Paragraphs end at blank lines, or at every line's end in a text without blank
+    lines. A family is accepted with a probability of
     ``min_probability`` when ``min_shared`` of the passage's telling words that
     the model knows stand in that family's texts. A null text states nothing.
     """
     spark, count = docs.sparkSession, len(FAMILIES)
     anchor, passage = family_pattern(), F.lit(passage_pattern())
-    sentences = lambda line: F.filter(F.split(line, r"(?<=[.!?])\s+"), lambda s: s.rlike(anchor))
+    sentences = lambda line: F.filter(F.split(line, r"(?<=[.!?])\s+"), lambda s: s.rlike(anchor) | s.rlike(KEY_WORDS))
+    clauses = lambda p: F.filter(F.split(p, BETWEEN), lambda c: c.rlike(anchor))
     passages = lambda line: F.flatten(F.transform(
-        sentences(line), lambda s: F.regexp_extract_all(s, passage, F.lit(0))))
-    lines = F.filter(F.split(F.lower(F.coalesce(text_col, F.lit(""))), "\n"),
-                     lambda line: line.rlike(KEY_WORDS) | line.rlike(anchor))
+        F.flatten(F.transform(sentences(line), lambda s: F.concat(
+            F.when(s.rlike(KEY_WORDS), F.array(s)).otherwise(F.array().cast("array<string>")),
+            F.regexp_extract_all(s, passage, F.lit(0))))),
+        lambda p: F.array_union(F.array(p), clauses(p))))
+    text, blank = F.lower(F.coalesce(text_col, F.lit(""))), r"\n[ \t\r]*\n"
+    has_key = lambda line: line.rlike(KEY_WORDS) & ~line.rlike(OWNER_LINE)
+    lines = F.filter(F.when(text.rlike(blank), F.split(text, blank)).otherwise(F.split(text, "\n")),
+                     lambda line: has_key(line) | line.rlike(anchor))
     rows = staged(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        F.transform(lines, lambda line: F.struct(line.rlike(KEY_WORDS).alias("key"), passages(line).alias("passages")))
+        F.transform(lines, lambda line: F.struct(has_key(line).alias("key"), passages(line).alias("passages")))
         .alias("lines")), "license-passages")
     parts = rows.select("row", F.posexplode("lines").alias("line", "found")) \
         .select("row", "line", "found.key", F.posexplode("found.passages").alias("part", "text"))
