@@ -1,13 +1,14 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive
 estimation.
 
-Words fall into a fixed number of classes: the most frequent words have one
-each, the others share classes by their last letters. The network predicts
-the class of the next token from the two before it; within its class a word
-has its add-one share of the counts. What the corpus teaches, word counts and
-class trigrams, is counted over all training texts. The classes being few,
-one batch of matrix products gives the normaliser of every possible context,
-so each token's log-probability is normalised exactly.
+The frequent words have vectors of their own; the others share ENDINGS classes by
+their last letters. The network predicts the next token from the vectors of the
+two before it; within a shared class a word has its add-one share of the counts.
+Every training text takes part: each task trains on its own texts, and Spark
+averages the tasks' vectors after every round, so that words, contexts and
+training steps all grow with the corpus. Since the two context tokens add up in
+the exponent, one product of two matrices gives the normaliser of every possible
+pair, and each token's log-probability is normalised exactly.
 """
 
 from __future__ import annotations
@@ -19,19 +20,24 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotmix.llm.corpus import staged
+from spotmix.llm.corpus import per_process, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END, START = 0, 1      # classes of the text's end and of what precedes a text
-TOP_WORDS = 62         # frequent words with a class of their own
-ENDINGS = 64           # classes of all other words, by a hash of their last two bytes
-CLASSES = 2 + TOP_WORDS + ENDINGS
+ENDINGS = 64           # classes of all words without a vector, by a hash of their last two bytes
+OWN_WORDS = 1_470      # most words with a vector: a worker holds three tables of their number squared, 28 MB
+OWN_COUNT = 20         # how often a word must stand in the training texts to get one
 FREQUENT = 100_000     # words whose counts are sent to every task; the rest are joined
-DIMENSIONS, NOISE = 24, 12
+DIMENSIONS, NOISE = 16, 256  # noise words are drawn anew for each batch of tokens
+LEAST_STEPS = 150      # a task with fewer batches than this in a round goes over them again
+LOG_10 = float(np.log(10))
+ROUNDS = 3             # each round trains on its own part of the texts, then averages
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -39,14 +45,14 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def ending_class(word: bytes) -> int:
-    return 2 + TOP_WORDS + zlib.crc32(word[-2:]) % ENDINGS
+    return 2 + zlib.crc32(word[-2:]) % ENDINGS
 
 
 class Classes(dict):
     """Word -> class; words of their own class are given."""
 
     def __init__(self, top: list[bytes], keep: int = 200_000):
-        super().__init__({word: 2 + i for i, word in enumerate(top)})
+        super().__init__({word: 2 + ENDINGS + i for i, word in enumerate(top)})
         self.room = keep
 
     def __missing__(self, word: bytes) -> int:
@@ -80,73 +86,98 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_trigrams(texts: DataFrame, top: list[bytes]) -> np.ndarray:
-    """How often each class follows each pair of classes: CLASSES ** 3 counts
-    at most, whatever the corpus."""
-    def count(batches):
-        classes, total = Classes(top), np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            codes = []
-            for text in batch.column("text").to_pylist():
-                c = classes.of(words_of(text))
-                codes.append((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:])
-            if codes:
-                some, n = np.unique(np.concatenate(codes), return_counts=True)
-                total[some] += n
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), pa.array(total[some], pa.int64())], ["code", "n"])
+def started(unigram: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
+    """An untrained model: small vectors, and biases that give the unigram shares."""
+    rng = np.random.default_rng(seed)
+    tables = {name: rng.normal(0, 0.1, (len(unigram), DIMENSIONS)) for name in ("near", "far", "target")}
+    return {k: v.astype(np.float32) for k, v in {**tables, "bias": np.log(unigram)[:, None]}.items()}
 
-    found = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(CLASSES ** 3)
-    out[found["code"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(CLASSES, CLASSES, CLASSES)
 
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of ``values`` in each."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    return rows[first], np.add.reduceat(values[order], first)
 
-def train(trigrams: np.ndarray, steps: int = 2_000, batch: int = 2_048, seed: int = 3) -> np.ndarray:
-    """log10 P(class | two classes before) after noise-contrastive estimation.
 
-    Tokens are drawn from the counts with their contexts; each must be told
-    from NOISE classes drawn from the unigram distribution.
-    """
-    rng = np.random.default_rng(seed)
-    flat = trigrams.ravel()
-    unigram = trigrams.sum((0, 1)) + 1e-3
-    noise = (unigram / unigram.sum()).astype(np.float32)
-    log_noise, tokens = np.log(noise * NOISE), np.cumsum(flat)
-    p = {"near": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)), "far": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),
-         "target": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)), "bias": np.log(noise)}
-    p = {k: v.astype(np.float32) for k, v in p.items()}
-    speed = {k: np.full_like(v, 1e-6) for k, v in p.items()}
-    noise_sum = np.cumsum(noise)
-    for step in range(steps if tokens[-1] else 0):
-        code = np.searchsorted(tokens, rng.random(batch) * tokens[-1], "right").clip(max=len(flat) - 1)
-        a, b, k = code // CLASSES ** 2, code // CLASSES % CLASSES, code % CLASSES
-        context = p["far"][a] + p["near"][b]
-        drawn = np.searchsorted(noise_sum, rng.random((batch, NOISE)) * noise_sum[-1]).clip(max=CLASSES - 1)
-        seen = np.concatenate([k[:, None], drawn], 1)
-        target = p["target"][seen]
-        score = np.einsum("bd,bnd->bn", context, target) + p["bias"][seen] - log_noise[seen]
-        error = 1 / (1 + np.exp(-score.clip(-30, 30)))
-        error[:, 0] -= 1
-        d_context = np.einsum("bn,bnd->bd", error, target) / batch
-        # Sums per class as matrix products with one-hot rows.
-        rows = np.arange(batch)
-        per_class = np.zeros((batch, CLASSES), np.float32)
-        np.add.at(per_class, (rows[:, None], seen), error / batch)
-        far, near = np.zeros((2, CLASSES, batch), np.float32)
-        far[a, rows] = near[b, rows] = 1
-        gradients = {"target": per_class.T @ context, "bias": per_class.sum(0),
-                     "far": far @ d_context, "near": near @ d_context}
-        rate = np.float32(0.1 * (1 - step / steps) + 0.002)
-        for name, g in gradients.items():
-            speed[name] += g * g
-            p[name] -= rate * g / np.sqrt(speed[name])
-    # Every pair of classes is a row of one batch of matrix products.
-    far, near = p["far"].astype(float) @ p["target"].T, p["near"].astype(float) @ p["target"].T
-    logits = far[:, None] + near[None] + p["bias"]
-    logits[..., START] = -np.inf  # nothing predicts the start
-    top = logits.max(-1, keepdims=True)
-    return ((logits - top - np.log(np.exp(logits - top).sum(-1, keepdims=True))) / np.log(10)).astype(np.float32)
+class Trainer:
+    """Noise-contrastive estimation: each token must be told from NOISE classes
+    drawn from the unigram distribution."""
+
+    def __init__(self, model: dict[str, np.ndarray], unigram: np.ndarray, rate: float, seed: int = 5):
+        self.p = {name: table.copy() for name, table in model.items()}
+        self.speed = {name: np.full_like(table, 1e-4) for name, table in model.items()}
+        self.log_noise = np.log(unigram * NOISE).astype(np.float32)
+        self.steps, self.rate, self.rng = np.cumsum(unigram), np.float32(rate), np.random.default_rng(seed)
+
+    def _move(self, name: str, rows: np.ndarray, gradient: np.ndarray) -> None:
+        rows, gradient = _row_sums(rows, gradient)
+        self.speed[name][rows] += gradient * gradient
+        self.p[name][rows] -= self.rate * gradient / np.sqrt(self.speed[name][rows])
+
+    def learn(self, a: np.ndarray, b: np.ndarray, k: np.ndarray) -> None:
+        """One step on tokens ``k`` after the pairs ``a, b``."""
+        p = self.p
+        noise = np.searchsorted(self.steps, self.rng.random(NOISE) * self.steps[-1]).clip(max=len(self.steps) - 1)
+        context, own, drawn = p["far"][a] + p["near"][b], p["target"][k], p["target"][noise]
+        right = (context * own).sum(1) + p["bias"][k, 0] - self.log_noise[k]
+        wrong = context @ drawn.T + p["bias"][noise, 0] - self.log_noise[noise]
+        right = -1 / (1 + np.exp(right.clip(-30, 30))) / len(k)
+        wrong = 1 / (1 + np.exp(-wrong.clip(-30, 30))) / len(k)
+        d_context = right[:, None] * own + wrong @ drawn
+        seen = np.concatenate([k, noise])
+        self._move("target", seen, np.concatenate([right[:, None] * context, wrong.T @ context]))
+        self._move("bias", seen, np.concatenate([right, wrong.sum(0)])[:, None])
+        self._move("far", a, d_context)
+        self._move("near", b, d_context)
+
+    def learn_all(self, a: np.ndarray, b: np.ndarray, k: np.ndarray, batch: int) -> int:
+        """Steps on all tokens in random order, ``batch`` at a time; their number."""
+        order = self.rng.permutation(len(k))
+        for at in range(0, len(k), batch):
+            part = order[at:at + batch]
+            self.learn(a[part], b[part], k[part])
+        return -(-len(k) // batch)
+
+
+def train(texts: DataFrame, top: list[bytes], unigram: np.ndarray, batch: int = 1_024) -> dict[str, np.ndarray]:
+    """The model after ROUNDS rounds over the columns ``round, text``. A round's
+    tasks start from the same vectors; what they learned is averaged by tokens,
+    within Spark, so only one model reaches the driver."""
+    model = started(unigram)
+    for number in range(ROUNDS):
+        def learn(batches, model=model, rate=0.1 / (1 + number)):
+            classes, trainer, tokens, steps, few = Classes(top), Trainer(model, unigram, rate), 0, 0, []
+            for some in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+                codes = [classes.of(words_of(text)) for text in some.column("text").to_pylist()]
+                a, b, k = (np.concatenate([c[i:len(c) - 2 + i] for c in codes]) for i in range(3))
+                steps += trainer.learn_all(a, b, k, batch)
+                few = [*few, (a, b, k)] if steps < LEAST_STEPS else []
+                tokens += len(k)
+            while few and steps < LEAST_STEPS:
+                steps += sum(trainer.learn_all(*tokens_of, batch) for tokens_of in few)
+            if tokens:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(model)), pa.array([trainer.p[name].ravel() for name in model], pa.list_(pa.float64())),
+                     pa.array([float(tokens)] * len(model))], ["name", "vector", "tokens"])
+
+        learned = texts.filter(F.col("round") == number).select("text") \
+            .mapInArrow(learn, "name string, vector array<double>, tokens double").groupBy("name") \
+            .agg(vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("tokens"))).alias("vector")).toArrow()
+        for name, vector in zip(learned["name"].to_pylist(), learned["vector"]):
+            model = {**model, name: vector.values.to_numpy().astype(np.float32).reshape(model[name].shape)}
+    return model
+
+
+def prediction_tables(model: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``far, near, total`` with log P(k | a, b) = far[a, k] + near[b, k] - total[a, b]."""
+    far = model["far"] @ model["target"].T
+    near = model["near"] @ model["target"].T + model["bias"][:, 0]
+    near[:, START] = -np.inf  # nothing predicts the start
+    far -= far.max(1, keepdims=True)
+    near -= near.max(1, keepdims=True)
+    return far, near, np.log(np.exp(far) @ np.exp(near).T + np.float32(1e-37))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,29 +192,35 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
                        F.coalesce(training, F.lit(False)).alias("training"))
-    learning = rows.filter("training").select("text")
-    counts = staged(count_words(learning), "word-counts")
+    learning = rows.filter("training").select(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)).alias("round"), "text")
+    counts = staged(count_words(learning.select("text")), "word-counts")
     most = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = list(zip(most["word"].to_pylist(), most["n"].to_pylist()))
-    top = [word for word, _ in frequent[:TOP_WORDS]]
-    trigrams = count_trigrams(learning, top)
-    predicted = train(trigrams)
+    top = [word for word, n in frequent[:OWN_WORDS] if n >= OWN_COUNT]
+    own = len(top)
 
     # Tokens, distinct words and their sums; the end token is one more word.
-    ends = int(trigrams[..., END].sum())
+    ends = learning.count()
     ending = F.crc32(F.expr("substring(word, greatest(length(word) - 1, 1), 2)")) % ENDINGS
     per_class = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     train_tokens = ends + sum(r.n for r in per_class)
     distinct = (ends > 0) + sum(r.words for r in per_class)
-    size = np.ones(CLASSES)  # the add-one size of each shared class
-    for r in per_class:
-        size[2 + TOP_WORDS + r.ending] = r.n + r.words + 1
-    for word, n in frequent[:TOP_WORDS]:
+    size, unigram = np.ones(2 + ENDINGS + own), np.full(2 + ENDINGS + own, 0.5)
+    for r in per_class:  # the add-one size of each shared class
+        size[2 + r.ending], unigram[2 + r.ending] = r.n + r.words + 1, r.n + 0.5
+    for i, (word, n) in enumerate(frequent[:own]):
         size[ending_class(word)] -= n + 1
+        unigram[ending_class(word)] -= n
+        unigram[2 + ENDINGS + i] = n
+    unigram[END] += ends
+    model = train(learning, top, unigram / unigram.sum())
     log_size = np.log10(size)
     unit, end_score = float(np.log10(train_tokens + distinct + 1)), float(np.log10(ends + 1))
 
+    model_id = zlib.crc32(b"".join(table.tobytes() for table in model.values()))
+
     def score(batches):
+        far, near, total = per_process(f"language model {model_id}", "tables", lambda: prediction_tables(model))
         classes, known = Classes(top), {word: (i, n) for i, (word, n) in enumerate(frequent)}
         logs = np.log10(np.array([n for _, n in frequent] + [0], float) + 1)
         spots = {word: i for word, (i, _) in known.items()}
@@ -195,8 +232,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 c = classes.of(words)
                 spot = np.fromiter((spots.get(w, -1) for w in words), np.int64, len(words))
                 missing = np.flatnonzero(spot < 0)
-                shared = spot >= TOP_WORDS
-                value = predicted[c[:-2], c[1:-1], c[2:]].sum(dtype=float) - log_size[c[2:]].sum()
+                shared = spot >= own
+                a, b, k = c[:-2], c[1:-1], c[2:]
+                value = (far[a, k] + near[b, k] - total[a, b]).sum(dtype=float) / LOG_10 - log_size[k].sum()
                 found = Counter(words[i] for i in missing.tolist())
                 rare.append([{"word": w, "times": n} for w, n in found.items()])
                 out.append((len(words) + 1, len(words) - len(missing) + (ends > 0), logs[spot].sum(),
