@@ -184,11 +184,13 @@ def license_model() -> list[dict]:
 
     x, y = matrix(training)
     w = np.zeros((x.shape[1], len(FAMILIES)), np.float32)
-    for _ in range(1_000):
+    step = np.zeros_like(w)
+    for _ in range(300):
         p = np.exp(x @ w)
         p /= p.sum(1, keepdims=True)
         p[np.arange(len(y)), y] -= 1
-        w -= 1.0 * (x.T @ p / len(y) + 5e-5 * w)
+        step = 0.9 * step - (x.T @ p / len(y) + 5e-5 * w)
+        w += step
     x, y = matrix(held)
     logits = x @ w
 
