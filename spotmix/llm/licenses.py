@@ -166,7 +166,7 @@ def license_model() -> list[dict]:
         texts = [(t, y) for y, family in enumerate(wording) for t in wording[family]]
         named = len(texts)
         texts += [(t, len(TEMPLATES)) for t in OTHERS for _ in range(4)]
-        texts += [(" ".join(f"unheard{rng.random()}".replace(".", "") if word in OWN_NAMES else word for word in t.split()),
+        texts += [(" ".join("".join(rng.choices("abdefghiklmnoprstu", k=8)) if word in OWN_NAMES else word for word in t.split()),
                    len(TEMPLATES)) for t, _ in texts[:named] if not OWN_NAMES.isdisjoint(t.split())]
         return [(_grams(excerpt(t)), y) for t, y in texts for _ in range(each)]
 
