@@ -3,8 +3,8 @@ pruning and exact verification on full shingle sets.
 
 1. Every document gets its set of five-word shingles, a class that equal sets
    share, and a MinHash signature. Exact copies meet only in their class.
-2. Classes that agree on a whole band are compared signature batch by batch.
-   After each batch a pair is dropped once the posterior probability that its
+2. Classes that agree on a whole band are compared signature batch by batch,
+   however many they are. After each batch a pair is dropped once the posterior probability that its
    similarity reaches the threshold falls below ``miss``.
 3. Survivors only say which classes belong together in one neighbourhood. The
    full sets of a neighbourhood are compared there, in bounded blocks, and
@@ -31,7 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS = 5        # hashes per band
 BANDS = 30      # a pair at 0.85 shares no band with probability 2e-8, at 0.8 with 7e-6
 BATCH = 30      # hashes looked at before each pruning decision
-WINDOW = 512    # rows of a bucket compared at once; windows overlap by half
+BUCKET = 2048   # rows of a bucket in one block; any two blocks of a larger bucket meet
+DIRECT = 64     # rows whose pairs are all listed at once
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 4_000_000  # most that one verification block holds
 
 
@@ -110,46 +111,55 @@ def _profiles(batches):
             ], ["id", "text_hash", "n_shingles", "class", "bands", "signature"])
 
 
-def _neighbours(least: tuple[int, ...]):
-    """Sorted (bucket, class, signature) rows -> links (a, b) that join the
-    classes of a bucket whose pairs survive."""
-    def compare(batches):
-        carried, key = None, None
+def neighbour_labels(sigs: np.ndarray, least: tuple[int, ...]) -> np.ndarray:
+    """For each row the smallest row that surviving pairs lead to. Every row is
+    compared with all rows that nothing has linked with it yet."""
+    m = len(sigs)
+    if m <= DIRECT:
+        return linked_labels(m, *surviving_pairs(sigs, sigs, least, *np.triu_indices(m, 1)))
+    label, rest = np.arange(m), np.arange(m)
+    while len(rest) > 1:
+        first, rest = rest[0], rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            x = reached.pop()
+            found, _ = surviving_pairs(sigs, sigs[x:x + 1], least, rest, np.zeros(len(rest), np.int64))
+            if len(found):
+                label[found] = first
+                reached.extend(found)
+                rest = rest[label[rest] != first]
+    return label
 
-        def joined(classes, sigs):
-            m = len(classes)
-            i, j = surviving_pairs(sigs, sigs, least, *np.triu_indices(m, 1))
-            label = linked_labels(m, i, j)
-            moved = label != np.arange(m)
-            return classes[moved], classes[label[moved]]
 
+def _neighbours(least: tuple[int, ...]):
+    """(bucket, class, signature) rows sorted by bucket -> links (a, b) that
+    join the classes of a bucket whose pairs survive."""
+    def joined(ends, classes, sigs):
+        a, b, start = [classes[:0]], [classes[:0]], 0
+        for end in ends:
+            label = start + neighbour_labels(sigs[start:end], least)
+            moved = label != np.arange(start, end)
+            a.append(classes[start:end][moved])
+            b.append(classes[label[moved]])
+            start = end
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a), pa.int64()),
+                                           pa.array(np.concatenate(b), pa.int64())], ["a", "b"])
+
+    def compare(batches):
+        # The last bucket of a batch may go on in the next one.
+        held = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, ROWS * BANDS), np.uint8))
         for batch in batches:
             if not batch.num_rows:
                 continue
-            buckets = batch.column("bucket").to_numpy()
-            classes = batch.column("class").to_numpy()
-            sigs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8) \
-                .reshape(batch.num_rows, -1)
-            if carried is not None:
-                buckets = np.concatenate([np.full(len(carried[0]), key), buckets])
-                classes = np.concatenate([carried[0], classes])
-                sigs = np.concatenate([carried[1], sigs])
-            edges = [*(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]
-            a, b, at = [], [], 0
-            for end in edges:
-                # The overlap carries a bucket on into the next window and batch.
-                for start in range(at, max(at + 1, end - WINDOW // 2), WINDOW // 2):
-                    if min(end, start + WINDOW) - start > 1:
-                        x, y = joined(classes[start:min(end, start + WINDOW)], sigs[start:min(end, start + WINDOW)])
-                        a.append(x)
-                        b.append(y)
-                at = end
-            first = edges[-2] if len(edges) > 1 else 0
-            first = max(first, len(buckets) - WINDOW // 2)
-            carried, key = (classes[first:].copy(), sigs[first:].copy()), buckets[-1]
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a), pa.int64()),
-                                                  pa.array(np.concatenate(b), pa.int64())], ["a", "b"])
+            sigs = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8)
+            rows = (batch.column("bucket").to_numpy(), batch.column("class").to_numpy(),
+                    sigs.reshape(batch.num_rows, -1))
+            buckets, classes, sigs = map(np.concatenate, zip(held, rows))
+            ends = np.flatnonzero(np.diff(buckets)) + 1
+            yield joined(ends, classes, sigs)
+            last = ends[-1] if len(ends) else 0
+            held = buckets[last:], classes[last:], sigs[last:]
+        yield joined([len(held[0])], *held[1:])
     return compare
 
 
@@ -221,16 +231,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, miss: float = 1e-6,
         F.min(F.struct("id", "text_hash")).alias("first"), F.first("bands").alias("bands"),
         F.first("signature").alias("signature"), F.max("n_shingles").alias("n_shingles")), "classes")
 
-    # Buckets of one class need no comparison. A bucket that outgrows a window
-    # is split by further hashes of its members, which differ from band to band.
-    banded = classes.select("class", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    more = F.least(F.lit(8), F.lit(2) * F.ceil(F.log2(F.col("members") / (2 * WINDOW)))).cast("int")
-    further = F.expr(f"substring(signature, 1 + ({ROWS} * band + {ROWS}) % {ROWS * BANDS - 8}, more)")
-    members = banded.join(shared, "key").join(classes.select("class", "signature"), "class") \
-        .withColumn("more", F.greatest(F.lit(0), more)) \
-        .select(F.xxhash64("key", further).alias("bucket"), "class", "signature")
-    close = members.repartition("bucket").sortWithinPartitions("bucket", "signature", "class") \
+    # Buckets of one class need no comparison. In any other all classes meet, in
+    # pairs of blocks when there are many.
+    banded = classes.select("class", F.explode("bands").alias("key"))
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1") \
+        .select("key", F.ceil(F.col("members") / BUCKET).alias("blocks"))
+    members = block_pairs(banded, shared, ["key"], "class").join(classes.select("class", "signature"), "class") \
+        .select(F.xxhash64("key", "left", "right").alias("bucket"), "class", "signature")
+    close = members.repartition("bucket").sortWithinPartitions("bucket") \
         .mapInArrow(_neighbours(least), "a long, b long")
     near = connected_components(close).withColumnRenamed("node", "class") \
         .withColumnRenamed("component", "neighbourhood")

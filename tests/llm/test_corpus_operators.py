@@ -67,6 +67,40 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowded_bucket_are_all_found():
+    import pyarrow as pa
+
+    from spotmix.llm.near_documents import _neighbours, fewest_matches
+
+    # Unrelated signatures, and two near copies of one that sort far apart.
+    sigs = np.random.default_rng(4).integers(0, 256, (3_000, 150), dtype=np.uint8)
+    sigs[0], sigs[1], sigs[2] = sigs[7], sigs[7], sigs[8]
+    sigs[[0, 1, 7], 0] = 0, 255, 128
+    order = np.lexsort(sigs.T[::-1])
+    rows = pa.table({"bucket": np.full(3_000, 5), "class": order, "signature": [sigs[i].tobytes() for i in order]})
+    links = [row for batch in _neighbours(fewest_matches(85, 1e-6))(rows.to_batches(700))
+             for row in zip(*(column.to_pylist() for column in batch.columns))]
+    group = components(10, links)
+    assert {max(link) for link in links} <= {0, 1, 2, 7, 8}
+    assert group[0] == group[1] == group[7] != group[2] == group[8]
+
+
+def test_near_duplicates_in_buckets_of_many_blocks(spark, monkeypatch):
+    from spotmix.llm import near_documents
+
+    monkeypatch.setattr(near_documents, "BUCKET", 4)
+    monkeypatch.setattr(near_documents, "DIRECT", 3)
+    rng = random.Random(6)
+    base = words(rng, 100).split(" ")
+    # Each text differs from the next in its last words only; all share most bands.
+    made = [" ".join(base[:100 - 3 * i] + words(rng, 3 * i + 1).split(" ")) for i in range(25)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in made]
+    links = [(i, j) for i, j in itertools.combinations(range(len(made)), 2)
+             if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    found = near_documents.near_duplicates(docs(spark, made), 85).collect()
+    assert {r.id: r.component_id for r in found} == dict(enumerate(components(len(made), links)))
+
+
 def test_near_vectors_match_brute_force(spark):
     from spotmix.llm.near_vectors import near_vectors
 
