@@ -67,7 +67,8 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
-def test_near_duplicates_in_a_crowded_bucket_are_all_found():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_in_a_crowded_bucket_are_all_found(percent):
     import pyarrow as pa
 
     from spotmix.llm.near_documents import _neighbours, fewest_matches
@@ -78,7 +79,7 @@ def test_near_duplicates_in_a_crowded_bucket_are_all_found():
     sigs[[0, 1, 7], 0] = 0, 255, 128
     order = np.lexsort(sigs.T[::-1])
     rows = pa.table({"bucket": np.full(3_000, 5), "class": order, "signature": [sigs[i].tobytes() for i in order]})
-    links = [row for batch in _neighbours(fewest_matches(85, 1e-6))(rows.to_batches(700))
+    links = [row for batch in _neighbours(fewest_matches(percent, 1e-6))(rows.to_batches(700))
              for row in zip(*(column.to_pylist() for column in batch.columns))]
     group = components(10, links)
     assert {max(link) for link in links} <= {0, 1, 2, 7, 8}

@@ -41,3 +41,20 @@ def test_pipeline_of_no_documents(spark, tmp_path):
     import corpus_pipeline
 
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path / "none", [], [])).count() == 0
+
+
+def test_pipeline_keeps_one_of_near_copies_in_crowded_buckets(spark, monkeypatch):
+    import corpus_pipeline
+    from spotmix.llm import near_documents
+
+    monkeypatch.setattr(near_documents, "BUCKET", 4)  # the copies of one text fill several blocks
+    monkeypatch.setattr(near_documents, "DIRECT", 3)
+    rng = random.Random(6)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=4)) for _ in range(n)]
+
+    bases = [words(100), words(100)]
+    rows = [(i, " ".join(bases[i % 2][:97] + words(3)), "en", "a", 0, "x") for i in range(24)]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1]
