@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,38 +31,17 @@ def normalize_header(name: str) -> str:
 
 def file_headers(spark: SparkSession, path: str | list[str], **options: str) -> dict[str, str]:
     """The first line of each file under ``path``, by the file's name as Spark's
-    ``_metadata.file_path`` writes it.
-
-    Every file is a task of its own that stops after its first rows, so only
-    the start of a file is read. ``options`` are those of Spark's text reader."""
-    lines = spark.read.options(recursiveFileLookup=True, **options).text(path)
-    rows = lines.select("value", F.col("_metadata.file_path").alias("file"),
-                        F.col("_metadata.file_block_start").alias("block"))
-    whole = {"spark.sql.files.maxPartitionBytes": str(1 << 40), "spark.sql.files.openCostInBytes": str(1 << 40)}
-    before = {name: spark.conf.get(name) for name in whole}
-
-    def first_row(batches):
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.slice(0, 1)
-                return
-
-    try:
-        for name, value in whole.items():
-            spark.conf.set(name, value)
-        # One row per file, as in the list of files that Spark itself keeps.
-        first = rows.mapInArrow(first_row, rows.schema).collect()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-    found = {r["file"]: r["value"] for r in first if r["block"] == 0}
-    shared = [unquote(f) for f in lines.inputFiles() if f not in found]
-    if shared:  # files that had to share a task with others, and empty ones
-        rest = spark.read.text(shared).select("value", F.col("_metadata.file_path").alias("file"), F.col(
-            "_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-        for r in rest.filter("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("value")).collect():
-            found[r["file"]] = r["value"]
-    return found
+    ``_metadata.file_path`` writes it; empty files have none.
+
+    Every file is asked for one row, for which Spark reads only its start, some
+    files at a time. ``options`` are those of Spark's text reader."""
+    def first_line(file: str):
+        return spark.read.text(unquote(file)).select("value", F.col("_metadata.file_path").alias("file")) \
+            .filter("_metadata.file_block_start = 0").head()
+
+    files = spark.read.options(recursiveFileLookup=True, **options).text(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        return {row["file"]: row["value"] for row in pool.map(first_line, files) if row}
 
 
 def header_names(header: str, aliases: dict[str, str] | None = None) -> list[str]:
