@@ -10,6 +10,8 @@ restated records simply update the day they belong to.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,21 @@ from spotmix.streaming.incremental import (
 )
 
 
-def read_airing_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def files_per_load(spark: SparkSession, landing: str) -> int:
+    """The most files that one load, a folder under ``landing``, was written in."""
+    files = spark.read.schema(AIRINGS_SCHEMA).option("recursiveFileLookup", "true").parquet(landing).inputFiles()
+    return max(Counter(file.rsplit("/", 1)[0] for file in files).values(), default=1)
+
+
+def read_airing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The airing files under ``landing`` (sub-folders included) as a stream,
-    oldest file first, ``files_per_batch`` files per micro-batch."""
+    oldest file first, ``files_per_batch`` files per micro-batch.
+
+    By default that is as many as the largest load has. Every micro-batch
+    rewrites the parts of the tables that it touches, so their number must
+    follow the loads and not the files, which grow with the log."""
     return (spark.readStream.schema(AIRINGS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch or files_per_load(spark, landing))
             .option("recursiveFileLookup", "true")
             .parquet(landing))
 

@@ -18,6 +18,17 @@ def airings(spark, ids, loaded_at):
                                   for i in ids], AIRINGS_SCHEMA)
 
 
+def test_a_load_in_many_files_is_one_micro_batch(spark):
+    landing, root = shared_dir(spark, "landing_of_many_files"), shared_dir(spark, "stream_of_many_files")
+    for load in range(2):
+        airings(spark, range(12), datetime.datetime(2024, 2 + load, 1)).repartition(4, "airing_id") \
+            .write.option("maxRecordsPerFile", 1).parquet(f"{landing}/load={load}")
+    stream = streams.read_airing_stream(spark, landing)
+    found = streams.current_airings_stream(spark, stream, root, shared_dir(spark, "checkpoint_of_many_files")).collect()
+    assert {(r.airing_id, r.loaded_at.month, r.versions) for r in found} == {(i, 3, 2) for i in range(12)}
+    assert BucketTable(spark, f"{root}/current", AIRING_BUCKET).meta()["epoch"] == 1
+
+
 def test_headers_are_read_from_the_start_of_files_only(spark, tmp_path):
     # Made up for the test: a compressed upload that is cut off far behind its header.
     rng = random.Random(2)
