@@ -195,8 +195,11 @@ class IncrementalFeatures:
         changed = sorted((p for p in now if seen.get(p) != now[p]), key=int)
         batches = [changed[i:i + periods] for i in range(0, len(changed), periods)]
         for batch in batches[:stop_after]:
+            # Periods never seen hold only new records; the log is read again for changed ones.
+            known = any(p in seen for p in batch)
             seen = {**seen, **{p: now[p] for p in batch}}
-            self.apply(loaded_in(airings, batch), self.last_batch() + 1, loaded_in(airings, list(seen)), seen)
+            self.apply(loaded_in(airings, batch), self.last_batch() + 1,
+                       loaded_in(airings, list(seen)) if known else None, seen)
         if not batches and self.current.exists():
             current = self.current.read()
             self._refresh(current, current.select("brand_id").limit(0), self.last_batch())

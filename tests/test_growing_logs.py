@@ -29,6 +29,15 @@ def test_a_load_in_many_files_is_one_micro_batch(spark):
     assert BucketTable(spark, f"{root}/current", AIRING_BUCKET).meta()["epoch"] == 1
 
 
+def test_new_loads_are_merged_without_the_log(spark, monkeypatch):
+    logs = []
+    monkeypatch.setattr(IncrementalFeatures, "apply", lambda self, batch, number, log=None, loads=None: logs.append(log))
+    job = IncrementalFeatures(spark, shared_dir(spark, "new_loads"), None, None)
+    log = airings(spark, [1], datetime.datetime(2024, 1, 1)).union(airings(spark, [2], datetime.datetime(2024, 6, 1)))
+    assert job.run(log, periods=1) == 2
+    assert logs == [None, None]
+
+
 def test_headers_are_read_from_the_start_of_files_only(spark, tmp_path):
     # Made up for the test: a compressed upload that is cut off far behind its header.
     rng = random.Random(2)
