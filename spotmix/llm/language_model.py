@@ -16,6 +16,7 @@ from __future__ import annotations
 import sys
 import zlib
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ def started(unigram: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
 
 def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows`` and the sum of ``values`` in each."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows.astype(np.int16), kind="stable")  # there are few rows, and short numbers sort fastest
     rows = rows[order]
     first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
     return rows[first], np.add.reduceat(values[order], first)
@@ -111,10 +112,13 @@ class Trainer:
         self.log_noise = np.log(unigram * NOISE).astype(np.float32)
         self.steps, self.rate, self.rng = np.cumsum(unigram), np.float32(rate), np.random.default_rng(seed)
 
-    def _move(self, name: str, rows: np.ndarray, gradient: np.ndarray) -> None:
-        rows, gradient = _row_sums(rows, gradient)
-        self.speed[name][rows] += gradient * gradient
-        self.p[name][rows] -= self.rate * gradient / np.sqrt(self.speed[name][rows])
+    def _move(self, rows: np.ndarray, gradient: np.ndarray, *names: str) -> None:
+        """Move ``rows`` of the tables ``names``, whose gradients stand side by side."""
+        rows, sums = _row_sums(rows, gradient)
+        for name, own in zip(names, (sums[:, :DIMENSIONS], sums[:, DIMENSIONS:])):
+            speed = self.speed[name][rows] + own * own
+            self.speed[name][rows] = speed
+            self.p[name][rows] -= self.rate * own / np.sqrt(speed)
 
     def learn(self, a: np.ndarray, b: np.ndarray, k: np.ndarray) -> None:
         """One step on tokens ``k`` after the pairs ``a, b``."""
@@ -122,15 +126,18 @@ class Trainer:
         noise = np.searchsorted(self.steps, self.rng.random(NOISE) * self.steps[-1]).clip(max=len(self.steps) - 1)
         context, own, drawn = p["far"][a] + p["near"][b], p["target"][k], p["target"][noise]
         right = (context * own).sum(1) + p["bias"][k, 0] - self.log_noise[k]
-        wrong = context @ drawn.T + p["bias"][noise, 0] - self.log_noise[noise]
         right = -1 / (1 + np.exp(right.clip(-30, 30))) / len(k)
-        wrong = 1 / (1 + np.exp(-wrong.clip(-30, 30))) / len(k)
-        d_context = right[:, None] * own + wrong @ drawn
-        seen = np.concatenate([k, noise])
-        self._move("target", seen, np.concatenate([right[:, None] * context, wrong.T @ context]))
-        self._move("bias", seen, np.concatenate([right, wrong.sum(0)])[:, None])
-        self._move("far", a, d_context)
-        self._move("near", b, d_context)
+        # Each token against each noise word is most of a step's work. With a column for
+        # the bias, 1 / (1 + exp(-x)) = (1 + tanh(x / 2)) / 2 leaves one pass over that table.
+        context, half = np.insert(context, DIMENSIONS, 1, axis=1), np.float32(0.5 / len(k))
+        drawn = np.concatenate([drawn, p["bias"][noise] - self.log_noise[noise, None]], axis=1)
+        wrong = context @ (drawn.T / 2)
+        np.tanh(wrong, out=wrong)
+        d_context = right[:, None] * own + half * (wrong @ drawn + drawn.sum(0))[:, :-1]
+        d_seen = np.concatenate([right[:, None] * context, half * (wrong.T @ context + context.sum(0))])
+        self._move(np.concatenate([k, noise]), d_seen, "target", "bias")
+        self._move(a, d_context, "far")
+        self._move(b, d_context, "near")
 
     def learn_all(self, a: np.ndarray, b: np.ndarray, k: np.ndarray, batch: int) -> int:
         """Steps on all tokens in random order, ``batch`` at a time; their number."""
@@ -221,17 +228,19 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def score(batches):
         far, near, total = per_process(f"language model {model_id}", "tables", lambda: prediction_tables(model))
-        classes, known = Classes(top), {word: (i, n) for i, (word, n) in enumerate(frequent)}
         logs = np.log10(np.array([n for _, n in frequent] + [0], float) + 1)
-        spots = {word: i for word, (i, _) in known.items()}
+        spots = {word: i for i, (word, _) in enumerate(frequent)}
+        # The classes of the frequent words; the last place is that of all others.
+        class_at = np.array([2 + ENDINGS + i if i < own else ending_class(word) for i, (word, _) in enumerate(frequent)] + [0])
         # Few texts at a time: their rare words are held as Python objects.
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             out, rare = [], []
             for text in batch.column("text").to_pylist():
                 words = words_of(text)
-                c = classes.of(words)
-                spot = np.fromiter((spots.get(w, -1) for w in words), np.int64, len(words))
+                spot = np.fromiter(map(spots.get, words, repeat(-1)), np.int64, len(words))
                 missing = np.flatnonzero(spot < 0)
+                c = np.concatenate([[START, START], class_at[spot], [END]])
+                c[missing + 2] = [ending_class(words[i]) for i in missing.tolist()]
                 shared = spot >= own
                 a, b, k = c[:-2], c[1:-1], c[2:]
                 value = (far[a, k] + near[b, k] - total[a, b]).sum(dtype=float) / LOG_10 - log_size[k].sum()
