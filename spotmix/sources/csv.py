@@ -22,6 +22,7 @@ from spotmix.sources.tables import AIRINGS_SCHEMA, KPI_SCHEMA, MEDIA_SCHEMA
 # Marks a quoted empty field ("") so it stays an empty string, apart from an
 # unquoted empty field, which is null.
 _EMPTY = "\u0001"
+SMALL_FILE = 8 << 20  # bytes
 
 
 def normalize_header(name: str) -> str:
@@ -33,15 +34,28 @@ def file_headers(spark: SparkSession, path: str | list[str], **options: str) ->
     """The first line of each file under ``path``, by the file's name as Spark's
     ``_metadata.file_path`` writes it; empty files have none.
 
-    Every file is asked for one row, for which Spark reads only its start, some
-    files at a time. ``options`` are those of Spark's text reader."""
+    Plain files below SMALL_FILE are read whole in one job, so that thousands of
+    them take no job each. Every other file is asked for one row, for which Spark
+    reads only its start, some files at a time. ``options`` are those of Spark's
+    text reader."""
     def first_line(file: str):
         return spark.read.text(unquote(file)).select("value", F.col("_metadata.file_path").alias("file")) \
             .filter("_metadata.file_block_start = 0").head()
 
-    files = spark.read.options(recursiveFileLookup=True, **options).text(path).inputFiles()
+    def same(file: str) -> str:
+        return unquote(file).replace(":///", ":/", 1)  # Spark writes local names both ways
+
+    reader = spark.read.options(recursiveFileLookup=True, **options)
+    files, name = reader.text(path).inputFiles(), F.lower("_metadata.file_name")
+    small = reader.text(path, wholetext=True) \
+        .filter((F.col("_metadata.file_size") < SMALL_FILE) & (name.endswith(".csv") | name.endswith(".txt"))) \
+        .select(F.col("_metadata.file_path").alias("file"), F.length("value").alias("length"),
+                F.regexp_extract("value", r"^[^\r\n]*", 0).alias("value")).collect()
+    headers = {row["file"]: row["value"] for row in small if row["length"]}
+    seen = {same(row["file"]) for row in small}
     with ThreadPoolExecutor(16) as pool:
-        return {row["file"]: row["value"] for row in pool.map(first_line, files) if row}
+        rest = pool.map(first_line, [file for file in files if same(file) not in seen])
+        return headers | {row["file"]: row["value"] for row in rest if row}
 
 
 def header_names(header: str, aliases: dict[str, str] | None = None) -> list[str]:

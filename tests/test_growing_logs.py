@@ -45,3 +45,16 @@ def test_headers_are_read_from_the_start_of_files_only(spark, tmp_path):
     whole = gzip.compress(text.encode())
     (tmp_path / "kpi.csv.gz").write_bytes(whole[:len(whole) // 2])
     assert list(file_headers(spark, str(tmp_path)).values()) == ["Date,Sales"]
+
+
+def test_headers_of_many_small_files_take_no_job_each(spark, tmp_path):
+    for i in range(30):  # uploads made up for the test
+        (tmp_path / f"kpi {i}.csv").write_bytes(b"Date,Sales %d\r\n2024-01-01,1\r\n" % i)
+    (tmp_path / "empty.csv").write_text("")
+    tracker = spark.sparkContext.statusTracker()
+    spark.range(1).count()
+    before = max(tracker.getJobIdsForGroup())
+    found = file_headers(spark, str(tmp_path))
+    spark.range(1).count()
+    assert sorted(found.values()) == sorted(f"Date,Sales {i}" for i in range(30))
+    assert max(tracker.getJobIdsForGroup()) - before < 10
